@@ -122,6 +122,12 @@ def finite_or_zero(c: ColumnOrName) -> Column:
     return F.when(is_finite(c), _col(c)).otherwise(F.lit(0.0))
 
 
+def _format_pattern(x: Column, pattern: str) -> Column:
+    """``format_number`` with a decimal pattern (the SQL form; the Python helper only
+    takes a number of places)."""
+    return F.call_function("format_number", x, F.lit(pattern))
+
+
 def round2(c: ColumnOrName) -> Column:
     """Round a double to 2 places from its exact binary value, exact ties to even.
 
@@ -129,7 +135,7 @@ def round2(c: ColumnOrName) -> Column:
     and 25.045 gives 25.05. NULL, NaN and infinities pass through.
     """
     x = _col(c)
-    formatted = F.format_number(x, "0.00").cast("double")
+    formatted = _format_pattern(x, "0.00").cast("double")
     return F.when(is_finite(x), formatted).otherwise(x)
 
 
@@ -235,7 +241,7 @@ def _fixed_half_up(x: Column, decimals: int, pattern: str) -> Column:
     scaled = x * F.lit(tie_scale)
     is_tie = (scaled == F.floor(scaled)) & (F.pmod(F.floor(scaled), F.lit(2)) == 1)
     rounded = F.when(is_tie, F.round(x, decimals)).otherwise(x)
-    return F.format_number(rounded, pattern)
+    return _format_pattern(rounded, pattern)
 
 
 def format_percent(value: ColumnOrName, missing: str = "—") -> Column:
