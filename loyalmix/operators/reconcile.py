@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loyalmix.functions.expressions import has_visible_char
+from loyalmix.schemas import AMOUNT
 
 
 def store_overall_reconcile(store_days: DataFrame, overall_days: DataFrame) -> DataFrame:
     """Per date of the chain-wide table: summed store-day measures against it."""
     summed = store_days.groupBy("biz_date").agg(
-        F.sum("total_amount").alias("store_total"),
+        F.sum("total_amount").cast(AMOUNT).alias("store_total"),
         F.sum("order_count").cast("long").alias("store_count"),
     )
     overall = overall_days.select(
@@ -43,7 +44,7 @@ def offline_live_reconcile(store_days: DataFrame, range_rows: DataFrame) -> Data
         store_days.where(has_visible_char("shop_code"))
         .groupBy("shop_code")
         .agg(
-            F.sum("total_amount").alias("daily_total"),
+            F.sum("total_amount").cast(AMOUNT).alias("daily_total"),
             F.sum("order_count").cast("long").alias("daily_count"),
         )
     )

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loyalmix import config
+from loyalmix.schemas import AMOUNT
 from loyalmix.functions.expressions import (
     business_date,
     has_visible_char,
@@ -66,8 +67,8 @@ def measure_aggregates() -> list:
 def resum_aggregates() -> list:
     """Measures re-summed from already aggregated rows (NULL adds nothing)."""
     return [
-        F.sum("total_amount").alias("total_amount"),
-        F.sum("member_amount").alias("member_amount"),
+        F.sum("total_amount").cast(AMOUNT).alias("total_amount"),
+        F.sum("member_amount").cast(AMOUNT).alias("member_amount"),
         F.sum("order_count").cast("long").alias("order_count"),
     ]
 

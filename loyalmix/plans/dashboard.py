@@ -137,7 +137,7 @@ LOCATE_STORE_SQL = (
 )
 
 
-def _kpi_sql(selection: str, group: str = "") -> str:
+def kpi_sql(selection: str, group: str = "") -> str:
     select_group = f"{group}, " if group else ""
     group_by = f"GROUP BY {group}" if group else ""
     return f"""
@@ -153,7 +153,7 @@ FROM (SELECT *, CAST(CASE WHEN isfinite(amt) THEN amt ELSE 0 END AS DECIMAL(38,4
 
 
 DASHBOARD_KPIS_SQL = (
-    f"SELECT store_count, weighted_mix, highest_mix, lowest_mix FROM ({_kpi_sql(FILTER_STORES_SQL)}) k"
+    f"SELECT store_count, weighted_mix, highest_mix, lowest_mix FROM ({kpi_sql(FILTER_STORES_SQL)}) k"
 )
 
 # Text with one decimal, exact ties rounded up (JavaScript toFixed).
@@ -193,7 +193,7 @@ FROM ({OFFLINE_STORE_VIEW_SQL}) v
 """
 
 BAND_SUMMARY_SQL = f"""
-WITH k AS ({_kpi_sql(f"SELECT *, {BAND_SQL.format(m='mix')} AS band FROM ({OFFLINE_STORE_VIEW_SQL}) v", 'band')})
+WITH k AS ({kpi_sql(f"SELECT *, {BAND_SQL.format(m='mix')} AS band FROM ({OFFLINE_STORE_VIEW_SQL}) v", 'band')})
 SELECT CAST(b.band AS INTEGER) AS band, coalesce(k.store_count, 0) AS stores, coalesce(k.amt_sum, 0) AS amt_sum,
        coalesce(k.weighted_mix, 0) AS weighted_mix
 FROM range(10) b(band) LEFT JOIN k ON k.band = b.band
@@ -246,7 +246,7 @@ g AS (SELECT week_start, sc, sum(coalesce(CAST(ta AS DECIMAL(38,4)), 0)) AS amt_
 v AS (SELECT week_start, CAST(amt_d AS DOUBLE) AS amt,
              CASE WHEN amt_d > 0 THEN floor(CAST(msum AS DOUBLE) / CAST(amt_d AS DOUBLE) * 10000 + 0.5) / 100 ELSE 0 END AS mix
       FROM g),
-k AS ({_kpi_sql('SELECT * FROM v', 'week_start')})
+k AS ({kpi_sql('SELECT * FROM v', 'week_start')})
 SELECT w.week_start, w.week_end, coalesce(k.store_count, 0) AS store_count, coalesce(k.weighted_mix, 0) AS weighted_mix,
        coalesce(k.highest_mix, 0) AS highest_mix, coalesce(k.lowest_mix, 0) AS lowest_mix
 FROM weeks w LEFT JOIN k ON k.week_start = w.week_start

@@ -76,8 +76,8 @@ WHERE status = '20' AND shop_code IS NOT NULL AND shop_code <> 'TWI000'
 """
 
 MEASURES_SQL = """
-sum(price) AS total_amount,
-sum(CASE WHEN is_member THEN price ELSE 0 END) AS member_amount,
+CAST(sum(price) AS DECIMAL(28,2)) AS total_amount,
+CAST(sum(CASE WHEN is_member THEN price ELSE 0 END) AS DECIMAL(28,2)) AS member_amount,
 count(*) AS order_count
 """
 
@@ -172,7 +172,7 @@ WITH w AS ({STORE_DAILY_WINDOW_SQL}),
 g AS (
   SELECT biz_date,
          CASE store_type WHEN '0' THEN '一般店' WHEN '1' THEN '數位店' ELSE coalesce(store_type, '') END AS store_type,
-         sum(total_amount) AS total_amount, sum(member_amount) AS member_amount,
+         CAST(sum(total_amount) AS DECIMAL(28,2)) AS total_amount, CAST(sum(member_amount) AS DECIMAL(28,2)) AS member_amount,
          sum(order_count) AS order_count, count(*) AS stores
   FROM w GROUP BY 1, 2)
 SELECT biz_date, store_type, total_amount, member_amount, {_ratio('member_amount', 'total_amount')} AS member_ratio,
@@ -182,7 +182,7 @@ FROM g
 
 AREA_RANGE_MIX_SQL = f"""
 WITH r AS ({RANGE_ROWS_SQL}),
-g AS (SELECT area, sum(total_amount) AS total_amount, sum(member_amount) AS member_amount,
+g AS (SELECT area, CAST(sum(total_amount) AS DECIMAL(28,2)) AS total_amount, CAST(sum(member_amount) AS DECIMAL(28,2)) AS member_amount,
              sum(order_count) AS order_count, count(*) AS stores FROM r GROUP BY area)
 SELECT area, total_amount, member_amount, {_ratio('member_amount', 'total_amount')} AS member_ratio,
        CAST(order_count AS BIGINT) AS order_count, stores
@@ -200,7 +200,7 @@ GROUP BY table_name, code HAVING count(*) > 1
 
 STORE_OVERALL_RECONCILE_SQL = f"""
 WITH w AS ({STORE_DAILY_WINDOW_SQL}), o AS ({OVERALL_DAILY_WINDOW_SQL}),
-s AS (SELECT biz_date, sum(total_amount) AS store_total, CAST(sum(order_count) AS BIGINT) AS store_count
+s AS (SELECT biz_date, CAST(sum(total_amount) AS DECIMAL(28,2)) AS store_total, CAST(sum(order_count) AS BIGINT) AS store_count
       FROM w GROUP BY biz_date)
 SELECT o.biz_date, s.store_total, o.total_amount AS overall_total, s.store_count, o.order_count AS overall_count,
        (s.store_total IS NOT DISTINCT FROM o.total_amount AND s.store_count IS NOT DISTINCT FROM o.order_count) AS matches
@@ -209,7 +209,7 @@ FROM o LEFT JOIN s ON s.biz_date = o.biz_date
 
 OFFLINE_LIVE_RECONCILE_SQL = f"""
 WITH d AS (
-  SELECT shop_code, sum(total_amount) AS daily_total, CAST(sum(order_count) AS BIGINT) AS daily_count
+  SELECT shop_code, CAST(sum(total_amount) AS DECIMAL(28,2)) AS daily_total, CAST(sum(order_count) AS BIGINT) AS daily_count
   FROM ({STORE_DAILY_WINDOW_SQL.replace('{hi}', '{hi_incl}')}) w
   WHERE {VISIBLE_CODE_SQL.format(c='shop_code')} GROUP BY shop_code),
 r AS (SELECT shop_code, total_amount AS range_total, order_count AS range_count
