@@ -21,19 +21,21 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loyalmix import config, schemas
 from loyalmix.functions.expressions import local_midnight_utc, ntz_literal, parse_time
 from loyalmix.operators.sales import (
+    STORE_DAILY_BATCH_COLUMNS,
     enrich_store_days,
     measure_aggregates,
     overall_from_store_days,
     qualifying_orders,
     store_day_sums,
+    with_ratio,
 )
-from loyalmix.sources.dimensions import Dimensions, checked, read_dimensions
+from loyalmix.sources.dimensions import Dimensions, attach_store_attributes, checked, read_dimensions
 from loyalmix.sources.orders import read_orders, table_path
 
 # ---- table locations and I/O -----------------------------------------------------------------------
@@ -82,14 +84,8 @@ def read_sync_log(spark: SparkSession, tables: DailyTables) -> DataFrame | None:
 
 
 def _write_partitioned(df: DataFrame, path: str, mode: str) -> None:
-    # One task per date partition writes it, so each date is one file.
-    (
-        df.repartition("biz_date")
-        .write.mode(mode)
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("biz_date")
-        .parquet(path)
-    )
+    # One task writes each date partition, so each date is one file.
+    df.repartition("biz_date").write.mode(mode).partitionBy("biz_date").parquet(path)
 
 
 def init_tables(spark: SparkSession, tables: DailyTables) -> None:
@@ -111,24 +107,39 @@ def upsert_by_date(
     schema,
     batch: DataFrame,
     keys: list[str],
+    touched: list[dt.date] | None = None,
 ) -> None:
     """Replace whole rows by key on the dates the batch touches; keep all other rows.
 
-    Only touched ``biz_date`` partitions are read and rewritten (dynamic partition
-    overwrite). The batch must be deterministic (checkpointed), since it is read twice.
+    Only the touched ``biz_date`` partitions are read and rewritten (dynamic partition
+    overwrite). Stored rows and batch rows meet in one shuffle by date: within a date,
+    a batch row wins over the stored row with the same key, and stored rows without a
+    batch row are kept. The batch must be deterministic (checkpointed or derived from a
+    checkpoint), since it may be read more than once.
     """
-    touched = [r[0] for r in batch.select("biz_date").distinct().collect()]
+    if touched is None:
+        touched = [r[0] for r in batch.select("biz_date").distinct().collect()]
     if not touched:
         return
-    existing = _read(spark, path, schema)
     columns = [f.name for f in schema.fields]
-    merged = batch.select(*columns)
+    incoming = batch.select(*columns, F.lit(1).alias("_priority"))
+    existing = _read(spark, path, schema)
     if existing is not None:
-        kept = existing.where(F.col("biz_date").isin(touched)).join(
-            batch.select(*keys), keys, "left_anti"
-        )
-        merged = kept.unionByName(merged)
-    _write_partitioned(merged, path, "overwrite")
+        stored = existing.where(F.col("biz_date").isin(touched)).select(*columns, F.lit(0).alias("_priority"))
+        incoming = stored.unionByName(incoming)
+    newest = Window.partitionBy(*keys).orderBy(F.col("_priority").desc())
+    merged = (
+        incoming.repartition("biz_date")
+        .withColumn("_rank", F.row_number().over(newest))
+        .where(F.col("_rank") == 1)
+        .select(*columns)
+    )
+    (
+        merged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("biz_date")
+        .parquet(path)
+    )
 
 
 def append_log_row(spark: SparkSession, tables: DailyTables, row: dict) -> None:
@@ -279,10 +290,16 @@ class SyncRun:
     overall_batch: DataFrame
     store_rows: int
     overall_rows: int
+    touched: list[dt.date]
 
     def write_overall(self) -> None:
         upsert_by_date(
-            self.spark, self.tables.overall_daily, schemas.OVERALL_DAILY, self.overall_batch, ["biz_date"]
+            self.spark,
+            self.tables.overall_daily,
+            schemas.OVERALL_DAILY,
+            self.overall_batch,
+            ["biz_date"],
+            self.touched,
         )
 
     def write_store(self) -> None:
@@ -292,6 +309,7 @@ class SyncRun:
             schemas.STORE_DAILY,
             self.store_batch,
             ["biz_date", "shop_code"],
+            self.touched,
         )
 
     def append_log(self) -> None:
@@ -336,9 +354,14 @@ def prepare_sync(
     dims = dims if dims is not None and dims.checked_keys else checked(read_dimensions(spark, source_root))
     orders = read_orders(spark, table_path(source_root, "kiosk_orders"), date_from, date_to, arrived_by)
     sums = store_day_sums(qualifying_orders(orders, date_from, date_to)).checkpoint(eager=True)
+    # One small job: the fetched row counts and the dates the batch touches (at most
+    # one per day of the window). Dimension keys are unique, so the left joins keep
+    # one store row per store-day.
+    summary = sums.agg(F.count(F.lit(1)).alias("rows"), F.collect_set("biz_date").alias("dates")).first()
+    touched = sorted(summary["dates"])
     stamp = ntz_literal(now).alias("synced_at")
-    store_batch = enrich_store_days(sums, dims).select("*", stamp).checkpoint(eager=True)
-    overall_batch = normalize_overall(overall_from_store_days(sums)).select("*", stamp).checkpoint(eager=True)
+    store_batch = enrich_store_days(sums, dims).select("*", stamp)
+    overall_batch = normalize_overall(overall_from_store_days(sums)).select("*", stamp)
     return SyncRun(
         spark=spark,
         tables=tables,
@@ -348,8 +371,9 @@ def prepare_sync(
         started=started,
         store_batch=store_batch,
         overall_batch=overall_batch,
-        store_rows=store_batch.count(),
-        overall_rows=overall_batch.count(),
+        store_rows=int(summary["rows"]),
+        overall_rows=len(touched),
+        touched=touched,
     )
 
 
@@ -495,9 +519,15 @@ def replay_nightly_syncs(
         spark, table_path(source_root, "kiosk_orders"), lo, hi, arrived_by=last_instant
     )
     qualifying = qualifying_orders(orders, lo, hi)
+    # When each store-day first had a row in the source: one row per store-day.
+    first_per_day = (
+        qualifying.groupBy("biz_date", "shop_code")
+        .agg(F.min("updated_at").alias("seen"))
+        .checkpoint(eager=True)
+    )
     first_seen = {
         r["biz_date"]: r["first_seen"]
-        for r in qualifying.groupBy("biz_date").agg(F.min("updated_at").alias("first_seen")).collect()
+        for r in first_per_day.groupBy("biz_date").agg(F.min("seen").alias("first_seen")).collect()
     }
     runs = plan_replay(mark, first_seen, sorted(run_dates), hour)
     covering = last_covering_runs(runs)
@@ -516,8 +546,8 @@ def replay_nightly_syncs(
         .agg(*measure_aggregates(), F.max("cutoff").alias("synced_at"))
         .checkpoint(eager=True)
     )
-    store_batch = enrich_store_days(sums.drop("synced_at"), dims).join(
-        sums.select("biz_date", "shop_code", "synced_at"), ["biz_date", "shop_code"]
+    store_batch = attach_store_attributes(with_ratio(sums), dims, "full").select(
+        *STORE_DAILY_BATCH_COLUMNS, "synced_at"
     )
     overall_batch = normalize_overall(
         overall_from_store_days(sums.drop("synced_at"))
@@ -533,7 +563,6 @@ def replay_nightly_syncs(
         ],
         "biz_date date, run int, instant timestamp_ntz",
     )
-    first_per_day = qualifying.groupBy("biz_date", "shop_code").agg(F.min("updated_at").alias("seen"))
     fetched = (
         first_per_day.join(F.broadcast(pairs), "biz_date")
         .where(F.col("seen") <= F.col("instant"))
@@ -546,9 +575,10 @@ def replay_nightly_syncs(
     )
     counts = {r["run"]: (r["store_rows"], r["overall_rows"]) for r in fetched}
 
-    upsert_by_date(spark, tables.overall_daily, schemas.OVERALL_DAILY, overall_batch.checkpoint(eager=True), ["biz_date"])
+    touched = sorted(r[0] for r in sums.select("biz_date").distinct().collect())
+    upsert_by_date(spark, tables.overall_daily, schemas.OVERALL_DAILY, overall_batch, ["biz_date"], touched)
     upsert_by_date(
-        spark, tables.store_daily, schemas.STORE_DAILY, store_batch.checkpoint(eager=True), ["biz_date", "shop_code"]
+        spark, tables.store_daily, schemas.STORE_DAILY, store_batch, ["biz_date", "shop_code"], touched
     )
     log = read_sync_log(spark, tables)
     last_id = (log.agg(F.max("id")).first()[0] if log is not None else None) or 0
