@@ -405,7 +405,6 @@ def incremental_sync(
     dims: Dimensions | None = None,
 ) -> SyncRun:
     """Resume from the stored high-water mark (inclusive) through tomorrow."""
-    init_tables(spark, tables)
     date_from, date_to = resolve_sync_window(high_water_mark(spark, tables), today, start)
     return sync_window(spark, source_root, tables, date_from, date_to, now, arrived_by, dims)
 
