@@ -223,9 +223,10 @@ def stream_store_daily_closed(
     """Store-day measures that are written once, when their business day closes.
 
     A business day is a one-day event-time window starting at local midnight. It closes
-    when the watermark (latest order time seen minus ``lateness``) passes its end;
-    orders that arrive after their day closed are dropped, and the state of closed days
-    is released, so the state stays bounded.
+    when the watermark (latest order time seen minus ``lateness``) passes its end, and
+    its row is written then, once. Orders of a closed day that arrive in a later
+    micro-batch are dropped, and the state of closed days is released, so the state
+    stays bounded by the days still open.
     """
     dims = dims if dims.checked_keys else checked(dims)
     orders = qualifying_orders(order_stream(spark, orders_path, max_files_per_trigger), since, None)
