@@ -34,6 +34,17 @@ from loyalmix.sources.orders import restrict_orders
 MEASURES = ("total_amount", "member_amount", "member_ratio", "order_count")
 
 
+def filter_status(orders: DataFrame, status: str = config.COMPLETED_STATUS) -> DataFrame:
+    """Orders with exactly this status text ('20 ' is not '20')."""
+    return orders.where(F.col("status") == status)
+
+
+def exclude_shops(orders: DataFrame, codes: tuple[str, ...] = config.EXCLUDED_SHOP_CODES) -> DataFrame:
+    """Drop the excluded store codes and NULL codes; '' and ' ' stay."""
+    shop = F.col("shop_code")
+    return orders.where(shop.isNotNull() & ~shop.isin(*codes))
+
+
 def qualifying_orders(
     orders: DataFrame,
     start: dt.date | None,
@@ -47,11 +58,9 @@ def qualifying_orders(
     Codes compare as exact text: '' and ' ' are stores, lower-case or padded codes are
     different stores, and NULL codes are dropped.
     """
-    shop = F.col("shop_code")
-    return (
-        restrict_orders(orders, start, end, None, offset_hours)
-        .where((F.col("status") == status) & shop.isNotNull() & ~shop.isin(*excluded))
-        .withColumn("biz_date", business_date("created_at", offset_hours))
+    windowed = restrict_orders(orders, start, end, None, offset_hours)
+    return exclude_shops(filter_status(windowed, status), excluded).withColumn(
+        "biz_date", business_date("created_at", offset_hours)
     )
 
 

@@ -421,6 +421,25 @@ def heat_grid(
     return geo.heat_grid(_selection(spark, root, start, end, filters, cohort), cell)
 
 
+def dashboard_outputs(
+    spark: SparkSession, root: str, start: dt.date = START, end: dt.date = END,
+    filters: StoreFilters = StoreFilters(), cohort: DataFrame | None = None,
+) -> dict[str, DataFrame]:
+    """One dashboard refresh: the selection is built once and kept in memory, and the
+    headline figures, heat points, markers and store list are all derived from it.
+
+    Call ``unpersist()`` on ``outputs["selection"]`` when the refresh is done.
+    """
+    selection = _selection(spark, root, start, end, filters, cohort).persist()
+    return {
+        "selection": selection,
+        "kpis": stores.kpi_summary(selection),
+        "heat_points": geo.heat_points(selection),
+        "markers": geo.marker_features(selection),
+        "store_list": with_position(stores.store_cards(selection, start, end), *stores.natural_order()),
+    }
+
+
 def mix_band_styles(spark: SparkSession, root: str, start: dt.date = START, end: dt.date = END) -> DataFrame:
     """Each store's mix band with its legend colour and label."""
     from loyalmix.functions.expressions import band_color, band_label

@@ -187,3 +187,18 @@ def test_store_daily_sums_equal_chain_days(spark, source):
     assert rec and all(r.matches for r in rec)
     off = reports.offline_live_reconcile(spark, source, RANGE_START, RANGE_END).collect()
     assert off and all(r.matches for r in off)
+
+
+def test_one_refresh_feeds_every_panel(spark):
+    from loyalmix.plans import dashboard
+    from tests.conftest import sf_dir
+
+    root = sf_dir("sf0.001")
+    out = dashboard.dashboard_outputs(spark, root, filters=stores.StoreFilters(bands=(3, 4, 5, 6)))
+    try:
+        n = out["selection"].count()
+        assert out["kpis"].first().store_count == n
+        assert out["store_list"].count() == n
+        assert out["markers"].count() == out["heat_points"].count() <= n
+    finally:
+        out["selection"].unpersist()
