@@ -39,9 +39,12 @@ REPLAY_STOPPED = tuple(dt.date(2026, 4, 5) + dt.timedelta(days=i) for i in range
 
 
 def seeded_tables(spark: SparkSession, root: str, tables_root: str | None = None) -> sync.DailyTables:
-    """A tables folder holding the adopted previous-system tables."""
+    """The daily tables to run on: ``tables_root`` as it is when it already holds a
+    store-day table, otherwise a folder (new by default) seeded with the adopted
+    previous-system tables."""
     tables = sync.DailyTables(tables_root or scratch_dir(spark, "daily-tables"))
-    sync.adopt_prior_tables(spark, root, tables)
+    if tables_root is None or sync.read_store_daily(spark, tables) is None:
+        sync.adopt_prior_tables(spark, root, tables)
     return tables
 
 

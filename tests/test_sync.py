@@ -139,3 +139,20 @@ def test_one_pass_replay_equals_running_each_night(spark, workdir):
     la = sync.read_sync_log(spark, one_pass).where(F.col("id") > 43).orderBy("id").select(cols).collect()
     lb = sync.read_sync_log(spark, nightly).where(F.col("id") > 43).orderBy("id").select(cols).collect()
     assert la == lb and len(la) == len(planned) == len(runs)
+
+
+def test_nightly_job_reuses_an_existing_tables_folder(spark, workdir):
+    from loyalmix.plans import daily_jobs
+
+    root = sf_dir("sf0.001")
+    first = daily_jobs.nightly_sync_and_export(
+        spark, root, dt.date(2026, 2, 20), dt.datetime(2026, 2, 19, 17, 0), tables_root=f"{workdir}/t",
+        path=f"{workdir}/p1",
+    ).first()
+    second = daily_jobs.nightly_sync_and_export(
+        spark, root, dt.date(2026, 2, 21), dt.datetime(2026, 2, 20, 17, 0), tables_root=f"{workdir}/t",
+        path=f"{workdir}/p2",
+    ).first()
+    assert first.max_date <= second.max_date
+    log = sync.read_sync_log(spark, sync.DailyTables(f"{workdir}/t")).orderBy("id").collect()
+    assert [r.date_to for r in log[-2:]] == [dt.date(2026, 2, 21), dt.date(2026, 2, 22)]
