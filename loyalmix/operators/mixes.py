@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loyalmix import config
+from loyalmix.schemas import AMOUNT
 from loyalmix.functions.expressions import exact_amount, mix_band, store_type_label
 from loyalmix.operators.sales import resum_aggregates, with_ratio
 from loyalmix.operators.stores import kpi_aggregates, weighted_mix
@@ -25,6 +26,32 @@ def type_daily_mix(store_days: DataFrame) -> DataFrame:
     )
 
 
+def rolling_mix(store_days: DataFrame, days: int = 7) -> DataFrame:
+    """Trailing ``days``-day measures and member mix for every store-day.
+
+    A range window over each store's days (one row per calendar day at most, so no
+    store forms a large group): the sums cover the store-days from ``days - 1`` days
+    before through the row's own date, and the ratio is recomputed from those sums.
+    """
+    trailing = (
+        Window.partitionBy("shop_code")
+        .orderBy(F.unix_date("biz_date"))
+        .rangeBetween(-(days - 1), 0)
+    )
+    rolled = store_days.select(
+        "biz_date",
+        "shop_code",
+        F.sum("total_amount").over(trailing).cast(AMOUNT).alias("total_amount"),
+        F.sum("member_amount").over(trailing).cast(AMOUNT).alias("member_amount"),
+        F.sum("order_count").over(trailing).cast("long").alias("order_count"),
+        F.count(F.lit(1)).over(trailing).cast("long").alias("days_with_orders"),
+    )
+    return with_ratio(rolled).select(
+        "biz_date", "shop_code", "total_amount", "member_amount", "member_ratio", "order_count",
+        "days_with_orders",
+    )
+
+
 def area_range_mix(store_rows: DataFrame) -> DataFrame:
     """Measures per store region (NULL area is one group), re-summed from store rows."""
     sums = store_rows.groupBy("area").agg(

@@ -189,6 +189,22 @@ SELECT area, total_amount, member_amount, {_ratio('member_amount', 'total_amount
 FROM g
 """
 
+# Trailing-window mix: render with start = first date minus (days - 1), report_start = first date.
+STORE_ROLLING_MIX_SQL = f"""
+WITH w AS ({STORE_DAILY_WINDOW_SQL}),
+r AS (
+  SELECT biz_date, shop_code,
+         CAST(sum(total_amount) OVER t AS DECIMAL(28,2)) AS total_amount,
+         CAST(sum(member_amount) OVER t AS DECIMAL(28,2)) AS member_amount,
+         CAST(sum(order_count) OVER t AS BIGINT) AS order_count,
+         count(*) OVER t AS days_with_orders
+  FROM w
+  WINDOW t AS (PARTITION BY shop_code ORDER BY biz_date RANGE BETWEEN INTERVAL {{days_back}} DAY PRECEDING AND CURRENT ROW))
+SELECT biz_date, shop_code, total_amount, member_amount, {_ratio('member_amount', 'total_amount')} AS member_ratio,
+       order_count, days_with_orders
+FROM r WHERE biz_date >= DATE '{{report_start}}'
+"""
+
 DIMENSION_KEY_AUDIT_SQL = """
 SELECT table_name, code, count(*) AS copies FROM (
   SELECT 'shop' AS table_name, shop_code AS code FROM shop
@@ -345,6 +361,19 @@ def area_range_mix(
     return mixes.area_range_mix(_range_rows(spark, root, start, end))
 
 
+def store_rolling_mix(
+    spark: SparkSession, root: str, start: dt.date = START, end: dt.date = WINDOW_END, days: int = 7
+) -> DataFrame:
+    """Trailing ``days``-day member mix per store and business date in ``[start, end)``.
+
+    The store-days of the ``days - 1`` dates before ``start`` are read too, so the first
+    dates of the window have full trailing sums.
+    """
+    lead_in = start - dt.timedelta(days=days - 1)
+    rolled = mixes.rolling_mix(store_daily_window(spark, root, lead_in, end), days)
+    return rolled.where(F.col("biz_date") >= F.lit(start))
+
+
 def dimension_key_audit(spark: SparkSession, root: str) -> DataFrame:
     """Store codes held more than once by a store dimension table."""
     return _audit(read_dimensions(spark, root))

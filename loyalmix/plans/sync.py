@@ -60,7 +60,7 @@ class DailyTables:
         return f"{self.root.rstrip('/')}/sync_log"
 
 
-def _read(spark: SparkSession, path: str, schema) -> DataFrame | None:
+def read_table(spark: SparkSession, path: str, schema) -> DataFrame | None:
     """Read a table with its schema; None when the folder does not exist."""
     try:
         df = spark.read.schema(schema).parquet(path)
@@ -72,15 +72,15 @@ def _read(spark: SparkSession, path: str, schema) -> DataFrame | None:
 
 
 def read_store_daily(spark: SparkSession, tables: DailyTables) -> DataFrame | None:
-    return _read(spark, tables.store_daily, schemas.STORE_DAILY)
+    return read_table(spark, tables.store_daily, schemas.STORE_DAILY)
 
 
 def read_overall_daily(spark: SparkSession, tables: DailyTables) -> DataFrame | None:
-    return _read(spark, tables.overall_daily, schemas.OVERALL_DAILY)
+    return read_table(spark, tables.overall_daily, schemas.OVERALL_DAILY)
 
 
 def read_sync_log(spark: SparkSession, tables: DailyTables) -> DataFrame | None:
-    return _read(spark, tables.sync_log, schemas.SYNC_LOG)
+    return read_table(spark, tables.sync_log, schemas.SYNC_LOG)
 
 
 def _write_partitioned(df: DataFrame, path: str, mode: str) -> None:
@@ -95,7 +95,7 @@ def init_tables(spark: SparkSession, tables: DailyTables) -> None:
         (tables.overall_daily, schemas.OVERALL_DAILY, True),
         (tables.sync_log, schemas.SYNC_LOG, False),
     ):
-        if _read(spark, path, schema) is None:
+        if read_table(spark, path, schema) is None:
             empty = spark.createDataFrame([], schema)
             writer = empty.write.mode("errorifexists")
             (writer.partitionBy("biz_date") if partitioned else writer).parquet(path)
@@ -123,7 +123,7 @@ def upsert_by_date(
         return
     columns = [f.name for f in schema.fields]
     incoming = batch.select(*columns, F.lit(1).alias("_priority"))
-    existing = _read(spark, path, schema)
+    existing = read_table(spark, path, schema)
     if existing is not None:
         stored = existing.where(F.col("biz_date").isin(touched)).select(*columns, F.lit(0).alias("_priority"))
         incoming = stored.unionByName(incoming)

@@ -22,13 +22,13 @@ PRICE = DecimalType(18, 2)
 AMOUNT = DecimalType(28, 2)
 
 
-def _struct(*fields: tuple) -> StructType:
+def struct_of(*fields: tuple) -> StructType:
     return StructType([StructField(name, typ, True) for name, typ in fields])
 
 
 # ---- sources -------------------------------------------------------------------------
 
-ORDERS = _struct(
+ORDERS = struct_of(
     ("order_id", LongType()),
     ("created_at", TimestampNTZType()),
     ("shop_code", StringType()),
@@ -38,11 +38,11 @@ ORDERS = _struct(
     ("updated_at", TimestampNTZType()),
 )
 
-SHOP = _struct(("shop_code", StringType()), ("shop_name", StringType()))
+SHOP = struct_of(("shop_code", StringType()), ("shop_name", StringType()))
 
-SHOP_CONFIG = _struct(("shop_code", StringType()), ("digital", IntegerType()))
+SHOP_CONFIG = struct_of(("shop_code", StringType()), ("digital", IntegerType()))
 
-SHOPS_AREA = _struct(
+SHOPS_AREA = struct_of(
     ("shopcode", StringType()),
     ("area", StringType()),
     ("addr1", StringType()),
@@ -59,7 +59,7 @@ SHOPS_AREA = _struct(
 
 # ---- materialised daily tables ----------------------------------------------------------
 
-STORE_DAILY = _struct(
+STORE_DAILY = struct_of(
     ("biz_date", DateType()),
     ("shop_code", StringType()),
     ("store_type", StringType()),
@@ -83,7 +83,7 @@ STORE_DAILY = _struct(
 )
 STORE_DAILY_COLUMNS = [f.name for f in STORE_DAILY.fields]
 
-OVERALL_DAILY = _struct(
+OVERALL_DAILY = struct_of(
     ("biz_date", DateType()),
     ("total_amount", AMOUNT),
     ("member_amount", AMOUNT),
@@ -93,7 +93,7 @@ OVERALL_DAILY = _struct(
 )
 OVERALL_DAILY_COLUMNS = [f.name for f in OVERALL_DAILY.fields]
 
-SYNC_LOG = _struct(
+SYNC_LOG = struct_of(
     ("id", LongType()),
     ("sync_start", TimestampNTZType()),
     ("sync_end", TimestampNTZType()),
@@ -106,7 +106,7 @@ SYNC_LOG_COLUMNS = [f.name for f in SYNC_LOG.fields]
 
 # ---- tables left by the previous system (text dates, float amounts) -------------------
 
-PRIOR_STORE_DAILY = _struct(
+PRIOR_STORE_DAILY = struct_of(
     ("biz_date", StringType()),
     ("shop_code", StringType()),
     ("store_type", StringType()),
@@ -129,7 +129,7 @@ PRIOR_STORE_DAILY = _struct(
     ("synced_at", StringType()),
 )
 
-PRIOR_OVERALL_DAILY = _struct(
+PRIOR_OVERALL_DAILY = struct_of(
     ("biz_date", StringType()),
     ("total_amount", DoubleType()),
     ("member_amount", DoubleType()),
@@ -138,7 +138,7 @@ PRIOR_OVERALL_DAILY = _struct(
     ("synced_at", StringType()),
 )
 
-PRIOR_SYNC_LOG = _struct(
+PRIOR_SYNC_LOG = struct_of(
     ("id", LongType()),
     ("sync_start", StringType()),
     ("sync_end", StringType()),
@@ -150,7 +150,7 @@ PRIOR_SYNC_LOG = _struct(
 
 # ---- published export ---------------------------------------------------------------------
 
-EXPORT_STORE = _struct(
+EXPORT_STORE = struct_of(
     ("d", StringType()),
     ("sc", StringType()),
     ("st", StringType()),
@@ -165,7 +165,7 @@ EXPORT_STORE = _struct(
 )
 EXPORT_STORE_COLUMNS = [f.name for f in EXPORT_STORE.fields]
 
-EXPORT_OVERALL = _struct(
+EXPORT_OVERALL = struct_of(
     ("d", StringType()),
     ("ta", DoubleType()),
     ("ma", DoubleType()),
@@ -174,7 +174,7 @@ EXPORT_OVERALL = _struct(
 )
 EXPORT_OVERALL_COLUMNS = [f.name for f in EXPORT_OVERALL.fields]
 
-EXPORT_META = _struct(
+EXPORT_META = struct_of(
     ("min_date", StringType()),
     ("max_date", StringType()),
     ("exported_at", StringType()),
@@ -183,7 +183,7 @@ EXPORT_META = _struct(
 )
 EXPORT_META_COLUMNS = [f.name for f in EXPORT_META.fields]
 
-EXPORT_BUNDLE = _struct(
+EXPORT_BUNDLE = struct_of(
     ("meta", EXPORT_META),
     ("store_daily", ArrayType(EXPORT_STORE)),
     ("overall_daily", ArrayType(EXPORT_OVERALL)),
@@ -191,7 +191,7 @@ EXPORT_BUNDLE = _struct(
 
 # ---- dashboard store view --------------------------------------------------------------------
 
-STORE_VIEW = _struct(
+STORE_VIEW = struct_of(
     ("store_id", StringType()),
     ("address", StringType()),
     ("lat", DoubleType()),

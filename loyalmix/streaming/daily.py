@@ -23,7 +23,7 @@ from loyalmix.operators.sales import (
     measure_aggregates,
     qualifying_orders,
 )
-from loyalmix.plans.sync import DailyTables, _read, init_tables, normalize_overall, upsert_by_date
+from loyalmix.plans.sync import DailyTables, init_tables, read_table, normalize_overall, upsert_by_date
 from loyalmix.sources.dimensions import Dimensions, attach_store_attributes, checked, read_dimensions
 from loyalmix.storage import scratch_dir
 
@@ -155,7 +155,7 @@ def stream_range_totals(
         rows = _bucketed(_with_store_attributes(batch, dims, "range").select(*RANGE_COLUMNS), buckets).persist()
         touched = [r[0] for r in rows.select("bucket").distinct().collect()]
         if touched:
-            existing = _read(spark, path, schema)
+            existing = read_table(spark, path, schema)
             merged = rows
             if existing is not None:
                 kept = existing.where(F.col("bucket").isin(touched)).join(
@@ -175,13 +175,13 @@ def stream_range_totals(
 
 
 def read_range_totals(spark: SparkSession, path: str) -> DataFrame:
-    table = _read(spark, path, RANGE_TOTALS_SCHEMA)
+    table = read_table(spark, path, RANGE_TOTALS_SCHEMA)
     if table is None:
         return spark.createDataFrame([], RANGE_TOTALS_SCHEMA).drop("bucket")
     return table.drop("bucket")
 
 
-RANGE_TOTALS_SCHEMA = schemas._struct(
+RANGE_TOTALS_SCHEMA = schemas.struct_of(
     ("shop_code", schemas.StringType()),
     ("store_type", schemas.StringType()),
     ("shop_name", schemas.StringType()),
@@ -266,7 +266,7 @@ def stream_store_daily_job(spark: SparkSession, root: str, work: str | None = No
     work = work or scratch
     tables = DailyTables(f"{work}/tables")
     stream_store_daily(spark, orders_path, read_dimensions(spark, root), tables, f"{work}/checkpoint")
-    return _read(spark, tables.store_daily, schemas.STORE_DAILY)
+    return read_table(spark, tables.store_daily, schemas.STORE_DAILY)
 
 
 def stream_overall_daily_job(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
@@ -275,7 +275,7 @@ def stream_overall_daily_job(spark: SparkSession, root: str, work: str | None =
     work = work or scratch
     tables = DailyTables(f"{work}/tables")
     stream_overall_daily(spark, orders_path, tables, f"{work}/checkpoint")
-    return _read(spark, tables.overall_daily, schemas.OVERALL_DAILY)
+    return read_table(spark, tables.overall_daily, schemas.OVERALL_DAILY)
 
 
 def stream_range_totals_job(
@@ -300,6 +300,6 @@ def stream_store_daily_watermarked_job(
     stream_store_daily_closed(
         spark, orders_path, read_dimensions(spark, root), f"{work}/closed", f"{work}/checkpoint", lateness
     )
-    table = _read(spark, f"{work}/closed", schemas.STORE_DAILY)
+    table = read_table(spark, f"{work}/closed", schemas.STORE_DAILY)
     return table if table is not None else spark.createDataFrame([], schemas.STORE_DAILY)
 

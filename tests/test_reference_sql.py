@@ -30,6 +30,8 @@ CASES = [
     ("store_daily_by_ratio", R.store_daily_by_ratio, R.STORE_DAILY_BY_RATIO_SQL, WINDOW),
     ("type_daily_mix", R.type_daily_mix, R.TYPE_DAILY_MIX_SQL, WINDOW),
     ("area_range_mix", R.area_range_mix, R.AREA_RANGE_MIX_SQL, RANGE),
+    ("store_rolling_mix", R.store_rolling_mix, R.STORE_ROLLING_MIX_SQL,
+     {"start": R.START - dt.timedelta(days=6), "end": R.WINDOW_END, "days_back": 6, "report_start": R.START}),
     ("store_overall_reconcile", R.store_overall_reconcile, R.STORE_OVERALL_RECONCILE_SQL, WINDOW),
     ("offline_live_reconcile", R.offline_live_reconcile, R.OFFLINE_LIVE_RECONCILE_SQL, RANGE),
     ("stale_store_days", R.stale_store_days, R.STALE_STORE_DAYS_SQL,
