@@ -23,7 +23,7 @@ from loyalmix.operators.sales import (
     measure_aggregates,
     qualifying_orders,
 )
-from loyalmix.plans.sync import DailyTables, init_tables, read_table, normalize_overall, upsert_by_date
+from loyalmix.plans.sync import DailyTables, init_tables, normalize_overall, read_table, upsert_by_date
 from loyalmix.sources.dimensions import Dimensions, attach_store_attributes, checked, read_dimensions
 from loyalmix.storage import scratch_dir
 
