@@ -24,6 +24,7 @@ from loyalmix.plans.reports import (
     store_daily_window,
 )
 from loyalmix.plans.dashboard import EXPORT_ROWS_SQL
+from loyalmix.sources.dimensions import Dimensions, checked, read_dimensions
 from loyalmix.storage import scratch_dir
 
 START = config.REPORT_START
@@ -100,9 +101,15 @@ FROM prior_overall_daily
 # ---- window, incremental and full syncs ----------------------------------------------------------------
 
 
+def checked_dimensions(spark: SparkSession, root: str) -> Dimensions:
+    """Store dimensions with their keys checked; jobs call this before any write."""
+    return checked(read_dimensions(spark, root))
+
+
 def _run_window(spark, root, start, end, now, tables_root) -> sync.DailyTables:
+    dims = checked_dimensions(spark, root)
     tables = seeded_tables(spark, root, tables_root)
-    sync.sync_window(spark, root, tables, start, end, now)
+    sync.sync_window(spark, root, tables, start, end, now, dims=dims)
     return tables
 
 
@@ -135,8 +142,9 @@ def incremental_sync(
     start: dt.date | None = None, tables_root: str | None = None,
 ) -> DataFrame:
     """store_daily after a nightly run: from the stored mark through tomorrow."""
+    dims = checked_dimensions(spark, root)
     tables = seeded_tables(spark, root, tables_root)
-    sync.incremental_sync(spark, root, tables, today, now, start)
+    sync.incremental_sync(spark, root, tables, today, now, start, dims=dims)
     return sync.read_store_daily(spark, tables)
 
 
@@ -145,8 +153,9 @@ def full_sync(
     start: dt.date | None = None, tables_root: str | None = None,
 ) -> DataFrame:
     """store_daily after a backfill from the epoch through tomorrow."""
+    dims = checked_dimensions(spark, root)
     tables = seeded_tables(spark, root, tables_root)
-    sync.full_sync(spark, root, tables, today, now, start)
+    sync.full_sync(spark, root, tables, today, now, start, dims=dims)
     return sync.read_store_daily(spark, tables)
 
 
@@ -158,12 +167,13 @@ def sync_crash_recovery(
     """store_daily after a run that stopped once overall_daily was written, followed by
     a complete rerun. The stopped run did not move the mark, so the rerun covers the
     same window."""
+    dims = checked_dimensions(spark, root)
     tables = seeded_tables(spark, root, tables_root)
     mark = sync.high_water_mark(spark, tables)
     date_from, date_to = sync.resolve_sync_window(mark, today)
-    stopped = sync.prepare_sync(spark, root, tables, date_from, date_to, now1)
+    stopped = sync.prepare_sync(spark, root, tables, date_from, date_to, now1, dims=dims)
     stopped.write_overall()
-    sync.incremental_sync(spark, root, tables, today, now2)
+    sync.incremental_sync(spark, root, tables, today, now2, dims=dims)
     return sync.read_store_daily(spark, tables)
 
 
@@ -198,8 +208,9 @@ def daily_sync_replay(
     stopped: tuple[dt.date, ...] = REPLAY_STOPPED, tables_root: str | None = None,
 ) -> DataFrame:
     """store_daily after nightly incremental runs against the source as it arrived."""
+    dims = checked_dimensions(spark, root)
     tables = seeded_tables(spark, root, tables_root)
-    sync.replay_nightly_syncs(spark, root, tables, sync.nightly_schedule(first, last, stopped))
+    sync.replay_nightly_syncs(spark, root, tables, sync.nightly_schedule(first, last, stopped), dims=dims)
     return sync.read_store_daily(spark, tables)
 
 
@@ -263,17 +274,18 @@ def nightly_sync_and_export(
 ) -> DataFrame:
     """The nightly job: sync (incremental, full or an explicit window), then publish
     the synced tables once the sync has committed; returns the summary record."""
+    if mode not in ("incremental", "full", "window"):
+        raise ValueError(f"unknown sync mode {mode!r}")
+    if mode == "window" and (start is None or end is None):
+        raise ValueError("a window sync needs start and end")
+    dims = checked_dimensions(spark, root)
     tables = seeded_tables(spark, root, tables_root)
     if mode == "incremental":
-        sync.incremental_sync(spark, root, tables, today, now, start)
+        sync.incremental_sync(spark, root, tables, today, now, start, dims=dims)
     elif mode == "full":
-        sync.full_sync(spark, root, tables, today, now, start)
-    elif mode == "window":
-        if start is None or end is None:
-            raise ValueError("a window sync needs start and end")
-        sync.sync_window(spark, root, tables, start, end, now)
+        sync.full_sync(spark, root, tables, today, now, start, dims=dims)
     else:
-        raise ValueError(f"unknown sync mode {mode!r}")
+        sync.sync_window(spark, root, tables, start, end, now, dims=dims)
     store = sync.read_store_daily(spark, tables)
     overall = sync.read_overall_daily(spark, tables)
     return publish.write_export(store, overall, path or scratch_dir(spark, "export"), now)

@@ -336,6 +336,13 @@ def _utcnow() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
+def _checked_dims(spark: SparkSession, source_root: str, dims: Dimensions | None) -> Dimensions:
+    """The store dimensions with their keys checked (once per run)."""
+    if dims is not None and dims.checked_keys:
+        return dims
+    return checked(dims if dims is not None else read_dimensions(spark, source_root))
+
+
 def prepare_sync(
     spark: SparkSession,
     source_root: str,
@@ -351,7 +358,7 @@ def prepare_sync(
     Fails on repeated dimension keys before any write.
     """
     started = _utcnow()
-    dims = dims if dims is not None and dims.checked_keys else checked(read_dimensions(spark, source_root))
+    dims = _checked_dims(spark, source_root, dims)
     orders = read_orders(spark, table_path(source_root, "kiosk_orders"), date_from, date_to, arrived_by)
     sums = store_day_sums(qualifying_orders(orders, date_from, date_to)).checkpoint(eager=True)
     # One small job: the fetched row counts and the dates the batch touches (at most
@@ -387,7 +394,12 @@ def sync_window(
     arrived_by: dt.datetime | None = None,
     dims: Dimensions | None = None,
 ) -> SyncRun:
-    """Recompute ``[date_from, date_to)`` and upsert it: overall, store, then log."""
+    """Recompute ``[date_from, date_to)`` and upsert it: overall, store, then log.
+
+    The dimension keys are checked before anything is written, the missing-table setup
+    included.
+    """
+    dims = _checked_dims(spark, source_root, dims)
     init_tables(spark, tables)
     run = prepare_sync(spark, source_root, tables, date_from, date_to, now, arrived_by, dims)
     run.commit()
@@ -416,10 +428,11 @@ def full_sync(
     today: dt.date,
     now: dt.datetime,
     start: dt.date | None = None,
+    dims: Dimensions | None = None,
 ) -> SyncRun:
     """Backfill from the epoch (or ``start``) through tomorrow; never truncates."""
     date_from, date_to = resolve_sync_window(None, today, start, full=True)
-    return sync_window(spark, source_root, tables, date_from, date_to, now)
+    return sync_window(spark, source_root, tables, date_from, date_to, now, dims=dims)
 
 
 # ---- nightly replay --------------------------------------------------------------------------------------------
@@ -492,6 +505,7 @@ def replay_nightly_syncs(
     tables: DailyTables,
     run_dates: list[dt.date],
     hour: int = config.NIGHTLY_RUN_LOCAL_HOUR,
+    dims: Dimensions | None = None,
 ) -> list[ReplayRun]:
     """Bring the daily tables to the state a series of nightly incremental syncs leaves.
 
@@ -504,8 +518,8 @@ def replay_nightly_syncs(
     store-day rows, the chain-wide rows and the log rows are then plain joins and
     aggregates over the source, written with the usual upserts and append.
     """
+    dims = _checked_dims(spark, source_root, dims)
     init_tables(spark, tables)
-    dims = checked(read_dimensions(spark, source_root))
     mark = high_water_mark(spark, tables)
     if not run_dates:
         return []

@@ -92,8 +92,9 @@ def test_repeated_key_fails_before_any_write(spark, workdir):
     tables = sync.DailyTables(f"{workdir}/tables")
     with pytest.raises(DimensionKeyError):
         sync.sync_window(spark, source, tables, dt.date(2026, 6, 1), WINDOW_END, NOW)
-    assert sync.read_store_daily(spark, tables).count() == 0
-    assert sync.read_sync_log(spark, tables).count() == 0
+    assert sync.read_store_daily(spark, tables) is None
+    assert sync.read_overall_daily(spark, tables) is None
+    assert sync.read_sync_log(spark, tables) is None
 
 
 def test_missing_table_means_no_mark(spark, workdir):
