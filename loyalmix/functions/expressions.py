@@ -42,10 +42,6 @@ def ntz_literal(value: dt.datetime) -> Column:
     return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
 
 
-def date_literal(value: dt.date) -> Column:
-    return F.lit(value.isoformat()).cast("date")
-
-
 def calendar_days(start: dt.date, end: dt.date) -> int:
     """Inclusive number of calendar days between two dates, at least 1."""
     return max(1, (end - start).days + 1)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loyalmix import config
 from loyalmix.schemas import AMOUNT
-from loyalmix.functions.expressions import exact_amount, mix_band, store_type_label
+from loyalmix.functions.expressions import mix_band, store_type_label
 from loyalmix.operators.sales import resum_aggregates, with_ratio
 from loyalmix.operators.stores import kpi_aggregates, weighted_mix
 
@@ -116,6 +116,3 @@ def approx_mix_quantiles(
         F.posexplode(F.arrays_zip(F.array(*[F.lit(p) for p in probs]).alias("p"), F.col("q")))
     ).select(F.col("col.p").alias("p"), F.col("col.q").alias("value"))
 
-
-def exact_sum(column: str) -> F.Column:
-    return F.sum(exact_amount(column))

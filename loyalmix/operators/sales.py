@@ -31,9 +31,6 @@ from loyalmix.functions.expressions import (
 from loyalmix.sources.dimensions import Dimensions, attach_store_attributes
 from loyalmix.sources.orders import restrict_orders
 
-MEASURES = ("total_amount", "member_amount", "member_ratio", "order_count")
-
-
 def filter_status(orders: DataFrame, status: str = config.COMPLETED_STATUS) -> DataFrame:
     """Orders with exactly this status text ('20 ' is not '20')."""
     return orders.where(F.col("status") == status)

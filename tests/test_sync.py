@@ -157,3 +157,21 @@ def test_nightly_job_reuses_an_existing_tables_folder(spark, workdir):
     assert first.max_date <= second.max_date
     log = sync.read_sync_log(spark, sync.DailyTables(f"{workdir}/t")).orderBy("id").collect()
     assert [r.date_to for r in log[-2:]] == [dt.date(2026, 2, 21), dt.date(2026, 2, 22)]
+
+
+def test_adoption_round_trips_to_the_stored_forms(spark):
+    """Turning adopted dates, decimals and timestamps back into text and floats gives
+    the previous system's rows."""
+    from loyalmix import schemas
+    from loyalmix.functions.expressions import format_time
+
+    prior = sync.read_prior_tables(spark, sf_dir("sf0.01"))[0]
+    back = sync.adopt_store_daily(prior).select(
+        *[
+            format_time(c).alias(c) if c in ("biz_date", "synced_at")
+            else F.col(c).cast("double").alias(c) if c in ("total_amount", "member_amount")
+            else F.col(c)
+            for c in [f.name for f in schemas.PRIOR_STORE_DAILY.fields]
+        ]
+    )
+    assert back.exceptAll(prior).count() == 0 and prior.exceptAll(back).count() == 0
