@@ -71,15 +71,34 @@ def read_export(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame, D
     )
 
 
-def export_bundle(store_daily: DataFrame, overall_daily: DataFrame, now: dt.datetime) -> DataFrame:
+BUNDLE_MAX_RECORDS = 200_000
+
+
+class BundleTooLarge(RuntimeError):
+    pass
+
+
+def export_bundle(
+    store_daily: DataFrame,
+    overall_daily: DataFrame,
+    now: dt.datetime,
+    max_records: int = BUNDLE_MAX_RECORDS,
+) -> DataFrame:
     """One row, ``bundle``: the whole export as one compact JSON document with keys
     meta, store_daily and overall_daily, arrays in report order.
 
-    The arrays are gathered into a single row, so this suits small ranges; use
-    ``write_export`` for anything large. The two arrays are scalar subqueries of the
-    summary row.
+    The arrays are gathered into a single row, so the document is only built for
+    publications of at most ``max_records`` store records (about 200 bytes each): the
+    records are counted first, and a larger publication is refused before anything is
+    gathered into one task. Use ``write_export`` for those. The two arrays are scalar
+    subqueries of the summary row.
     """
     store_rows = compact_store_rows(store_daily)
+    records = store_rows.count()
+    if records > max_records:
+        raise BundleTooLarge(
+            f"{records} store records exceed the bundle limit of {max_records}; publish with write_export"
+        )
     overall_rows = compact_overall_rows(overall_daily)
     store_record = F.struct(*[F.col(c) for c in schemas.EXPORT_STORE_COLUMNS])
     overall_record = F.struct(*[F.col(c) for c in schemas.EXPORT_OVERALL_COLUMNS])

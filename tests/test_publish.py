@@ -57,3 +57,13 @@ def test_bundle_round_trip(spark, workdir):
     assert sorted(store.collect()) == sorted(dashboard.export_store_rows(spark, root).drop("position").collect())
     assert meta.first().exported_at == "2026-02-16 01:02:03"
     assert os.path.isdir(f"{workdir}/bundle")
+
+
+def test_bundle_refuses_a_publication_beyond_its_bound(spark):
+    import pytest
+
+    from loyalmix.plans.sync import read_prior_tables
+
+    store, overall, _ = read_prior_tables(spark, sf_dir("sf0.001"))
+    with pytest.raises(publish.BundleTooLarge):
+        publish.export_bundle(store, overall, NOW, max_records=10)
