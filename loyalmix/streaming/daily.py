@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from loyalmix import config, schemas
@@ -43,11 +44,17 @@ def order_stream(spark: SparkSession, path: str, max_files_per_trigger: int | No
     return reader.parquet(path)
 
 
-def _run(query_writer, checkpoint: str) -> None:
-    query = query_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def _run(query_writer, checkpoint: str, processing_time: str | None = None) -> StreamingQuery:
+    """Start the query. With ``processing_time`` (e.g. ``"1 minute"``) it keeps running
+    and the handle is returned; otherwise it processes everything available and stops."""
+    writer = query_writer.option("checkpointLocation", checkpoint)
+    if processing_time:
+        return writer.trigger(processingTime=processing_time).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    return query
 
 
 def _batch_time() -> dt.datetime:
@@ -67,7 +74,8 @@ def stream_store_daily(
     checkpoint: str,
     since: dt.date = config.SYNC_EPOCH,
     max_files_per_trigger: int | None = None,
-) -> None:
+    processing_time: str | None = None,
+) -> StreamingQuery:
     """Keep ``store_daily`` current: upsert every store-day a micro-batch touches.
 
     Fails on repeated dimension keys before the stream starts.
@@ -89,7 +97,7 @@ def stream_store_daily(
         upsert_by_date(spark, tables.store_daily, schemas.STORE_DAILY, rows, ["biz_date", "shop_code"])
         rows.unpersist()
 
-    _run(totals.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
+    return _run(totals.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, processing_time)
 
 
 def stream_overall_daily(
@@ -99,7 +107,8 @@ def stream_overall_daily(
     checkpoint: str,
     since: dt.date = config.SYNC_EPOCH,
     max_files_per_trigger: int | None = None,
-) -> None:
+    processing_time: str | None = None,
+) -> StreamingQuery:
     """Keep ``overall_daily`` current; missing measures are stored as 0."""
     init_tables(spark, tables)
     totals = (
@@ -114,7 +123,7 @@ def stream_overall_daily(
         upsert_by_date(spark, tables.overall_daily, schemas.OVERALL_DAILY, rows, ["biz_date"])
         rows.unpersist()
 
-    _run(totals.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
+    return _run(totals.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, processing_time)
 
 
 # ---- running range totals -----------------------------------------------------------------------------
@@ -136,7 +145,8 @@ def stream_range_totals(
     end: dt.date,
     buckets: int = RANGE_BUCKETS,
     max_files_per_trigger: int | None = None,
-) -> None:
+    processing_time: str | None = None,
+) -> StreamingQuery:
     """Running per-store totals of the inclusive range ``[start, end]`` at ``path``.
 
     The table is partitioned by a hash bucket of the store code, so an upsert rewrites
@@ -171,7 +181,7 @@ def stream_range_totals(
             )
         rows.unpersist()
 
-    _run(totals.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
+    return _run(totals.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, processing_time)
 
 
 def read_range_totals(spark: SparkSession, path: str) -> DataFrame:
@@ -219,7 +229,8 @@ def stream_store_daily_closed(
     since: dt.date = config.SYNC_EPOCH,
     offset_hours: int = config.LOCAL_OFFSET_HOURS,
     max_files_per_trigger: int | None = None,
-) -> None:
+    processing_time: str | None = None,
+) -> StreamingQuery:
     """Store-day measures that are written once, when their business day closes.
 
     A business day is a one-day event-time window starting at local midnight. It closes
@@ -250,7 +261,7 @@ def stream_store_daily_closed(
         upsert_by_date(spark, path, schemas.STORE_DAILY, rows, ["biz_date", "shop_code"])
         rows.unpersist()
 
-    _run(closed.writeStream.outputMode("append").foreachBatch(append), checkpoint)
+    return _run(closed.writeStream.outputMode("append").foreachBatch(append), checkpoint, processing_time)
 
 
 # ---- jobs over a folder of source tables -----------------------------------------------------------------

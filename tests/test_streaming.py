@@ -89,3 +89,23 @@ def test_watermark_closes_days_and_drops_late_orders(spark, workdir):
     assert closed["2026-06-01"][0] == 1
     assert closed["2026-06-05"][0] == 1
     assert "2026-06-09" not in closed
+
+
+def test_continuous_stream_picks_up_new_files(spark, workdir):
+    source = write_source(spark, f"{workdir}/source")
+    incoming = f"{workdir}/incoming"
+    groups = by_arrival(ORDERS, 2)
+    write_order_files(spark, incoming, groups[:1])
+    tables = DailyTables(f"{workdir}/tables")
+    query = streams.stream_overall_daily(
+        spark, f"{incoming}/*", tables, f"{workdir}/ck", processing_time="1 second"
+    )
+    try:
+        query.processAllAvailable()
+        write_order_files(spark, incoming, groups[1:], start_index=1)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    streamed = read_overall_daily(spark, tables).drop("synced_at")
+    batch = normalize_overall(reports.overall_daily_window(spark, source, dt.date(2026, 1, 1), FAR))
+    assert sorted(streamed.collect()) == sorted(batch.collect())
