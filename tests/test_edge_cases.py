@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import pytest
 
-from loyalmix.operators import geo, sales, stores
+from loyalmix.operators import geo, stores
 from loyalmix.plans import reports
 from loyalmix.sources.dimensions import checked, read_dimensions
 from loyalmix.sources.orders import read_orders, table_path
