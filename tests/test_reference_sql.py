@@ -18,6 +18,8 @@ RANGE = {"start": R.START, "end": R.END}
 LOCK = {"lock_start": D.COHORT_START, "lock_end": D.COHORT_END, "bands": "4,5"}
 FOLLOW = {"start": D.FOLLOW_START, "end": D.END}
 STAMP = J.NOW.strftime("%Y-%m-%d %H:%M:%S")
+REPLAY = {"first": J.REPLAY_FIRST, "last": J.REPLAY_LAST, "stop_from": min(J.REPLAY_STOPPED),
+          "stop_to": max(J.REPLAY_STOPPED)}
 
 CASES = [
     ("store_daily_window", R.store_daily_window, R.STORE_DAILY_WINDOW_SQL, WINDOW),
@@ -59,6 +61,10 @@ CASES = [
     ("sync_overall_daily", J.sync_overall_daily, J.SYNC_OVERALL_DAILY_SQL, dict(WINDOW, now=STAMP)),
     ("incremental_sync", J.incremental_sync, J.INCREMENTAL_SYNC_SQL, dict(WINDOW, now=STAMP)),
     ("export_snapshot", J.export_snapshot, J.EXPORT_SNAPSHOT_SQL, {"exported_at": STAMP}),
+    ("daily_sync_replay", J.daily_sync_replay, J.DAILY_SYNC_REPLAY_SQL, REPLAY),
+    ("replay_drift", J.replay_drift, J.REPLAY_DRIFT_SQL,
+     dict(REPLAY, start=J.REPLAY_FIRST - dt.timedelta(days=1), end=J.REPLAY_LAST + dt.timedelta(days=1),
+          since=J.REPLAY_FIRST - dt.timedelta(days=1))),
 ]
 
 
