@@ -101,35 +101,36 @@ def init_tables(spark: SparkSession, tables: DailyTables) -> None:
             (writer.partitionBy("biz_date") if partitioned else writer).parquet(path)
 
 
-def upsert_by_date(
+def upsert_partitions(
     spark: SparkSession,
     path: str,
     schema,
     batch: DataFrame,
     keys: list[str],
-    touched: list[dt.date] | None = None,
+    partition: str,
+    touched: list | None = None,
 ) -> None:
-    """Replace whole rows by key on the dates the batch touches; keep all other rows.
+    """Replace whole rows by key in the partitions the batch touches; keep all others.
 
-    Only the touched ``biz_date`` partitions are read and rewritten (dynamic partition
-    overwrite). Stored rows and batch rows meet in one shuffle by date: within a date,
-    a batch row wins over the stored row with the same key, and stored rows without a
-    batch row are kept. The batch must be deterministic (checkpointed or derived from a
-    checkpoint), since it may be read more than once.
+    Only the touched partitions of ``partition`` are read and rewritten (dynamic
+    partition overwrite). Stored rows and batch rows meet in one shuffle by partition
+    value: a batch row wins over the stored row with the same key, and stored rows
+    without a batch row are kept. The batch must be deterministic (checkpointed or
+    derived from a checkpoint), since it may be read more than once.
     """
     if touched is None:
-        touched = [r[0] for r in batch.select("biz_date").distinct().collect()]
+        touched = [r[0] for r in batch.select(partition).distinct().collect()]
     if not touched:
         return
     columns = [f.name for f in schema.fields]
     incoming = batch.select(*columns, F.lit(1).alias("_priority"))
     existing = read_table(spark, path, schema)
     if existing is not None:
-        stored = existing.where(F.col("biz_date").isin(touched)).select(*columns, F.lit(0).alias("_priority"))
+        stored = existing.where(F.col(partition).isin(touched)).select(*columns, F.lit(0).alias("_priority"))
         incoming = stored.unionByName(incoming)
     newest = Window.partitionBy(*keys).orderBy(F.col("_priority").desc())
     merged = (
-        incoming.repartition("biz_date")
+        incoming.repartition(partition)
         .withColumn("_rank", F.row_number().over(newest))
         .where(F.col("_rank") == 1)
         .select(*columns)
@@ -137,11 +138,23 @@ def upsert_by_date(
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("biz_date")
+        .partitionBy(partition)
         .parquet(path)
     )
 
 
+def upsert_by_date(
+    spark: SparkSession,
+    path: str,
+    schema,
+    batch: DataFrame,
+    keys: list[str],
+    touched: list[dt.date] | None = None,
+) -> None:
+    """Upsert into a table partitioned by ``biz_date``; only touched dates are rewritten."""
+    upsert_partitions(spark, path, schema, batch, keys, "biz_date", touched)
+
+
 def append_log_row(spark: SparkSession, tables: DailyTables, row: dict) -> None:
     """Append one run record with the next id (1 for an empty log); earlier rows stay."""
     log = read_sync_log(spark, tables)

@@ -13,8 +13,8 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from loyalmix import config, schemas
 from loyalmix.functions.expressions import member_ratio, ntz_literal
@@ -24,7 +24,14 @@ from loyalmix.operators.sales import (
     measure_aggregates,
     qualifying_orders,
 )
-from loyalmix.plans.sync import DailyTables, init_tables, normalize_overall, read_table, upsert_by_date
+from loyalmix.plans.sync import (
+    DailyTables,
+    init_tables,
+    normalize_overall,
+    read_table,
+    upsert_by_date,
+    upsert_partitions,
+)
 from loyalmix.sources.dimensions import Dimensions, attach_store_attributes, checked, read_dimensions
 from loyalmix.storage import scratch_dir
 
@@ -163,22 +170,7 @@ def stream_range_totals(
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         rows = _bucketed(_with_store_attributes(batch, dims, "range").select(*RANGE_COLUMNS), buckets).persist()
-        touched = [r[0] for r in rows.select("bucket").distinct().collect()]
-        if touched:
-            existing = read_table(spark, path, schema)
-            merged = rows
-            if existing is not None:
-                kept = existing.where(F.col("bucket").isin(touched)).join(
-                    rows.select("shop_code"), "shop_code", "left_anti"
-                )
-                merged = kept.unionByName(rows)
-            (
-                merged.repartition("bucket")
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("bucket")
-                .parquet(path)
-            )
+        upsert_partitions(spark, path, schema, rows, ["shop_code"], "bucket")
         rows.unpersist()
 
     return _run(totals.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, processing_time)
