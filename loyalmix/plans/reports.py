@@ -293,7 +293,7 @@ def overall_range_totals(
     return sales.overall_range(_orders(spark, root, start, end + dt.timedelta(days=1)), start, end)
 
 
-def _live_rows(spark: SparkSession, root: str, start, end) -> DataFrame:
+def _live_rows(spark: SparkSession, root: str, start: dt.date | None, end: dt.date | None) -> DataFrame:
     start, end = sales.require_dates(start, end)
     return sales.live_report_stores(_range_rows(spark, root, start, end), start, end)
 
