@@ -128,8 +128,11 @@ def write_bundle(bundle: DataFrame, path: str) -> None:
 
 
 def read_bundle(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Store records, overall records and meta of a bundle document, typed."""
-    doc = spark.read.schema(schemas.EXPORT_BUNDLE).json(path)
+    """Store records, overall records and meta of a bundle document, typed.
+
+    The document may span lines (pretty-printed) or be one compact line.
+    """
+    doc = spark.read.schema(schemas.EXPORT_BUNDLE).option("multiLine", "true").json(path)
     return (
         doc.select(F.inline("store_daily")),
         doc.select(F.inline("overall_daily")),

@@ -67,3 +67,14 @@ def test_bundle_refuses_a_publication_beyond_its_bound(spark):
     store, overall, _ = read_prior_tables(spark, sf_dir("sf0.001"))
     with pytest.raises(publish.BundleTooLarge):
         publish.export_bundle(store, overall, NOW, max_records=10)
+
+
+def test_pretty_printed_bundle_loads(spark, workdir):
+    root = sf_dir("sf0.001")
+    doc = json.loads(daily_jobs.export_bundle(spark, root, NOW).first()[0])
+    os.makedirs(f"{workdir}/pretty")
+    with open(f"{workdir}/pretty/bundle.json", "w", encoding="utf-8") as fh:
+        json.dump(doc, fh, ensure_ascii=False, indent=2)
+    store, overall, meta = publish.read_bundle(spark, f"{workdir}/pretty")
+    assert store.count() == len(doc["store_daily"]) and overall.count() == len(doc["overall_daily"])
+    assert meta.first().store_count == doc["meta"]["store_count"]
