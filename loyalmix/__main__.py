@@ -7,6 +7,9 @@ Commands:
 * ``export`` - publish the daily tables as JSON Lines with a summary record.
 * ``report`` - on-demand store and chain-wide totals of an inclusive local range,
                written as JSON.
+* ``stream`` - keep store_daily and overall_daily current from a folder receiving order
+               files; processes what is there and stops, or keeps running with
+               ``--every``.
 
 The Spark session comes from the environment (``spark-submit`` settings, or a local
 session); ``spark.checkpoint.dir`` should name a shared folder on a cluster.
@@ -53,6 +56,12 @@ def build_parser() -> argparse.ArgumentParser:
     report_cmd.add_argument("--from", dest="date_from", type=_date, required=True)
     report_cmd.add_argument("--to", dest="date_to", type=_date, required=True)
     report_cmd.add_argument("--out", required=True, help="new folder for the report")
+    stream_cmd = commands.add_parser("stream", help="keep the daily tables current from arriving order files")
+    stream_cmd.add_argument("--source", required=True, help="folder of the store dimension tables")
+    stream_cmd.add_argument("--orders", required=True, help="folder (or folder/name) receiving order files")
+    stream_cmd.add_argument("--tables", required=True)
+    stream_cmd.add_argument("--checkpoint", required=True, help="checkpoint folder of the two streams")
+    stream_cmd.add_argument("--every", help="processing interval, e.g. '5 minutes'; default: catch up and stop")
     return parser
 
 
@@ -95,6 +104,23 @@ def run(spark: SparkSession, args: argparse.Namespace) -> dict:
         stores.orderBy("position").write.mode("errorifexists").json(f"{args.out}/stores")
         overall.coalesce(1).write.mode("errorifexists").json(f"{args.out}/overall")
         return overall.first().asDict()
+    if args.command == "stream":
+        from loyalmix.sources.dimensions import read_dimensions
+        from loyalmix.streaming import daily as streams
+
+        tables = sync.DailyTables(args.tables)
+        dims = read_dimensions(spark, args.source)
+        queries = [
+            streams.stream_store_daily(
+                spark, args.orders, dims, tables, f"{args.checkpoint}/store_daily", processing_time=args.every
+            ),
+            streams.stream_overall_daily(
+                spark, args.orders, tables, f"{args.checkpoint}/overall_daily", processing_time=args.every
+            ),
+        ]
+        if args.every:
+            spark.streams.awaitAnyTermination()
+        return {"queries": [q.id for q in queries]}
     raise SystemExit(f"unknown command {args.command}")
 
 

@@ -36,19 +36,27 @@ from loyalmix.sources.dimensions import Dimensions, attach_store_attributes, che
 from loyalmix.storage import scratch_dir
 
 
+def _exact_glob(path: str) -> str:
+    """A glob pattern matching exactly ``path``: its last character as a one-character
+    class. The file stream source needs a folder or a pattern; as a pattern the same
+    path may name one Parquet file or a folder of part files."""
+    path = path.rstrip("/")
+    if any(ch in path for ch in "*?[]{}") or not path:
+        return path
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def order_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The order files at ``path`` as a stream.
 
-    ``path`` is a folder that receives order files, or a ``folder/name`` pattern naming
-    the files of one table inside a shared folder (``root/kiosk_orders.parquet``).
+    ``path`` is the order table (one Parquet file or a folder receiving part files) or a
+    glob pattern of order files. Files that arrive later are picked up by later
+    micro-batches.
     """
     reader = spark.readStream.schema(schemas.ORDERS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    folder, _, name = path.rstrip("/").rpartition("/")
-    if name.endswith(".parquet") and folder:
-        return reader.option("pathGlobFilter", name).parquet(folder)
-    return reader.parquet(path)
+    return reader.parquet(_exact_glob(path))
 
 
 def _run(query_writer, checkpoint: str, processing_time: str | None = None) -> StreamingQuery:

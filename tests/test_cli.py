@@ -25,3 +25,22 @@ def test_sync_export_and_report_commands(spark, workdir):
                               "--out", f"{workdir}/report"]))
     assert (total["ta"], total["oc"]) == (620.0, 9)
     assert spark.read.json(f"{workdir}/report/stores").count() == 4
+
+
+def test_stream_command_catches_up(spark, workdir):
+    import datetime as dt
+
+    from loyalmix.plans import reports
+
+    source = write_source(spark, f"{workdir}/source")
+    tables = f"{workdir}/tables"
+    run(spark, build_parser().parse_args([
+        "stream", "--source", source, "--orders", f"{source}/kiosk_orders.parquet", "--tables", tables,
+        "--checkpoint", f"{workdir}/ck",
+    ]))
+    streamed = sync.read_store_daily(spark, sync.DailyTables(tables)).drop("synced_at")
+    batch = reports.store_daily_window(spark, source, dt.date(2026, 1, 1), dt.date(9999, 12, 31))
+    assert sorted(streamed.collect()) == sorted(batch.collect())
+    overall = sync.read_overall_daily(spark, sync.DailyTables(tables)).drop("synced_at")
+    want = sync.normalize_overall(reports.overall_daily_window(spark, source, dt.date(2026, 1, 1), dt.date(9999, 12, 31)))
+    assert sorted(overall.collect()) == sorted(want.collect())
