@@ -601,7 +601,8 @@ def replay_nightly_syncs(
     )
     counts = {r["run"]: (r["store_rows"], r["overall_rows"]) for r in fetched}
 
-    touched = sorted(r[0] for r in sums.select("biz_date").distinct().collect())
+    # A covered date has batch rows exactly when an order of it was visible at its cutoff.
+    touched = sorted(d for d, run in covering.items() if d in first_seen and first_seen[d] <= run.instant)
     upsert_by_date(spark, tables.overall_daily, schemas.OVERALL_DAILY, overall_batch, ["biz_date"], touched)
     upsert_by_date(
         spark, tables.store_daily, schemas.STORE_DAILY, store_batch, ["biz_date", "shop_code"], touched
