@@ -76,3 +76,9 @@ def test_large_dimensions_join_without_broadcast_and_give_the_same_rows(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
     assert got == sorted(sales.store_daily(orders, small, start, end).collect())
+
+
+def test_rank_of_an_empty_input_is_empty(spark):
+    empty = spark.range(0).withColumnRenamed("id", "k")
+    ranked = with_position(empty, F.col("k"))
+    assert ranked.count() == 0 and "position" in ranked.columns

@@ -175,3 +175,17 @@ def test_adoption_round_trips_to_the_stored_forms(spark):
         ]
     )
     assert back.exceptAll(prior).count() == 0 and prior.exceptAll(back).count() == 0
+
+
+def test_nightly_job_rejects_bad_modes_before_writing(spark, workdir):
+    import os
+
+    from loyalmix.plans import daily_jobs
+
+    root = sf_dir("sf0.001")
+    with pytest.raises(ValueError):
+        daily_jobs.nightly_sync_and_export(spark, root, mode="weekly", tables_root=f"{workdir}/t")
+    with pytest.raises(ValueError):
+        daily_jobs.nightly_sync_and_export(spark, root, mode="window", start=dt.date(2026, 2, 1),
+                                           tables_root=f"{workdir}/t")
+    assert not os.path.exists(f"{workdir}/t")
