@@ -36,7 +36,7 @@ def component_roots(edges: DataFrame) -> DataFrame:
     checkpoint_root(edges.sparkSession)
     edges = edges.where(F.col("src") != F.col("dst")).select(
         F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")
-    ).distinct()
+    ).distinct().checkpoint()
     last = None
     while True:
         edges = _small_star(_large_star(edges)).checkpoint()
