@@ -20,11 +20,13 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from loyalmix.llm.encoders import CACHED_WORDS, SPLIT_PATTERN, TextEncoder, little_endian, rank_path, read_ranks
+from loyalmix.llm.encoders import SPLIT_PATTERN, TextEncoder, little_endian, rank_path, read_ranks
 
 #: Ranks per word of the lower bitmap.
 WORD_BITS = 8
 LOW_BITS = (1 << WORD_BITS) - 1
+#: Pre-tokens a Python worker remembers, since merging costs more than splitting.
+CACHED_PIECES = 600_000
 
 
 def merge_ranks(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
@@ -100,7 +102,7 @@ class BytePairEncoder:
         ids = self._pieces.get(piece)
         if ids is None:
             ids = little_endian(merge_ranks(piece.encode(), self.ranks))
-            if len(self._pieces) >= CACHED_WORDS:
+            if len(self._pieces) >= CACHED_PIECES:
                 self._pieces.clear()
             self._pieces[piece] = ids
         return ids
