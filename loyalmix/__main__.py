@@ -21,6 +21,7 @@ import argparse
 import datetime as dt
 import json
 import sys
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -79,12 +80,12 @@ def run(spark: SparkSession, args: argparse.Namespace) -> dict:
         else:
             tables = sync.DailyTables(args.tables)
         if args.full:
-            result = sync.full_sync(spark, args.source, tables, today, now, args.date_from, dims=dims)
+            result = sync.full_sync(spark, args.source, tables, today, now, args.date_from, dims=dims, end=args.date_to)
         elif args.date_from is not None:
             end = args.date_to or today + dt.timedelta(days=1)
             result = sync.sync_window(spark, args.source, tables, args.date_from, end, now, dims=dims)
         else:
-            result = sync.incremental_sync(spark, args.source, tables, today, now, dims=dims)
+            result = sync.incremental_sync(spark, args.source, tables, today, now, dims=dims, end=args.date_to)
         return {
             "date_from": result.date_from.isoformat(),
             "date_to": result.date_to.isoformat(),
@@ -109,7 +110,7 @@ def run(spark: SparkSession, args: argparse.Namespace) -> dict:
         from loyalmix.streaming import daily as streams
 
         tables = sync.DailyTables(args.tables)
-        dims = read_dimensions(spark, args.source)
+        dims = partial(read_dimensions, spark, args.source)
         queries = [
             streams.stream_store_daily(
                 spark, args.orders, dims, tables, f"{args.checkpoint}/store_daily", processing_time=args.every

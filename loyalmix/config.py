@@ -45,11 +45,6 @@ DEFAULT_HEAT_CELL_DEG = 0.05
 # Nightly sync runs at this local hour.
 NIGHTLY_RUN_LOCAL_HOUR = 1
 
-# Dimension tables up to this many rows (about 20 MB at ~200 bytes a row) are broadcast to
-# the joins that use them; larger ones are joined with a shuffle. The joins run after
-# aggregation, on one row per store or store-day, so a shuffle join stays cheap.
-BROADCAST_MAX_ROWS = 100_000
-
 # Reporting period the scheduled reports cover by default: the first half of 2026.
 REPORT_START = dt.date(2026, 1, 1)
 REPORT_END = dt.date(2026, 6, 30)

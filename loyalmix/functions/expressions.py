@@ -90,7 +90,13 @@ def member_ratio(member: ColumnOrName, total: ColumnOrName) -> Column:
     denominator = F.abs(t) * F.lit(200)
     hundredths = F.call_function("div", numerator, denominator)
     ratio = (hundredths * F.signum(m) * F.signum(t)) / F.lit(100.0)
-    return F.when(t.isNull() | (t == 0) | m.isNull(), F.lit(None).cast("double")).otherwise(ratio)
+    missing = t.isNull() | (t == 0) | m.isNull()
+    return F.when(missing, F.lit(None).cast("double")).otherwise(_unsigned_zero(ratio))
+
+
+def _unsigned_zero(c: Column) -> Column:
+    """0.0 for a negative zero, which would otherwise be published and shown as -0.0."""
+    return F.when(c == 0, F.lit(0.0)).otherwise(c)
 
 
 def rollup_mix(member: ColumnOrName, total: ColumnOrName) -> Column:
@@ -244,7 +250,7 @@ def format_percent(value: ColumnOrName, missing: str = "—") -> Column:
     """One decimal and '%', rounded from the exact value with exact ties up; ``missing``
     when the value is not finite."""
     v = _col(value)
-    return F.when(is_finite(v), F.concat(_fixed_half_up(v, 1, "0.0"), F.lit("%"))).otherwise(
+    return F.when(is_finite(v), F.concat(_fixed_half_up(_unsigned_zero(v), 1, "0.0"), F.lit("%"))).otherwise(
         F.lit(missing)
     )
 

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loyalmix import config
+from loyalmix import config, schemas
 from loyalmix.operators import reconcile
 from loyalmix.plans import publish, sync
 from loyalmix.plans.reports import (
@@ -26,11 +26,12 @@ from loyalmix.plans.reports import (
 )
 from loyalmix.plans.dashboard import EXPORT_ROWS_SQL
 from loyalmix.sources.dimensions import Dimensions, checked, read_dimensions
+from loyalmix.sources.orders import table_path
 from loyalmix.storage import scratch_dir
 
 START = config.REPORT_START
-TODAY = config.REPORT_END
 NOW = config.REPORT_RUN_AT
+TODAY = (NOW + dt.timedelta(hours=config.LOCAL_OFFSET_HOURS)).date()
 WINDOW_END = config.REPORT_END + dt.timedelta(days=1)
 
 # Nightly runs replayed by default: from the first night after the previous system's
@@ -43,9 +44,9 @@ REPLAY_STOPPED = tuple(dt.date(2026, 4, 5) + dt.timedelta(days=i) for i in range
 def seeded_tables(spark: SparkSession, root: str, tables_root: str | None = None) -> sync.DailyTables:
     """The daily tables to run on: ``tables_root`` as it is when it already holds a
     store-day table, otherwise a folder (new by default) seeded with the adopted
-    previous-system tables."""
+    previous-system tables. A seeding that was stopped is completed."""
     tables = sync.DailyTables(tables_root or scratch_dir(spark, "daily-tables"))
-    if tables_root is None or sync.read_store_daily(spark, tables) is None:
+    if not sync.table_exists(spark, tables.store_daily):
         sync.adopt_prior_tables(spark, root, tables)
     return tables
 
@@ -63,13 +64,12 @@ def adopt_prior_overall_daily(spark: SparkSession, root: str, tables_root: str |
     return sync.read_overall_daily(spark, seeded_tables(spark, root, tables_root))
 
 
-def _adopted_store_daily(spark: SparkSession, root: str) -> DataFrame:
-    return sync.adopt_store_daily(sync.read_prior_tables(spark, root)[0])
-
-
 def last_synced_date(spark: SparkSession, root: str) -> DataFrame:
-    """High-water mark of the adopted store-day table."""
-    return _adopted_store_daily(spark, root).agg(F.max("biz_date").alias("last_date"))
+    """High-water mark of the adopted store-day table; NULL when it is empty or missing."""
+    prior = sync.read_table(spark, table_path(root, "prior_store_daily"), schemas.PRIOR_STORE_DAILY)
+    if prior is None:
+        return spark.createDataFrame([(None,)], "last_date date")
+    return sync.adopt_store_daily(prior).agg(F.max("biz_date").alias("last_date"))
 
 
 def resolve_sync_window(
@@ -140,23 +140,23 @@ def sync_log_entry(
 
 def incremental_sync(
     spark: SparkSession, root: str, today: dt.date = TODAY, now: dt.datetime = NOW,
-    start: dt.date | None = None, tables_root: str | None = None,
+    start: dt.date | None = None, tables_root: str | None = None, end: dt.date | None = None,
 ) -> DataFrame:
-    """store_daily after a nightly run: from the stored mark through tomorrow."""
+    """store_daily after a nightly run: from the stored mark through tomorrow, or up to ``end``."""
     dims = checked_dimensions(spark, root)
     tables = seeded_tables(spark, root, tables_root)
-    sync.incremental_sync(spark, root, tables, today, now, start, dims=dims)
+    sync.incremental_sync(spark, root, tables, today, now, start, dims=dims, end=end)
     return sync.read_store_daily(spark, tables)
 
 
 def full_sync(
     spark: SparkSession, root: str, today: dt.date = TODAY, now: dt.datetime = NOW,
-    start: dt.date | None = None, tables_root: str | None = None,
+    start: dt.date | None = None, tables_root: str | None = None, end: dt.date | None = None,
 ) -> DataFrame:
-    """store_daily after a backfill from the epoch through tomorrow."""
+    """store_daily after a backfill from the epoch through tomorrow, or up to ``end``."""
     dims = checked_dimensions(spark, root)
     tables = seeded_tables(spark, root, tables_root)
-    sync.full_sync(spark, root, tables, today, now, start, dims=dims)
+    sync.full_sync(spark, root, tables, today, now, start, dims=dims, end=end)
     return sync.read_store_daily(spark, tables)
 
 
@@ -208,10 +208,11 @@ def daily_sync_replay(
     first: dt.date = REPLAY_FIRST, last: dt.date = REPLAY_LAST,
     stopped: tuple[dt.date, ...] = REPLAY_STOPPED, tables_root: str | None = None,
 ) -> DataFrame:
-    """store_daily after nightly incremental runs against the source as it arrived."""
+    """store_daily after a nightly incremental run for each date, except those when the job
+    was stopped, against the source as it had arrived by then."""
     dims = checked_dimensions(spark, root)
     tables = seeded_tables(spark, root, tables_root)
-    sync.replay_nightly_syncs(spark, root, tables, sync.nightly_schedule(first, last, stopped), dims=dims)
+    sync.run_nights(spark, root, tables, sync.nightly_schedule(first, last, stopped), dims=dims)
     return sync.read_store_daily(spark, tables)
 
 
@@ -309,12 +310,6 @@ def export_snapshot(
     return publish.write_export(store, overall, path or scratch_dir(spark, "export"), now)
 
 
-def export_bundle(spark: SparkSession, root: str, now: dt.datetime = NOW) -> DataFrame:
-    """The whole export as one JSON document."""
-    store, overall = _prior_tables(spark, root)
-    return publish.export_bundle(store, overall, now)
-
-
 def load_export(spark: SparkSession, root: str, path: str | None = None, now: dt.datetime = NOW) -> DataFrame:
     """Store records of a publication, typed; publishes the tables first when no
     publication folder is given."""
@@ -324,15 +319,6 @@ def load_export(spark: SparkSession, root: str, path: str | None = None, now: dt
     return publish.read_export(spark, path)[0]
 
 
-def load_bundle(spark: SparkSession, root: str, path: str | None = None, now: dt.datetime = NOW) -> DataFrame:
-    """Store records of a bundle document, typed; writes the bundle first when no file
-    is given."""
-    if path is None:
-        path = scratch_dir(spark, "bundle")
-        publish.write_bundle(export_bundle(spark, root, now), path)
-    return publish.read_bundle(spark, path)[0]
-
-
 def nightly_sync_and_export(
     spark: SparkSession, root: str, today: dt.date = TODAY, now: dt.datetime = NOW,
     mode: str = "incremental", start: dt.date | None = None, end: dt.date | None = None,
@@ -347,9 +333,9 @@ def nightly_sync_and_export(
     dims = checked_dimensions(spark, root)
     tables = seeded_tables(spark, root, tables_root)
     if mode == "incremental":
-        sync.incremental_sync(spark, root, tables, today, now, start, dims=dims)
+        sync.incremental_sync(spark, root, tables, today, now, start, dims=dims, end=end)
     elif mode == "full":
-        sync.full_sync(spark, root, tables, today, now, start, dims=dims)
+        sync.full_sync(spark, root, tables, today, now, start, dims=dims, end=end)
     else:
         sync.sync_window(spark, root, tables, start, end, now, dims=dims)
     store = sync.read_store_daily(spark, tables)

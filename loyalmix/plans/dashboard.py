@@ -481,7 +481,7 @@ def approx_store_mix_quantiles(
 
 def lock_cohort(
     spark: SparkSession, root: str, start: dt.date = COHORT_START, end: dt.date = COHORT_END,
-    filters: StoreFilters = COHORT_FILTERS, path: str | None = None,
+    filters: StoreFilters = StoreFilters(), path: str | None = None,
 ) -> DataFrame:
     """Freeze the IDs of the stores passing the filters as a stored snapshot.
 
@@ -500,7 +500,7 @@ def apply_cohort(
 ) -> DataFrame:
     """Rows of the range's view for exactly the cohort's stores (default: the January
     mid-mix cohort)."""
-    cohort = cohort if cohort is not None else lock_cohort(spark, root)
+    cohort = cohort if cohort is not None else lock_cohort(spark, root, filters=COHORT_FILTERS)
     return stores.apply_cohort(store_view(spark, root, start, end), cohort)
 
 
@@ -509,7 +509,7 @@ def cohort_missing_stores(
     cohort: DataFrame | None = None,
 ) -> DataFrame:
     """Cohort stores without any record in the range."""
-    cohort = cohort if cohort is not None else lock_cohort(spark, root)
+    cohort = cohort if cohort is not None else lock_cohort(spark, root, filters=COHORT_FILTERS)
     return stores.cohort_missing_stores(store_view(spark, root, start, end), cohort)
 
 
@@ -532,7 +532,7 @@ def cohort_kpis_by_week(
     One grouped pass: records are tagged with their (clipped) week, rolled up per week
     and store, and summarised per week; weeks without cohort records give zeros.
     """
-    cohort = cohort if cohort is not None else lock_cohort(spark, root)
+    cohort = cohort if cohort is not None else lock_cohort(spark, root, filters=COHORT_FILTERS)
     records = stores.in_date_range(published_records(spark, root), start, end)
     day = F.to_date("d")
     monday = F.date_sub(day, (F.dayofweek(day) + 5) % 7)

@@ -9,8 +9,7 @@ explicit schema on the way back in:
 
 NULL fields are written as ``null`` and non-ASCII text is not escaped. The records are
 written in report order: the range-partitioned sort puts the smallest keys in the first
-part file, so reading the parts in name order gives position order. The single-document
-bundle is offered for small ranges only: it is one JSON value, so one row holds it all.
+part file, so reading the parts in name order gives position order.
 """
 
 from __future__ import annotations
@@ -69,72 +68,3 @@ def read_export(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame, D
         spark.read.schema(schemas.EXPORT_OVERALL).json(f"{path}/overall_daily"),
         spark.read.schema(schemas.EXPORT_META).json(f"{path}/meta"),
     )
-
-
-BUNDLE_MAX_RECORDS = 200_000
-
-
-class BundleTooLarge(RuntimeError):
-    pass
-
-
-def export_bundle(
-    store_daily: DataFrame,
-    overall_daily: DataFrame,
-    now: dt.datetime,
-    max_records: int = BUNDLE_MAX_RECORDS,
-) -> DataFrame:
-    """One row, ``bundle``: the whole export as one compact JSON document with keys
-    meta, store_daily and overall_daily, arrays in report order.
-
-    The arrays are gathered into a single row, so the document is only built for
-    publications of at most ``max_records`` store records (about 200 bytes each): the
-    records are counted first, and a larger publication is refused before anything is
-    gathered into one task. Use ``write_export`` for those. The two arrays are scalar
-    subqueries of the summary row.
-    """
-    store_rows = compact_store_rows(store_daily)
-    records = store_rows.count()
-    if records > max_records:
-        raise BundleTooLarge(
-            f"{records} store records exceed the bundle limit of {max_records}; publish with write_export"
-        )
-    overall_rows = compact_overall_rows(overall_daily)
-    store_record = F.struct(*[F.col(c) for c in schemas.EXPORT_STORE_COLUMNS])
-    overall_record = F.struct(*[F.col(c) for c in schemas.EXPORT_OVERALL_COLUMNS])
-    # Sorting structs compares fields in order, so the leading keys fix the array order.
-    stores = store_rows.agg(
-        F.transform(
-            F.sort_array(F.collect_list(F.struct(F.col("d").alias("k1"), F.col("sc").alias("k2"), store_record.alias("r")))),
-            lambda x: x["r"],
-        )
-    ).scalar()
-    overall = overall_rows.agg(
-        F.transform(
-            F.sort_array(F.collect_list(F.struct(F.col("d").alias("k"), overall_record.alias("r")))),
-            lambda x: x["r"],
-        )
-    ).scalar()
-    meta = F.struct(*[F.col(c) for c in schemas.EXPORT_META_COLUMNS])
-    document = F.struct(meta.alias("meta"), stores.alias("store_daily"), overall.alias("overall_daily"))
-    return export_meta(store_rows, now).select(
-        F.to_json(document, {"ignoreNullFields": "false"}).alias("bundle")
-    )
-
-
-def write_bundle(bundle: DataFrame, path: str) -> None:
-    """Write the bundle document as one UTF-8 text file in ``path``."""
-    bundle.coalesce(1).write.mode("errorifexists").text(path)
-
-
-def read_bundle(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Store records, overall records and meta of a bundle document, typed.
-
-    The document may span lines (pretty-printed) or be one compact line.
-    """
-    doc = spark.read.schema(schemas.EXPORT_BUNDLE).option("multiLine", "true").json(path)
-    return (
-        doc.select(F.inline("store_daily")),
-        doc.select(F.inline("overall_daily")),
-        doc.select("meta.*"),
-    )

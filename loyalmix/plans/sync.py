@@ -29,14 +29,13 @@ from loyalmix.functions.expressions import local_midnight_utc, ntz_literal, pars
 from loyalmix.operators.sales import (
     STORE_DAILY_BATCH_COLUMNS,
     enrich_store_days,
-    measure_aggregates,
     overall_from_store_days,
     qualifying_orders,
     store_day_sums,
-    with_ratio,
 )
-from loyalmix.sources.dimensions import Dimensions, attach_store_attributes, checked, read_dimensions
+from loyalmix.sources.dimensions import Dimensions, checked, read_dimensions
 from loyalmix.sources.orders import read_orders, table_path
+from loyalmix.storage import folder_names
 
 # ---- table locations and I/O -----------------------------------------------------------------------
 
@@ -71,6 +70,25 @@ def read_table(spark: SparkSession, path: str, schema) -> DataFrame | None:
     return df.select(*[f.name for f in schema.fields])
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    return bool(folder_names(spark, path))
+
+
+def partition_values(spark: SparkSession, path: str, partition: str) -> set[str]:
+    """The stored values of a table's partition column, from the names of its folders."""
+    start = f"{partition}="
+    return {name.removeprefix(start) for name in folder_names(spark, path) if name.startswith(start)}
+
+
+def read_partitions(spark: SparkSession, path: str, schema, partition: str, values: list) -> DataFrame | None:
+    """The rows of some partitions; no other folder is listed. None if none is stored."""
+    stored = partition_values(spark, path, partition)
+    found = [f"{path}/{partition}={v}" for v in values if str(v) in stored]
+    if not found:
+        return None
+    return spark.read.schema(schema).option("basePath", path).parquet(*found).select(*[f.name for f in schema.fields])
+
+
 def read_store_daily(spark: SparkSession, tables: DailyTables) -> DataFrame | None:
     return read_table(spark, tables.store_daily, schemas.STORE_DAILY)
 
@@ -95,9 +113,9 @@ def init_tables(spark: SparkSession, tables: DailyTables) -> None:
         (tables.overall_daily, schemas.OVERALL_DAILY, True),
         (tables.sync_log, schemas.SYNC_LOG, False),
     ):
-        if read_table(spark, path, schema) is None:
+        if not table_exists(spark, path):
             empty = spark.createDataFrame([], schema)
-            writer = empty.write.mode("errorifexists")
+            writer = empty.write.mode("append")
             (writer.partitionBy("biz_date") if partitioned else writer).parquet(path)
 
 
@@ -124,9 +142,9 @@ def upsert_partitions(
         return
     columns = [f.name for f in schema.fields]
     incoming = batch.select(*columns, F.lit(1).alias("_priority"))
-    existing = read_table(spark, path, schema)
+    existing = read_partitions(spark, path, schema, partition, touched)
     if existing is not None:
-        stored = existing.where(F.col(partition).isin(touched)).select(*columns, F.lit(0).alias("_priority"))
+        stored = existing.select(*columns, F.lit(0).alias("_priority"))
         incoming = stored.unionByName(incoming)
     newest = Window.partitionBy(*keys).orderBy(F.col("_priority").desc())
     merged = (
@@ -226,27 +244,28 @@ def read_prior_tables(spark: SparkSession, source_root: str) -> tuple[DataFrame,
 
 
 def adopt_prior_tables(spark: SparkSession, source_root: str, tables: DailyTables) -> None:
-    """Write the old system's three tables, typed, as the starting daily tables."""
+    """Write the old system's three tables, typed, as the starting daily tables.
+
+    Tables already written are kept, and ``store_daily`` comes last: a run that stopped
+    in between is completed by the next one.
+    """
     store, overall, log = read_prior_tables(spark, source_root)
-    _write_partitioned(adopt_store_daily(store), tables.store_daily, "errorifexists")
-    _write_partitioned(adopt_overall_daily(overall), tables.overall_daily, "errorifexists")
-    adopt_sync_log(log).coalesce(1).write.mode("errorifexists").parquet(tables.sync_log)
+    if not table_exists(spark, tables.sync_log):
+        adopt_sync_log(log).coalesce(1).write.mode("append").parquet(tables.sync_log)
+    if not table_exists(spark, tables.overall_daily):
+        _write_partitioned(adopt_overall_daily(overall), tables.overall_daily, "append")
+    if not table_exists(spark, tables.store_daily):
+        _write_partitioned(adopt_store_daily(store), tables.store_daily, "append")
 
 
 # ---- window resolution -----------------------------------------------------------------------------------
 
 
-def last_synced_date(spark: SparkSession, tables: DailyTables) -> DataFrame:
-    """One row, ``last_date``: the largest stored biz_date, NULL for a missing or empty
-    table. Any other read failure propagates."""
-    store = read_store_daily(spark, tables)
-    if store is None:
-        return spark.createDataFrame([(None,)], "last_date date")
-    return store.agg(F.max("biz_date").alias("last_date"))
-
-
 def high_water_mark(spark: SparkSession, tables: DailyTables) -> dt.date | None:
-    return last_synced_date(spark, tables).first()[0]
+    """The largest stored biz_date; None for a missing or empty table. Each stored date is
+    a folder, so the names tell and no file is read."""
+    dates = partition_values(spark, tables.store_daily, "biz_date")
+    return max(map(dt.date.fromisoformat, dates), default=None)
 
 
 def resolve_sync_window(
@@ -365,14 +384,20 @@ def prepare_sync(
     now: dt.datetime,
     arrived_by: dt.datetime | None = None,
     dims: Dimensions | None = None,
+    orders: DataFrame | None = None,
 ) -> SyncRun:
     """Compute the batches of a window sync without writing anything.
 
-    Fails on repeated dimension keys before any write.
+    ``orders`` and ``dims`` may come from any source, such as ``read_orders_jdbc``; by
+    default they are the Parquet tables of ``source_root``. Fails on repeated dimension
+    keys before any write.
     """
     started = _utcnow()
     dims = _checked_dims(spark, source_root, dims)
-    orders = read_orders(spark, table_path(source_root, "kiosk_orders"), date_from, date_to, arrived_by)
+    if orders is None:
+        orders = read_orders(spark, table_path(source_root, "kiosk_orders"), date_from, date_to, arrived_by)
+    elif arrived_by is not None:
+        orders = orders.where(F.col("updated_at") <= ntz_literal(arrived_by))
     sums = store_day_sums(qualifying_orders(orders, date_from, date_to)).checkpoint(eager=True)
     # One small job: the fetched row counts and the dates the batch touches (at most
     # one per day of the window). Dimension keys are unique, so the left joins keep
@@ -406,6 +431,7 @@ def sync_window(
     now: dt.datetime,
     arrived_by: dt.datetime | None = None,
     dims: Dimensions | None = None,
+    orders: DataFrame | None = None,
 ) -> SyncRun:
     """Recompute ``[date_from, date_to)`` and upsert it: overall, store, then log.
 
@@ -414,7 +440,7 @@ def sync_window(
     """
     dims = _checked_dims(spark, source_root, dims)
     init_tables(spark, tables)
-    run = prepare_sync(spark, source_root, tables, date_from, date_to, now, arrived_by, dims)
+    run = prepare_sync(spark, source_root, tables, date_from, date_to, now, arrived_by, dims, orders)
     run.commit()
     return run
 
@@ -428,10 +454,12 @@ def incremental_sync(
     start: dt.date | None = None,
     arrived_by: dt.datetime | None = None,
     dims: Dimensions | None = None,
+    end: dt.date | None = None,
+    orders: DataFrame | None = None,
 ) -> SyncRun:
-    """Resume from the stored high-water mark (inclusive) through tomorrow."""
-    date_from, date_to = resolve_sync_window(high_water_mark(spark, tables), today, start)
-    return sync_window(spark, source_root, tables, date_from, date_to, now, arrived_by, dims)
+    """Resume from the stored high-water mark (inclusive) through tomorrow, or up to ``end`` (exclusive)."""
+    date_from, date_to = resolve_sync_window(high_water_mark(spark, tables), today, start, end)
+    return sync_window(spark, source_root, tables, date_from, date_to, now, arrived_by, dims, orders)
 
 
 def full_sync(
@@ -442,13 +470,15 @@ def full_sync(
     now: dt.datetime,
     start: dt.date | None = None,
     dims: Dimensions | None = None,
+    end: dt.date | None = None,
+    orders: DataFrame | None = None,
 ) -> SyncRun:
-    """Backfill from the epoch (or ``start``) through tomorrow; never truncates."""
-    date_from, date_to = resolve_sync_window(None, today, start, full=True)
-    return sync_window(spark, source_root, tables, date_from, date_to, now, dims=dims)
+    """Backfill from the epoch (or ``start``) through tomorrow, or up to ``end`` (exclusive); never truncates."""
+    date_from, date_to = resolve_sync_window(None, today, start, end, full=True)
+    return sync_window(spark, source_root, tables, date_from, date_to, now, dims=dims, orders=orders)
 
 
-# ---- nightly replay --------------------------------------------------------------------------------------------
+# ---- nights --------------------------------------------------------------------------------------------
 
 
 def nightly_run_instant(run_date: dt.date, hour: int = config.NIGHTLY_RUN_LOCAL_HOUR) -> dt.datetime:
@@ -465,162 +495,18 @@ def nightly_schedule(
     return [d for d in days if d not in skip]
 
 
-@dataclass(frozen=True)
-class ReplayRun:
-    run_date: dt.date
-    instant: dt.datetime
-    date_from: dt.date
-    date_to: dt.date
-
-
-def plan_replay(
-    initial_mark: dt.date | None,
-    first_visible: dict[dt.date, dt.datetime],
-    run_dates: list[dt.date],
-    hour: int = config.NIGHTLY_RUN_LOCAL_HOUR,
-) -> list[ReplayRun]:
-    """Windows of a sequence of nightly incremental runs.
-
-    ``first_visible`` maps each business date to the earliest instant at which a
-    qualifying order of that date was in the source. A run on ``R`` covers
-    ``[mark, R + 1)`` and moves the mark to the latest date of its batch, i.e. the
-    latest date in its window with an order visible at its instant. One entry per day
-    of the calendar, so this is small driver-side bookkeeping.
-    """
-    runs: list[ReplayRun] = []
-    mark = initial_mark
-    for run_date in run_dates:
-        instant = nightly_run_instant(run_date, hour)
-        date_from, date_to = resolve_sync_window(mark, run_date)
-        visible = [
-            d for d, t in first_visible.items() if date_from <= d < date_to and t <= instant
-        ]
-        runs.append(ReplayRun(run_date, instant, date_from, date_to))
-        if visible:
-            mark = max(visible) if mark is None else max(mark, max(visible))
-    return runs
-
-
-def last_covering_runs(runs: list[ReplayRun]) -> dict[dt.date, ReplayRun]:
-    """For each business date, the last run whose window covered it."""
-    last: dict[dt.date, ReplayRun] = {}
-    for run in runs:
-        d = run.date_from
-        while d < run.date_to:
-            last[d] = run
-            d += dt.timedelta(days=1)
-    return last
-
-
-def replay_nightly_syncs(
+def run_nights(
     spark: SparkSession,
     source_root: str,
     tables: DailyTables,
     run_dates: list[dt.date],
     hour: int = config.NIGHTLY_RUN_LOCAL_HOUR,
     dims: Dimensions | None = None,
-) -> list[ReplayRun]:
-    """Bring the daily tables to the state a series of nightly incremental syncs leaves.
-
-    Each run on local date ``R`` happens at ``hour`` local, sees only source rows whose
-    ``updated_at`` is at or before that instant, resumes from the stored mark and
-    upserts. Instead of running the jobs one after another, the result is computed in
-    one pass: the source only grows, so a store-day's final row is the one the *last*
-    run covering its date wrote, over the rows visible at that run's instant. The run
-    windows come from a per-date "first visible" aggregate (one row per date); the
-    store-day rows, the chain-wide rows and the log rows are then plain joins and
-    aggregates over the source, written with the usual upserts and append.
-    """
+) -> list[SyncRun]:
+    """The nightly incremental sync for each date in turn, on the orders that had arrived by then."""
     dims = _checked_dims(spark, source_root, dims)
-    init_tables(spark, tables)
-    mark = high_water_mark(spark, tables)
-    if not run_dates:
-        return []
-    first_run = min(run_dates)
-    lo = mark if mark is not None else config.SYNC_EPOCH
-    lo = min(lo, first_run)
-    hi = max(run_dates) + dt.timedelta(days=1)
-    last_instant = nightly_run_instant(max(run_dates), hour)
-    orders = read_orders(
-        spark, table_path(source_root, "kiosk_orders"), lo, hi, arrived_by=last_instant
-    )
-    qualifying = qualifying_orders(orders, lo, hi)
-    # When each store-day first had a row in the source: one row per store-day.
-    first_per_day = (
-        qualifying.groupBy("biz_date", "shop_code")
-        .agg(F.min("updated_at").alias("seen"))
-        .checkpoint(eager=True)
-    )
-    first_seen = {
-        r["biz_date"]: r["first_seen"]
-        for r in first_per_day.groupBy("biz_date").agg(F.min("seen").alias("first_seen")).collect()
-    }
-    runs = plan_replay(mark, first_seen, sorted(run_dates), hour)
-    covering = last_covering_runs(runs)
-    if not covering:
-        return runs
-
-    # Per covered date: the instant of the last run covering it (one row per date).
-    coverage = spark.createDataFrame(
-        [(d, r.instant) for d, r in covering.items()], "biz_date date, cutoff timestamp_ntz"
-    )
-    visible = qualifying.join(F.broadcast(coverage), "biz_date").where(
-        F.col("updated_at") <= F.col("cutoff")
-    )
-    sums = (
-        visible.groupBy("biz_date", "shop_code")
-        .agg(*measure_aggregates(), F.max("cutoff").alias("synced_at"))
-        .checkpoint(eager=True)
-    )
-    store_batch = attach_store_attributes(with_ratio(sums), dims, "full").select(
-        *STORE_DAILY_BATCH_COLUMNS, "synced_at"
-    )
-    overall_batch = normalize_overall(
-        overall_from_store_days(sums.drop("synced_at"))
-    ).join(F.broadcast(coverage.withColumnRenamed("cutoff", "synced_at")), "biz_date")
-
-    # Log rows: what each run fetched. A run fetched the store-days of its window that
-    # had a row visible at its instant; (date, run) pairs are bounded by the calendar.
-    pairs = spark.createDataFrame(
-        [
-            (run.date_from + dt.timedelta(days=i), k, run.instant)
-            for k, run in enumerate(runs)
-            for i in range((run.date_to - run.date_from).days)
-        ],
-        "biz_date date, run int, instant timestamp_ntz",
-    )
-    fetched = (
-        first_per_day.join(F.broadcast(pairs), "biz_date")
-        .where(F.col("seen") <= F.col("instant"))
-        .groupBy("run")
-        .agg(
-            F.count(F.lit(1)).alias("store_rows"),
-            F.count_distinct("biz_date").alias("overall_rows"),
-        )
-        .collect()
-    )
-    counts = {r["run"]: (r["store_rows"], r["overall_rows"]) for r in fetched}
-
-    # A covered date has batch rows exactly when an order of it was visible at its cutoff.
-    touched = sorted(d for d, run in covering.items() if d in first_seen and first_seen[d] <= run.instant)
-    upsert_by_date(spark, tables.overall_daily, schemas.OVERALL_DAILY, overall_batch, ["biz_date"], touched)
-    upsert_by_date(
-        spark, tables.store_daily, schemas.STORE_DAILY, store_batch, ["biz_date", "shop_code"], touched
-    )
-    log = read_sync_log(spark, tables)
-    last_id = (log.agg(F.max("id")).first()[0] if log is not None else None) or 0
-    log_rows = [
-        (
-            last_id + k + 1,
-            run.instant,
-            run.instant,
-            run.date_from,
-            run.date_to,
-            int(counts.get(k, (0, 0))[0]),
-            int(counts.get(k, (0, 0))[1]),
-        )
-        for k, run in enumerate(runs)
+    instants = [(date, nightly_run_instant(date, hour)) for date in sorted(run_dates)]
+    return [
+        incremental_sync(spark, source_root, tables, date, instant, arrived_by=instant, dims=dims)
+        for date, instant in instants
     ]
-    spark.createDataFrame(log_rows, schemas.SYNC_LOG).coalesce(1).write.mode("append").parquet(tables.sync_log)
-    return runs
-

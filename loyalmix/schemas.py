@@ -183,12 +183,6 @@ EXPORT_META = struct_of(
 )
 EXPORT_META_COLUMNS = [f.name for f in EXPORT_META.fields]
 
-EXPORT_BUNDLE = struct_of(
-    ("meta", EXPORT_META),
-    ("store_daily", ArrayType(EXPORT_STORE)),
-    ("overall_daily", ArrayType(EXPORT_OVERALL)),
-)
-
 # ---- dashboard store view --------------------------------------------------------------------
 
 STORE_VIEW = struct_of(

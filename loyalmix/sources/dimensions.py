@@ -2,8 +2,7 @@
 
 The three tables are keyed by store code and must hold each code at most once; a
 repeated key would multiply or split sales in the joins, so jobs check the keys before
-they use the tables. The same check measures the tables and decides whether the joins
-may broadcast them.
+they use the tables.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loyalmix import config, schemas
+from loyalmix import schemas
 from loyalmix.sources.orders import table_path
 
 
@@ -26,8 +25,6 @@ class Dimensions:
     shop: DataFrame
     shop_config: DataFrame
     shops_area: DataFrame
-    # Set by ``checked``: every table is small enough to broadcast.
-    broadcastable: bool = False
     checked_keys: bool = False
 
 
@@ -70,19 +67,16 @@ def dimension_key_audit(dims: Dimensions) -> DataFrame:
     )
 
 
-def checked(dims: Dimensions, broadcast_max_rows: int = config.BROADCAST_MAX_ROWS) -> Dimensions:
-    """Fail on repeated keys; otherwise return the tables marked with their join strategy.
+def checked(dims: Dimensions) -> Dimensions:
+    """Fail on repeated keys; otherwise return the tables marked as checked.
 
-    One small job counts rows and repeated codes per table; only three summary rows
-    reach the driver.
+    One small job counts repeated codes per table; only three summary rows reach the
+    driver.
     """
     per_code = _keys(dims).groupBy("table_name", "code").agg(F.count(F.lit(1)).alias("n"))
     summary = (
         per_code.groupBy("table_name")
-        .agg(
-            F.sum("n").alias("rows"),
-            F.count_if((F.col("n") > 1) & F.col("code").isNotNull()).alias("repeated"),
-        )
+        .agg(F.count_if((F.col("n") > 1) & F.col("code").isNotNull()).alias("repeated"))
         .collect()
     )
     repeated = {r["table_name"]: r["repeated"] for r in summary if r["repeated"]}
@@ -90,12 +84,7 @@ def checked(dims: Dimensions, broadcast_max_rows: int = config.BROADCAST_MAX_ROW
         examples = dimension_key_audit(dims).limit(10).collect()
         detail = ", ".join(f"{r['table_name']}:{r['code']!r}x{r['copies']}" for r in examples)
         raise DimensionKeyError(f"repeated store codes in dimension tables ({repeated}): {detail}")
-    largest = max((r["rows"] or 0) for r in summary) if summary else 0
-    return replace(dims, broadcastable=largest <= broadcast_max_rows, checked_keys=True)
-
-
-def _side(df: DataFrame, dims: Dimensions) -> DataFrame:
-    return F.broadcast(df) if dims.broadcastable else df
+    return replace(dims, checked_keys=True)
 
 
 def attach_store_attributes(df: DataFrame, dims: Dimensions, columns: str = "full") -> DataFrame:
@@ -103,8 +92,7 @@ def attach_store_attributes(df: DataFrame, dims: Dimensions, columns: str = "ful
 
     ``columns="full"`` adds the eleven location and contact columns of the daily table;
     ``"range"`` adds only area, addr1, lon and lat. Rows without a match keep NULLs.
-    The joins run after aggregation, on one row per store or store-day, and broadcast
-    the dimensions only when ``checked`` measured them as small.
+    The joins run after aggregation, on one row per store or store-day.
     """
     shop = dims.shop.select("shop_code", "shop_name")
     cfg = dims.shop_config.select("shop_code", F.col("digital").cast("string").alias("store_type"))
@@ -128,7 +116,7 @@ def attach_store_attributes(df: DataFrame, dims: Dimensions, columns: str = "ful
         raise ValueError(f"unknown column set {columns!r}")
     area = dims.shops_area.select(F.col("shopcode").alias("shop_code"), *area_cols)
     return (
-        df.join(_side(shop, dims), "shop_code", "left")
-        .join(_side(cfg, dims), "shop_code", "left")
-        .join(_side(area, dims), "shop_code", "left")
+        df.join(shop, "shop_code", "left")
+        .join(cfg, "shop_code", "left")
+        .join(area, "shop_code", "left")
     )

@@ -11,6 +11,8 @@ checkpoint then guarantees every source file is counted exactly once.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,7 +86,7 @@ def _with_store_attributes(totals: DataFrame, dims: Dimensions, columns: str) ->
 def stream_store_daily(
     spark: SparkSession,
     orders_path: str,
-    dims: Dimensions,
+    read_dims: Callable[[], Dimensions],
     tables: DailyTables,
     checkpoint: str,
     since: dt.date = config.SYNC_EPOCH,
@@ -93,9 +95,10 @@ def stream_store_daily(
 ) -> StreamingQuery:
     """Keep ``store_daily`` current: upsert every store-day a micro-batch touches.
 
-    Fails on repeated dimension keys before the stream starts.
+    The dimensions are read and checked for each micro-batch, so a running stream follows
+    their changes; repeated keys fail it, before it starts if they are there already.
     """
-    dims = dims if dims.checked_keys else checked(dims)
+    checked(read_dims())
     init_tables(spark, tables)
     totals = (
         qualifying_orders(order_stream(spark, orders_path, max_files_per_trigger), since, None)
@@ -105,7 +108,7 @@ def stream_store_daily(
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         rows = (
-            _with_store_attributes(batch, dims, "full")
+            _with_store_attributes(batch, checked(read_dims()), "full")
             .select(*STORE_DAILY_BATCH_COLUMNS, ntz_literal(_batch_time()).alias("synced_at"))
             .persist()
         )
@@ -143,22 +146,22 @@ def stream_overall_daily(
 
 # ---- running range totals -----------------------------------------------------------------------------
 
+# Part of the table's layout: rows of a store must always land in the same partition.
 RANGE_BUCKETS = 16
 
 
-def _bucketed(df: DataFrame, buckets: int) -> DataFrame:
-    return df.withColumn("bucket", F.pmod(F.xxhash64("shop_code"), F.lit(buckets)).cast("int"))
+def _bucketed(df: DataFrame) -> DataFrame:
+    return df.withColumn("bucket", F.pmod(F.xxhash64("shop_code"), F.lit(RANGE_BUCKETS)).cast("int"))
 
 
 def stream_range_totals(
     spark: SparkSession,
     orders_path: str,
-    dims: Dimensions,
+    read_dims: Callable[[], Dimensions],
     path: str,
     checkpoint: str,
     start: dt.date,
     end: dt.date,
-    buckets: int = RANGE_BUCKETS,
     max_files_per_trigger: int | None = None,
     processing_time: str | None = None,
 ) -> StreamingQuery:
@@ -167,7 +170,7 @@ def stream_range_totals(
     The table is partitioned by a hash bucket of the store code, so an upsert rewrites
     only the buckets of the stores a micro-batch touched.
     """
-    dims = dims if dims.checked_keys else checked(dims)
+    checked(read_dims())
     orders = order_stream(spark, orders_path, max_files_per_trigger)
     totals = (
         qualifying_orders(orders, start, end + dt.timedelta(days=1))
@@ -177,7 +180,7 @@ def stream_range_totals(
     schema = RANGE_TOTALS_SCHEMA
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        rows = _bucketed(_with_store_attributes(batch, dims, "range").select(*RANGE_COLUMNS), buckets).persist()
+        rows = _bucketed(_with_store_attributes(batch, checked(read_dims()), "range").select(*RANGE_COLUMNS)).persist()
         upsert_partitions(spark, path, schema, rows, ["shop_code"], "bucket")
         rows.unpersist()
 
@@ -222,7 +225,7 @@ def _event_time(ts: str) -> F.Column:
 def stream_store_daily_closed(
     spark: SparkSession,
     orders_path: str,
-    dims: Dimensions,
+    read_dims: Callable[[], Dimensions],
     path: str,
     checkpoint: str,
     lateness: str = "3 days",
@@ -239,7 +242,7 @@ def stream_store_daily_closed(
     micro-batch are dropped, and the state of closed days is released, so the state
     stays bounded by the days still open.
     """
-    dims = dims if dims.checked_keys else checked(dims)
+    checked(read_dims())
     orders = qualifying_orders(order_stream(spark, orders_path, max_files_per_trigger), since, None)
     start_offset = f"{24 - offset_hours} hours"
     days = (
@@ -254,7 +257,7 @@ def stream_store_daily_closed(
     closed = days.withColumn("biz_date", local_day).drop("window")
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        rows = _with_store_attributes(batch, dims, "full").select(
+        rows = _with_store_attributes(batch, checked(read_dims()), "full").select(
             *STORE_DAILY_BATCH_COLUMNS, ntz_literal(_batch_time()).alias("synced_at")
         )
         rows.persist()
@@ -276,7 +279,7 @@ def stream_store_daily_job(spark: SparkSession, root: str, work: str | None = No
     orders_path, scratch = _paths(spark, root)
     work = work or scratch
     tables = DailyTables(f"{work}/tables")
-    stream_store_daily(spark, orders_path, read_dimensions(spark, root), tables, f"{work}/checkpoint")
+    stream_store_daily(spark, orders_path, partial(read_dimensions, spark, root), tables, f"{work}/checkpoint")
     return read_table(spark, tables.store_daily, schemas.STORE_DAILY)
 
 
@@ -297,7 +300,7 @@ def stream_range_totals_job(
     orders_path, scratch = _paths(spark, root)
     work = work or scratch
     stream_range_totals(
-        spark, orders_path, read_dimensions(spark, root), f"{work}/totals", f"{work}/checkpoint", start, end
+        spark, orders_path, partial(read_dimensions, spark, root), f"{work}/totals", f"{work}/checkpoint", start, end
     )
     return read_range_totals(spark, f"{work}/totals")
 
@@ -309,7 +312,7 @@ def stream_store_daily_watermarked_job(
     orders_path, scratch = _paths(spark, root)
     work = work or scratch
     stream_store_daily_closed(
-        spark, orders_path, read_dimensions(spark, root), f"{work}/closed", f"{work}/checkpoint", lateness
+        spark, orders_path, partial(read_dimensions, spark, root), f"{work}/closed", f"{work}/checkpoint", lateness
     )
     table = read_table(spark, f"{work}/closed", schemas.STORE_DAILY)
     return table if table is not None else spark.createDataFrame([], schemas.STORE_DAILY)

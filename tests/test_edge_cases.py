@@ -10,7 +10,6 @@ import pytest
 
 from loyalmix.operators import geo, stores
 from loyalmix.plans import reports
-from loyalmix.sources.dimensions import checked, read_dimensions
 from loyalmix.sources.orders import read_orders, table_path
 from tests.fixture_tables import RANGE_END, RANGE_START, WINDOW_END, write_source
 
@@ -162,9 +161,7 @@ def test_reads_push_time_bounds_to_the_scan(spark, source):
     assert "created_at" in plan and "PushedFilters" in plan and "GreaterThanOrEqual(created_at" in plan
 
 
-def test_dimensions_are_broadcast_and_no_python_runs(spark, source):
-    dims = checked(read_dimensions(spark, source))
-    assert dims.broadcastable
+def test_small_dimensions_are_broadcast_and_no_python_runs(spark, source):
     df = reports.store_daily_window(spark, source, RANGE_START, WINDOW_END)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
@@ -189,6 +186,21 @@ def test_store_daily_sums_equal_chain_days(spark, source):
     assert off and all(r.matches for r in off)
 
 
+def test_reconciliation_reports_what_differs(spark, source, tmp_path_factory):
+    """A store-day table and a chain total that disagree by one order of 40."""
+    from loyalmix.operators import reconcile
+
+    day = dt.date(2026, 6, 1)
+    columns = "biz_date date, total_amount decimal(28,2), member_amount decimal(28,2), order_count long"
+    stored = spark.createDataFrame([(day, Decimal(440), Decimal(140), 5)], columns)
+    chain = spark.createDataFrame([(day, Decimal(400), Decimal(140), 4)], columns)
+    row = reconcile.store_overall_reconcile(stored, chain).first()
+    assert (row.store_total, row.overall_total, row.store_count, row.overall_count, row.matches) == (440, 400, 5, 4, False)
+    days = spark.createDataFrame([("TWI001", Decimal(40), 1)], "shop_code string, total_amount decimal(28,2), order_count long")
+    ranged = spark.createDataFrame([("TWI001", Decimal(50), 1)], days.schema)
+    assert not reconcile.offline_live_reconcile(days, ranged).first().matches
+
+
 def test_one_refresh_feeds_every_panel(spark):
     from loyalmix.plans import dashboard
     from tests.conftest import sf_dir

@@ -103,3 +103,15 @@ def test_business_date_rolls_over_at_16_utc(spark, offset):
     df = spark.createDataFrame(rows, "t timestamp_ntz")
     got = df.select(X.business_date("t", offset), X.business_date(F.col("t") - F.expr("INTERVAL 1 SECOND"), offset)).first()
     assert str(got[0]) == "2026-06-01" and str(got[1]) == "2026-05-31"
+
+
+def test_zero_has_no_sign(spark):
+    from pyspark.sql import functions as F
+
+    from loyalmix.functions import expressions as E
+
+    row = spark.range(1).select(
+        E.member_ratio(F.lit("0.00").cast("decimal(28,2)"), F.lit("-5.00").cast("decimal(28,2)")).alias("ratio"),
+        E.format_percent(F.lit(-0.0)).alias("text"),
+    ).first()
+    assert (str(row.ratio), row.text) == ("0.0", "0.0%")

@@ -53,31 +53,6 @@ def test_order_scan_reads_only_needed_columns(spark):
     assert "PushedFilters: [IsNotNull(created_at), IsNotNull(status), GreaterThanOrEqual(created_at," in text
 
 
-def test_large_dimensions_join_without_broadcast_and_give_the_same_rows(spark):
-    """Beyond the row cap the dimensions are not broadcast; the rows are the same."""
-    from loyalmix.operators import sales
-    from loyalmix.sources.dimensions import checked, read_dimensions
-    from loyalmix.sources.orders import read_orders, table_path
-
-    root = sf_dir("sf0.001")
-    start, end = dt.date(2026, 1, 1), dt.date(2026, 7, 1)
-    orders = read_orders(spark, table_path(root, "kiosk_orders"), start, end)
-    small = checked(read_dimensions(spark, root))
-    large = checked(read_dimensions(spark, root), broadcast_max_rows=0)
-    assert small.broadcastable and not large.broadcastable
-    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        shuffled = sales.store_daily(orders, large, start, end)
-        text = plan_text(shuffled)
-        assert "SortMergeJoin" in text or "ShuffledHashJoin" in text
-        assert "BroadcastHashJoin" not in text
-        got = sorted(shuffled.collect())
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
-    assert got == sorted(sales.store_daily(orders, small, start, end).collect())
-
-
 def test_rank_of_an_empty_input_is_empty(spark):
     empty = spark.range(0).withColumnRenamed("id", "k")
     ranked = with_position(empty, F.col("k"))

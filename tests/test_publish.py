@@ -1,12 +1,10 @@
-"""Publication: JSON records and summary, the single-document bundle, and reading both
-back without loss."""
+"""Publication: JSON records and summary, and reading them back without loss."""
 
 from __future__ import annotations
 
 import datetime as dt
 import glob
 import json
-import os
 
 from loyalmix.plans import daily_jobs, dashboard, publish
 from tests.conftest import sf_dir
@@ -43,38 +41,3 @@ def test_export_text_keeps_nulls_and_chinese(spark, workdir):
     keys = [(json.loads(line)["d"], json.loads(line)["sc"]) for line in lines]
     assert keys == sorted(keys)
 
-
-def test_bundle_round_trip(spark, workdir):
-    root = sf_dir("sf0.001")
-    bundle = daily_jobs.export_bundle(spark, root, NOW).first()[0]
-    doc = json.loads(bundle)
-    assert list(doc) == ["meta", "store_daily", "overall_daily"]
-    assert ", " not in bundle[:200] and ": " not in bundle[:200]
-    rows = dashboard.export_store_rows(spark, root).orderBy("position").drop("position").collect()
-    assert [tuple(r) for r in rows] == [tuple(x.values()) for x in doc["store_daily"]]
-    publish.write_bundle(daily_jobs.export_bundle(spark, root, NOW), f"{workdir}/bundle")
-    store, overall, meta = publish.read_bundle(spark, f"{workdir}/bundle")
-    assert sorted(store.collect()) == sorted(dashboard.export_store_rows(spark, root).drop("position").collect())
-    assert meta.first().exported_at == "2026-02-16 01:02:03"
-    assert os.path.isdir(f"{workdir}/bundle")
-
-
-def test_bundle_refuses_a_publication_beyond_its_bound(spark):
-    import pytest
-
-    from loyalmix.plans.sync import read_prior_tables
-
-    store, overall, _ = read_prior_tables(spark, sf_dir("sf0.001"))
-    with pytest.raises(publish.BundleTooLarge):
-        publish.export_bundle(store, overall, NOW, max_records=10)
-
-
-def test_pretty_printed_bundle_loads(spark, workdir):
-    root = sf_dir("sf0.001")
-    doc = json.loads(daily_jobs.export_bundle(spark, root, NOW).first()[0])
-    os.makedirs(f"{workdir}/pretty")
-    with open(f"{workdir}/pretty/bundle.json", "w", encoding="utf-8") as fh:
-        json.dump(doc, fh, ensure_ascii=False, indent=2)
-    store, overall, meta = publish.read_bundle(spark, f"{workdir}/pretty")
-    assert store.count() == len(doc["store_daily"]) and overall.count() == len(doc["overall_daily"])
-    assert meta.first().store_count == doc["meta"]["store_count"]

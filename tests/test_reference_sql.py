@@ -17,9 +17,8 @@ WINDOW = {"start": R.START, "end": R.WINDOW_END}
 RANGE = {"start": R.START, "end": R.END}
 LOCK = {"lock_start": D.COHORT_START, "lock_end": D.COHORT_END, "bands": "4,5"}
 FOLLOW = {"start": D.FOLLOW_START, "end": D.END}
+NIGHT = {"start": R.START, "end": J.TODAY + dt.timedelta(days=1)}
 STAMP = J.NOW.strftime("%Y-%m-%d %H:%M:%S")
-REPLAY = {"first": J.REPLAY_FIRST, "last": J.REPLAY_LAST, "stop_from": min(J.REPLAY_STOPPED),
-          "stop_to": max(J.REPLAY_STOPPED)}
 
 CASES = [
     ("store_daily_window", R.store_daily_window, R.STORE_DAILY_WINDOW_SQL, WINDOW),
@@ -54,17 +53,14 @@ CASES = [
     ("mix_band_styles", D.mix_band_styles, D.MIX_BAND_STYLES_SQL, RANGE),
     ("store_mix_change", D.store_mix_change, D.STORE_MIX_CHANGE_SQL,
      {"start_a": D.COHORT_START, "end_a": D.COHORT_END, "start_b": D.FOLLOW_START, "end_b": D.END}),
+    ("lock_cohort", D.lock_cohort, D.LOCK_COHORT_SQL, dict(LOCK, bands="0,1,2,3,4,5,6,7,8,9")),
     ("apply_cohort", D.apply_cohort, D.APPLY_COHORT_SQL, dict(LOCK, **FOLLOW)),
     ("cohort_missing_stores", D.cohort_missing_stores, D.COHORT_MISSING_STORES_SQL, dict(LOCK, **FOLLOW)),
     ("cohort_kpis_by_week", D.cohort_kpis_by_week, D.COHORT_KPIS_BY_WEEK_SQL, dict(LOCK, **RANGE)),
     ("sync_window", J.sync_window, J.SYNC_WINDOW_SQL, dict(WINDOW, now=STAMP)),
     ("sync_overall_daily", J.sync_overall_daily, J.SYNC_OVERALL_DAILY_SQL, dict(WINDOW, now=STAMP)),
-    ("incremental_sync", J.incremental_sync, J.INCREMENTAL_SYNC_SQL, dict(WINDOW, now=STAMP)),
+    ("incremental_sync", J.incremental_sync, J.INCREMENTAL_SYNC_SQL, dict(NIGHT, now=STAMP)),
     ("export_snapshot", J.export_snapshot, J.EXPORT_SNAPSHOT_SQL, {"exported_at": STAMP}),
-    ("daily_sync_replay", J.daily_sync_replay, J.DAILY_SYNC_REPLAY_SQL, REPLAY),
-    ("replay_drift", J.replay_drift, J.REPLAY_DRIFT_SQL,
-     dict(REPLAY, start=J.REPLAY_FIRST - dt.timedelta(days=1), end=J.REPLAY_LAST + dt.timedelta(days=1),
-          since=J.REPLAY_FIRST - dt.timedelta(days=1))),
 ]
 
 

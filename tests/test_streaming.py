@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from functools import partial
 
 from pyspark.sql import functions as F
 
@@ -34,7 +35,7 @@ def by_arrival(rows, parts):
 def test_store_daily_stream_survives_restart_and_counts_repeats(spark, workdir):
     rows = ORDERS + [ORDERS[1], ORDERS[11]]  # two exact copies, counted like any row
     source = write_source(spark, f"{workdir}/source", orders=rows)
-    dims = read_dimensions(spark, source)
+    dims = partial(read_dimensions, spark, source)
     incoming = f"{workdir}/incoming"
     groups = by_arrival(rows, 4)
     tables = DailyTables(f"{workdir}/tables")
@@ -60,7 +61,7 @@ def test_overall_and_range_streams_equal_batch(spark, workdir):
     streamed = read_overall_daily(spark, tables).drop("synced_at")
     batch = normalize_overall(reports.overall_daily_window(spark, source, dt.date(2026, 1, 1), FAR))
     assert sorted(streamed.collect()) == sorted(batch.collect())
-    dims = read_dimensions(spark, source)
+    dims = partial(read_dimensions, spark, source)
     start, end = dt.date(2026, 6, 1), dt.date(2026, 6, 4)
     streams.stream_range_totals(spark, f"{incoming}/*", dims, f"{workdir}/totals", f"{workdir}/c2", start, end,
                                 max_files_per_trigger=1)
@@ -82,7 +83,7 @@ def test_watermark_closes_days_and_drops_late_orders(spark, workdir):
     incoming = f"{workdir}/incoming"
     write_order_files(spark, incoming, [first, second, late])
     streams.stream_store_daily_closed(
-        spark, f"{incoming}/*", read_dimensions(spark, source), f"{workdir}/closed", f"{workdir}/ck",
+        spark, f"{incoming}/*", partial(read_dimensions, spark, source), f"{workdir}/closed", f"{workdir}/ck",
         lateness="1 day", max_files_per_trigger=1,
     )
     closed = {str(r.biz_date): (r.order_count, r.total_amount) for r in spark.read.parquet(f"{workdir}/closed").collect()}
@@ -109,3 +110,22 @@ def test_continuous_stream_picks_up_new_files(spark, workdir):
     streamed = read_overall_daily(spark, tables).drop("synced_at")
     batch = normalize_overall(reports.overall_daily_window(spark, source, dt.date(2026, 1, 1), FAR))
     assert sorted(streamed.collect()) == sorted(batch.collect())
+
+
+def test_running_stream_follows_the_dimensions(spark, workdir):
+    source = write_source(spark, f"{workdir}/source")
+    incoming, tables = f"{workdir}/incoming", DailyTables(f"{workdir}/tables")
+    groups = by_arrival(ORDERS, 2)
+    write_order_files(spark, incoming, groups[:1])
+    query = streams.stream_store_daily(
+        spark, f"{incoming}/*", partial(read_dimensions, spark, source), tables, f"{workdir}/ck", processing_time="1 second"
+    )
+    try:
+        query.processAllAvailable()
+        write_source(spark, source, shop=[("POPUP", "New name")])
+        write_order_files(spark, incoming, groups[1:], start_index=1)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    names = {r.shop_code: r.shop_name for r in read_store_daily(spark, tables).collect()}
+    assert names["POPUP"] == "New name"

@@ -1,14 +1,16 @@
 """Sync runs over the hand-made chain: replays, late orders, voided orders, a stopped
-run, and the one-pass nightly replay against running the nights one by one."""
+run, and nights run one by one."""
 
 from __future__ import annotations
 
 import datetime as dt
+import shutil
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from loyalmix import schemas
 from loyalmix.plans import sync
 from loyalmix.sources.dimensions import DimensionKeyError
 from tests.conftest import sf_dir
@@ -119,27 +121,75 @@ def test_stopped_run_is_repaired_by_rerunning(spark, workdir):
     assert sync.read_sync_log(spark, tables).count() == 2
 
 
-def test_one_pass_replay_equals_running_each_night(spark, workdir):
-    """Nightly runs with a two-night stop over real order data: the one-pass replay
-    must leave the same three tables as running the nights one after another."""
-    from loyalmix.plans.daily_jobs import seeded_tables
+def test_nights_run_one_by_one_with_a_stop(spark, workdir):
+    """The order of 06-02 arrives on the evening of 06-03; the night of 06-03 is left out."""
+    late = [
+        order(1, "2026-06-01 02:00:00", "TWI001", "20", 100, "M1"),
+        order(2, "2026-06-02 02:00:00", "TWI001", "20", 50, None, updated="2026-06-03 12:00:00"),
+        order(3, "2026-06-02 03:00:00", "TWI001", "20", 50, "M1"),
+        order(4, "2026-06-01 04:00:00", "TWI001", "20", 7, "M1", updated="2026-06-04 12:00:00"),
+    ]
+    source = write_source(spark, f"{workdir}/source", orders=late)
+    tables = sync.DailyTables(f"{workdir}/tables")
+    nights = sync.nightly_schedule(dt.date(2026, 6, 2), dt.date(2026, 6, 5), [dt.date(2026, 6, 3)])
+    runs = sync.run_nights(spark, source, tables, nights)
+    assert [(r.date_from.isoformat(), r.date_to.isoformat(), r.store_rows) for r in runs] == [
+        ("2026-01-01", "2026-06-03", 1), ("2026-06-01", "2026-06-05", 2), ("2026-06-02", "2026-06-06", 1),
+    ]
+    rows = store_rows(spark, tables)
+    assert rows[("2026-06-01", "TWI001")] == (D(100), D(100), 100.0, 1, dt.datetime(2026, 6, 3, 17))
+    assert rows[("2026-06-02", "TWI001")] == (D(100), D(50), 50.0, 2, dt.datetime(2026, 6, 4, 17))
+    assert sync.read_sync_log(spark, tables).count() == 3
 
-    root = sf_dir("sf0.001")
-    runs = sync.nightly_schedule(dt.date(2026, 2, 16), dt.date(2026, 2, 27), [dt.date(2026, 2, 20), dt.date(2026, 2, 21)])
-    one_pass = seeded_tables(spark, root, f"{workdir}/one")
-    planned = sync.replay_nightly_syncs(spark, root, one_pass, runs)
-    nightly = seeded_tables(spark, root, f"{workdir}/each")
-    for run_date in runs:
-        instant = sync.nightly_run_instant(run_date)
-        sync.incremental_sync(spark, root, nightly, run_date, instant, arrived_by=instant)
-    for read in (sync.read_store_daily, sync.read_overall_daily):
-        a, b = read(spark, one_pass), read(spark, nightly)
-        assert a.count() == b.count()
-        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
-    cols = ["date_from", "date_to", "store_rows", "overall_rows"]
-    la = sync.read_sync_log(spark, one_pass).where(F.col("id") > 43).orderBy("id").select(cols).collect()
-    lb = sync.read_sync_log(spark, nightly).where(F.col("id") > 43).orderBy("id").select(cols).collect()
-    assert la == lb and len(la) == len(planned) == len(runs)
+
+@pytest.mark.parametrize("written", [1, 2, 3])
+def test_stopped_adoption_is_completed(spark, workdir, written):
+    from loyalmix.plans import daily_jobs
+
+    root, tables = sf_dir("sf0.001"), sync.DailyTables(f"{workdir}/t")
+    whole = sync.DailyTables(f"{workdir}/whole")
+    sync.adopt_prior_tables(spark, root, whole)
+    for name in ["sync_log", "overall_daily", "store_daily"][:written]:
+        shutil.copytree(f"{workdir}/whole/{name}", f"{workdir}/t/{name}")
+    daily_jobs.seeded_tables(spark, root, tables.root)
+    for read in (sync.read_store_daily, sync.read_overall_daily, sync.read_sync_log):
+        assert sorted(map(str, read(spark, tables).collect())) == sorted(map(str, read(spark, whole).collect()))
+
+
+def test_an_upsert_reads_only_the_dates_it_touches(spark, workdir):
+    _, tables = synced(spark, workdir)
+    dates = [dt.date(2026, 6, 4), dt.date(2026, 6, 9)]
+    files = sync.read_partitions(spark, tables.store_daily, schemas.STORE_DAILY, "biz_date", dates).inputFiles()
+    assert files and all("biz_date=2026-06-04" in f for f in files)
+    assert sync.read_partitions(spark, tables.store_daily, schemas.STORE_DAILY, "biz_date", dates[1:]) is None
+
+
+def test_every_mode_honours_the_end_date(spark, workdir):
+    source, tables = synced(spark, workdir)
+    end = dt.date(2026, 6, 2)
+    run = sync.full_sync(spark, source, tables, TODAY, NOW, end=end)
+    assert (run.date_from, run.date_to) == (dt.date(2026, 1, 1), end)
+    end = dt.date(2026, 6, 9)
+    run = sync.incremental_sync(spark, source, tables, TODAY, NOW, end=end)
+    assert (run.date_from, run.date_to) == (TODAY, end)
+
+
+def test_orders_and_dimensions_may_come_from_anywhere(spark, workdir):
+    from loyalmix.sources.dimensions import read_dimensions
+
+    source = write_source(spark, f"{workdir}/source")
+    orders = spark.createDataFrame([order(1, "2026-06-01 02:00:00", "TWI001", "20", 100, "M1")], schemas.ORDERS)
+    tables = sync.DailyTables(f"{workdir}/tables")
+    sync.full_sync(spark, "", tables, TODAY, NOW, dims=read_dimensions(spark, source), orders=orders)
+    assert store_rows(spark, tables) == {("2026-06-01", "TWI001"): (D(100), D(100), 100.0, 1, NOW)}
+
+
+def test_missing_prior_table_has_no_last_date(spark, workdir):
+    from loyalmix.plans import daily_jobs
+
+    assert daily_jobs.last_synced_date(spark, workdir).first().last_date is None
+    window = daily_jobs.resolve_sync_window(spark, workdir, dt.date(2026, 6, 4)).first()
+    assert (window.date_from, window.date_to) == (dt.date(2026, 1, 1), dt.date(2026, 6, 5))
 
 
 def test_nightly_job_reuses_an_existing_tables_folder(spark, workdir):
