@@ -229,71 +229,6 @@ def replay_drift(
     return reconcile.replay_drift(replayed, recomputed)
 
 
-# Reference SQL of the replay: a recursive query walks the nights, each moving the mark
-# to the latest date of its window with an order already in the source; every date then
-# takes the rows visible at the last night whose window covered it.
-_REPLAY_CTES = f"""
-q AS (
-  SELECT CAST(created_at + INTERVAL 8 HOUR AS DATE) AS biz_date, shop_code, price, updated_at,
-         (member_id IS NOT NULL AND trim(member_id, ' ') <> '') AS is_member
-  FROM kiosk_orders
-  WHERE status = '20' AND shop_code IS NOT NULL AND shop_code <> 'TWI000'),
-runs AS (
-  SELECT row_number() OVER (ORDER BY r) AS k, r, CAST(r AS TIMESTAMP) - INTERVAL 7 HOUR AS t
-  FROM (SELECT CAST(g AS DATE) AS r
-        FROM generate_series(TIMESTAMP '{{first}}', TIMESTAMP '{{last}}', INTERVAL 1 DAY) s(g)) x
-  WHERE r NOT BETWEEN DATE '{{stop_from}}' AND DATE '{{stop_to}}'),
-first_seen AS (SELECT biz_date, min(updated_at) AS f FROM q GROUP BY biz_date),
-marks(k, date_from) AS (
-  SELECT 1, (SELECT max(CAST(biz_date AS DATE)) FROM prior_store_daily)
-  UNION ALL
-  SELECT m.k + 1, greatest(m.date_from, coalesce(
-           (SELECT max(fs.biz_date) FROM first_seen fs
-            WHERE fs.biz_date >= m.date_from AND fs.biz_date <= (SELECT r FROM runs WHERE runs.k = m.k)
-              AND fs.f <= (SELECT t FROM runs WHERE runs.k = m.k)), m.date_from))
-  FROM marks m WHERE m.k < (SELECT max(k) FROM runs)),
-windows AS (SELECT runs.k, marks.date_from, runs.r, runs.t FROM runs JOIN marks ON marks.k = runs.k),
-cover AS (SELECT d.biz_date, max(w.k) AS k FROM (SELECT DISTINCT biz_date FROM q) d
-          JOIN windows w ON d.biz_date BETWEEN w.date_from AND w.r GROUP BY d.biz_date),
-cut AS (SELECT c.biz_date, w.t AS cutoff FROM cover c JOIN windows w ON w.k = c.k),
-s AS (SELECT q.biz_date, q.shop_code,
-             CAST(sum(price) AS DECIMAL(28,2)) AS total_amount,
-             CAST(sum(CASE WHEN is_member THEN price ELSE 0 END) AS DECIMAL(28,2)) AS member_amount,
-             count(*) AS order_count, max(cut.cutoff) AS synced_at
-      FROM q JOIN cut ON cut.biz_date = q.biz_date WHERE q.updated_at <= cut.cutoff
-      GROUP BY q.biz_date, q.shop_code),
-b AS (
-  SELECT s.biz_date, s.shop_code, CAST(c.digital AS VARCHAR) AS store_type, sh.shop_name,
-         s.total_amount, s.member_amount, {RATIO_SQL.format(m='s.member_amount', t='s.total_amount')} AS member_ratio,
-         s.order_count, a.area, a.addr1, a.addr2, a.addr3, a.phone, a.openingtime AS opening_time, a.lon, a.lat,
-         a.isenable AS is_enable, a.isdelivery AS is_delivery, a.sms_addr, s.synced_at
-  FROM s LEFT JOIN shop sh ON sh.shop_code = s.shop_code
-         LEFT JOIN shop_config c ON c.shop_code = s.shop_code
-         LEFT JOIN shops_area a ON a.shopcode = s.shop_code),
-adopted AS ({ADOPTED_STORE_DAILY_SQL}),
-replay AS (
-  SELECT * FROM b
-  UNION ALL
-  SELECT adopted.* FROM adopted
-  WHERE NOT EXISTS (SELECT 1 FROM b WHERE b.biz_date = adopted.biz_date AND b.shop_code = adopted.shop_code))
-"""
-
-DAILY_SYNC_REPLAY_SQL = f"WITH RECURSIVE {_REPLAY_CTES} SELECT * FROM replay"
-
-REPLAY_DRIFT_SQL = f"""
-WITH RECURSIVE {_REPLAY_CTES},
-full_days AS ({STORE_DAILY_WINDOW_SQL.replace('{', '{{').replace('}', '}}').replace('{{lo}}', '{lo}').replace('{{hi}}', '{hi}')}),
-rp AS (SELECT * FROM replay WHERE biz_date >= DATE '{{since}}')
-SELECT coalesce(rp.biz_date, f.biz_date) AS biz_date, coalesce(rp.shop_code, f.shop_code) AS shop_code,
-       rp.total_amount AS replay_total, f.total_amount AS full_total,
-       rp.order_count AS replay_count, f.order_count AS full_count,
-       coalesce(f.order_count, 0) - coalesce(rp.order_count, 0) AS late_orders
-FROM rp FULL OUTER JOIN full_days f ON rp.biz_date = f.biz_date AND rp.shop_code = f.shop_code
-WHERE rp.biz_date IS NULL OR f.biz_date IS NULL
-   OR rp.total_amount IS DISTINCT FROM f.total_amount OR rp.order_count IS DISTINCT FROM f.order_count
-"""
-
-
 # ---- publication -----------------------------------------------------------------------------------------
 
 
