@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loyalmix.llm.encoders import rank_path, text_encoder
+from loyalmix.storage import checkpoint_root
 
 #: Lengths that are summed in one group; sums of whole groups are added afterwards.
 GROUP = 4096
@@ -39,11 +40,13 @@ def context_limits(lengths: DataFrame, length: str = "n_tokens") -> DataFrame:
     is the latter's share of all. ``documents_longer`` and ``tokens_longer`` are of those
     beyond the limit, ``tokens_kept`` and ``tokens_lost`` what truncation leaves and cuts.
     """
+    checkpoint_root(lengths.sparkSession)
     counts = (
         lengths.groupBy(F.col(length).alias("context_limit"))
         .agg(F.count(F.lit(1)).alias("documents"))
         .withColumn("tokens", F.col("context_limit") * F.col("documents"))
         .withColumn("group__", F.floor(F.col("context_limit") / GROUP))
+        .checkpoint()  # used twice below; counting again would encode every text again
     )
     groups = counts.groupBy("group__").agg(F.sum("documents").alias("d"), F.sum("tokens").alias("t"))
     # One row for each 4096 lengths: few enough to sum in one task.
