@@ -91,7 +91,7 @@ def chosen(
 
 def _told(rows: list[tuple[int, int, np.ndarray, np.ndarray]]) -> pd.DataFrame:
     """One row per hash. Of a hash that occurs more than once here, one row goes to meet
-    those of other tasks; the others are known to be repeated and get a hash of their own,
+    those of other tasks; the others are known to be repeated and get a hash of their document,
     so that a passage of very many documents doesn't gather in one task."""
     sizes = [len(at) for _, _, at, _ in rows]
     key1, key2 = (np.repeat(np.array([row[i] for row in rows], np.int64), sizes) for i in (0, 1))
@@ -101,7 +101,7 @@ def _told(rows: list[tuple[int, int, np.ndarray, np.ndarray]]) -> pd.DataFrame:
     repeated = count[which] > 1
     others = repeated.copy()
     others[first] = False
-    own = (key1.view(np.uint64) ^ (start.astype(np.uint64) + np.uint64(1)) * np.uint64(MIX)) * np.uint64(MIX)
+    own = (key1.view(np.uint64) ^ hashes[0]) * np.uint64(MIX)
     hashes = np.where(others, own, hashes)
     return pd.DataFrame({
         "key1__": key1, "key2__": key2, "start": start.astype(np.int32), "hash": hashes.view(np.int64), "repeated": repeated
