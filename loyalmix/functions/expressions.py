@@ -135,10 +135,12 @@ def round2(c: ColumnOrName) -> Column:
 
     This is the rounding of Python's ``round(x, 2)``: 2.675 gives 2.67, 0.125 gives 0.12
     and 25.045 gives 25.05. NULL, NaN and infinities pass through.
+
+    Only values with more places are formatted as text, which is slow; most amounts have two.
     """
     x = _col(c)
     formatted = _format_pattern(x, "0.00").cast("double")
-    return F.when(is_finite(x), formatted).otherwise(x)
+    return F.when(F.rint(x * 100) / 100 == x, x).when(is_finite(x), formatted).otherwise(x)
 
 
 def exact_amount(c: ColumnOrName, scale: int = 4) -> Column:

@@ -88,6 +88,11 @@ def store_day_sums(qualifying: DataFrame) -> DataFrame:
     return qualifying.groupBy("biz_date", "shop_code").agg(*measure_aggregates())
 
 
+def store_range_sums(qualifying: DataFrame) -> DataFrame:
+    """Measures per store over all given orders, without ratio or dimensions."""
+    return qualifying.groupBy("shop_code").agg(*measure_aggregates())
+
+
 STORE_DAILY_BATCH_COLUMNS = [
     "biz_date", "shop_code", "store_type", "shop_name", "total_amount", "member_amount",
     "member_ratio", "order_count", "area", "addr1", "addr2", "addr3", "phone",
@@ -133,7 +138,7 @@ def store_range(orders: DataFrame, dims: Dimensions, start: dt.date, end: dt.dat
     """Measures per store over the inclusive local range ``[start, end]``, with name,
     type, area, first address line and coordinates."""
     qualifying = qualifying_orders(orders, start, end + dt.timedelta(days=1))
-    sums = with_ratio(qualifying.groupBy("shop_code").agg(*measure_aggregates()))
+    sums = with_ratio(store_range_sums(qualifying))
     return attach_store_attributes(sums, dims, "range").select(*RANGE_COLUMNS)
 
 

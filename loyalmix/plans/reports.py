@@ -20,7 +20,7 @@ from loyalmix import config
 from loyalmix.functions.expressions import local_midnight_utc
 from loyalmix.operators import mixes, reconcile, sales, stores
 from loyalmix.operators.ordering import with_position
-from loyalmix.sources.dimensions import checked, read_dimensions
+from loyalmix.sources.dimensions import checked, read_dimensions, store_types
 from loyalmix.sources.dimensions import dimension_key_audit as _audit
 from loyalmix.sources.orders import read_orders, table_path
 
@@ -267,6 +267,15 @@ def store_daily_window(
     return sales.store_daily(_orders(spark, root, start, end), _dims(spark, root), start, end)
 
 
+def _store_day_sums(spark: SparkSession, root: str, start: dt.date, end: dt.date) -> DataFrame:
+    """Store-day measures of ``[start, end)`` for reports that show no store attributes.
+
+    Repeated dimension keys fail here too, so all store-day reports accept the same folders.
+    """
+    _dims(spark, root)
+    return sales.store_day_sums(sales.qualifying_orders(_orders(spark, root, start, end), start, end))
+
+
 def overall_daily_window(
     spark: SparkSession, root: str, start: dt.date = START, end: dt.date = WINDOW_END
 ) -> DataFrame:
@@ -341,7 +350,7 @@ def store_daily_by_ratio(
     spark: SparkSession, root: str, start: dt.date = START, end: dt.date = WINDOW_END
 ) -> DataFrame:
     """Store-days in report order: by date, then lowest ratio first (missing first)."""
-    days = store_daily_window(spark, root, start, end).select("biz_date", "shop_code", "member_ratio")
+    days = sales.with_ratio(_store_day_sums(spark, root, start, end)).select("biz_date", "shop_code", "member_ratio")
     return with_position(
         days, F.col("biz_date"), F.col("member_ratio").asc_nulls_first(), F.col("shop_code")
     )
@@ -351,7 +360,8 @@ def type_daily_mix(
     spark: SparkSession, root: str, start: dt.date = START, end: dt.date = WINDOW_END
 ) -> DataFrame:
     """Member mix per business date and store-type label."""
-    return mixes.type_daily_mix(store_daily_window(spark, root, start, end))
+    days = _store_day_sums(spark, root, start, end)
+    return mixes.type_daily_mix(days.join(store_types(read_dimensions(spark, root)), "shop_code", "left"))
 
 
 def area_range_mix(
@@ -370,7 +380,7 @@ def store_rolling_mix(
     dates of the window have full trailing sums.
     """
     lead_in = start - dt.timedelta(days=days - 1)
-    rolled = mixes.rolling_mix(store_daily_window(spark, root, lead_in, end), days)
+    rolled = mixes.rolling_mix(_store_day_sums(spark, root, lead_in, end), days)
     return rolled.where(F.col("biz_date") >= F.lit(start))
 
 
@@ -384,7 +394,7 @@ def store_overall_reconcile(
 ) -> DataFrame:
     """Per date: summed store-day measures against the chain-wide day measures."""
     return reconcile.store_overall_reconcile(
-        store_daily_window(spark, root, start, end), overall_daily_window(spark, root, start, end)
+        _store_day_sums(spark, root, start, end), overall_daily_window(spark, root, start, end)
     )
 
 
@@ -392,8 +402,9 @@ def offline_live_reconcile(
     spark: SparkSession, root: str, start: dt.date = START, end: dt.date = END
 ) -> DataFrame:
     """Per visible code: store-day sums against range totals from orders."""
-    days = store_daily_window(spark, root, start, end + dt.timedelta(days=1))
-    return reconcile.offline_live_reconcile(days, _range_rows(spark, root, start, end))
+    until = end + dt.timedelta(days=1)
+    ranged = sales.store_range_sums(sales.qualifying_orders(_orders(spark, root, start, until), start, until))
+    return reconcile.offline_live_reconcile(_store_day_sums(spark, root, start, until), ranged)
 
 
 def stale_store_days(
@@ -408,4 +419,4 @@ def stale_store_days(
     stored = adopt_store_daily(read_prior_tables(spark, root)[0]).where(
         F.col("biz_date").between(F.lit(start), F.lit(end - dt.timedelta(days=1)))
     )
-    return reconcile.stale_store_days(stored, store_daily_window(spark, root, start, end))
+    return reconcile.stale_store_days(stored, _store_day_sums(spark, root, start, end))

@@ -87,6 +87,11 @@ def checked(dims: Dimensions) -> Dimensions:
     return replace(dims, checked_keys=True)
 
 
+def store_types(dims: Dimensions) -> DataFrame:
+    """Type code of each store, as text."""
+    return dims.shop_config.select("shop_code", F.col("digital").cast("string").alias("store_type"))
+
+
 def attach_store_attributes(df: DataFrame, dims: Dimensions, columns: str = "full") -> DataFrame:
     """Left-join store name, type and location onto rows keyed by ``shop_code``.
 
@@ -95,7 +100,6 @@ def attach_store_attributes(df: DataFrame, dims: Dimensions, columns: str = "ful
     The joins run after aggregation, on one row per store or store-day.
     """
     shop = dims.shop.select("shop_code", "shop_name")
-    cfg = dims.shop_config.select("shop_code", F.col("digital").cast("string").alias("store_type"))
     if columns == "full":
         area_cols = [
             F.col("area"),
@@ -117,6 +121,6 @@ def attach_store_attributes(df: DataFrame, dims: Dimensions, columns: str = "ful
     area = dims.shops_area.select(F.col("shopcode").alias("shop_code"), *area_cols)
     return (
         df.join(shop, "shop_code", "left")
-        .join(cfg, "shop_code", "left")
+        .join(store_types(dims), "shop_code", "left")
         .join(area, "shop_code", "left")
     )

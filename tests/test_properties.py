@@ -32,7 +32,7 @@ def test_member_ratio_matches_exact_decimal(spark, pairs):
 
 
 @settings(max_examples=8, deadline=None)
-@given(st.lists(finite, min_size=1, max_size=300))
+@given(st.lists(st.one_of(finite, st.integers(-10**15, 10**15).map(lambda k: k / 100)), min_size=1, max_size=300))
 def test_round2_matches_python(spark, xs):
     got = spark_values(spark, [(x,) for x in xs], "x double", X.round2("x"))
     assert got == [round(x, 2) for x in xs]
