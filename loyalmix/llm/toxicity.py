@@ -141,8 +141,9 @@ def fit(
 ) -> Model:
     """Train on at most ``sample`` documents of each label, picked by a hash of their key.
 
-    Rows of ``labels`` without a key or a label of 0 or 1 are left out. The weights bring
-    the sample back to the labels' true shares.
+    Rows of ``labels`` without a key or a label of 0 or 1 are left out. Of documents with
+    the same key, the text that sorts first is learnt. The weights bring the sample back to
+    the labels' true shares.
     """
     known = labels.select(F.col(key).alias("id__"), F.col(label).cast("int").alias("label__")).where("id__ is not null")
     sizes = {r[0]: r[1] for r in known.where("label__ in (0, 1)").groupBy("label__").count().collect()}
@@ -152,14 +153,16 @@ def fit(
     ]
     # At most 2 * sample ids: small enough to send to every task.
     rows = documents.select(key, text).join(F.broadcast(picked[0].unionByName(picked[1])), F.col(key) == F.col("id__"))
-    found = rows.select(text, "label__").toPandas()
+    # One text for each id and label, however often a key repeats, in an order that doesn't change between runs.
+    found = rows.groupBy("id__", "label__").agg(F.min(text).alias("text__")).toPandas()
+    found = found.sort_values(["label__", "id__"], ignore_index=True)
     truth = found["label__"].to_numpy(np.int64)
     counts = np.bincount(truth, minlength=2)
     if not counts.all():
         toxic = sizes.get(1, 0) / max(1, sum(sizes.values()))
         return Model({}, math.log(max(toxic, 1e-9) / max(1 - toxic, 1e-9)))
     weights = np.array([sizes.get(0, 0), sizes.get(1, 0)]) / counts
-    return train(found[text].tolist(), truth, weights[truth])
+    return train(found["text__"].tolist(), truth, weights[truth])
 
 
 def toxicity(text: Column, model: Model) -> Column:

@@ -306,3 +306,13 @@ def test_toxicity_on_held_out_texts(spark):
 def test_toxicity_without_labels(spark, documents):
     model = toxicity.fit(documents, spark.createDataFrame([], "doc_id long, toxic int"))
     assert toxicity.score("anything", model, toxicity.WordPulls(model)) < 0.01
+
+
+def test_toxicity_learns_a_repeated_key_once(spark):
+    """The texts are made up; one document is there 500 times, and once more with another text."""
+    rows = [(i, f"fine calm words {i}" if i % 2 else f"vile nasty words {i}") for i in range(40)]
+    schema = "doc_id long, text string"
+    labels = spark.createDataFrame([(i, 1 - i % 2) for i in range(40)], "doc_id long, toxic int")
+    once = toxicity.fit(spark.createDataFrame(rows, schema), labels)
+    repeated = [rows[3]] * 500 + [(3, "zzz sorts last")]
+    assert toxicity.fit(spark.createDataFrame(rows + repeated, schema), labels) == once
