@@ -24,6 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from loyalmix.storage import scratch_dir
+
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements that start a new block of text.
@@ -215,8 +217,14 @@ def _text(pages: pd.Series, noise: pd.Series) -> pd.Series:
 
 
 def extract(pages: DataFrame, url: str = "url", html: str = "html", name: str = "text") -> DataFrame:
-    """Add ``name``, the main text: blocks in page order, one per line."""
-    paths = noise(style_tree(pages, url, html)).withColumnsRenamed({"host": "host__", "noise": "noise__"})
+    """Add ``name``, the main text: blocks in page order, one per line.
+
+    The paths to cut are written to the shared scratch folder first. Spark then knows their
+    size, and shuffles the pages by host only if the paths are too many to send to every task.
+    """
+    spark, folder = pages.sparkSession, scratch_dir(pages.sparkSession, "site-noise")
+    noise(style_tree(pages, url, html)).write.option("compression", "none").parquet(folder)
+    paths = spark.read.parquet(folder).withColumnsRenamed({"host": "host__", "noise": "noise__"})
     return (
         pages.join(paths, site(F.col(url)) == F.col("host__"), "left")
         .withColumn(name, F.pandas_udf(_text, "string")(F.col(html), F.col("noise__")))
