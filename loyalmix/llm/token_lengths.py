@@ -83,12 +83,11 @@ def quantile(limits: DataFrame, share: float) -> DataFrame:
 def kept_tokens(limits: DataFrame, limit: int) -> DataFrame:
     """Tokens that remain when every document is cut to ``limit``, which need not be one of the lengths."""
     # Lengths between two listed ones have no documents, so the next lower row holds.
-    below = limits.where(F.col("context_limit") <= limit).agg(
-        F.max_by(F.struct("tokens_kept", "tokens_lost", "tokens_longer", "documents_longer"), "context_limit").alias("r")
-    )
+    below = F.when(F.col("context_limit") <= limit, F.col("context_limit"))
+    row = F.struct("tokens_kept", "tokens_lost", "tokens_longer", "documents_longer")
+    found = limits.agg(F.max_by(row, below).alias("r"), F.sum("documents").alias("n"))
     total = F.col("r.tokens_kept") + F.col("r.tokens_lost")
-    none_within = limits.agg(F.sum("documents").alias("n"))
-    return below.crossJoin(none_within).select(
+    return found.select(
         F.coalesce(total - F.col("r.tokens_longer") + limit * F.col("r.documents_longer"), limit * F.col("n"), F.lit(0))
         .alias("tokens_kept")
     )
