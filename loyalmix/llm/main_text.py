@@ -8,16 +8,21 @@ host's pages. Sites of a few pages show no such pattern, so elements that by the
 role or class are navigation, adverts, forms or comments are cut as well, and an element
 marked as the article is never cut for being alike across pages.
 
+Forms and class names can also wrap the article ("has-sidebar"). Such an element stays if
+it, with others of its name, holds most of the page's text outside links, or the only article.
+
 Defined results: a null page has the text of an empty one, an empty string. Pages with a
 null address form one site.
 """
 
 from __future__ import annotations
 
-import math
 import re
+from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -42,11 +47,11 @@ SIBLINGS = {
 }
 #: Elements that hold no article text.
 NOT_TEXT = frozenset(
-    "aside button canvas datalist dialog embed footer form head iframe input link map menu meta nav noscript object"
+    "aside button canvas datalist dialog embed footer head iframe input link map menu meta nav noscript object"
     " script select style svg template textarea title video audio".split()
 )
 ARTICLE = frozenset(("article", "main"))
-ROLES = frozenset("banner complementary contentinfo dialog form navigation search menu menubar alert".split())
+ROLES = frozenset("banner complementary contentinfo dialog navigation search menu menubar alert".split())
 #: Words of class and id names that mark an element as not the article.
 MARKS = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|adsense|banner|breadcrumbs?|comments?|commentlist|cookies?|consent|disqus|footer"
@@ -54,6 +59,11 @@ MARKS = re.compile(
     r"|respond|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+#: Those whose text may be longer than the article, or lie in article elements of its own.
+ASIDES = re.compile(
+    r"(?:^|[_-])(?:comments?|commentlist|cookies?|consent|disqus|gdpr|modal|popup|related|replies|respond)(?:$|[_-])",
+    re.IGNORECASE,
+)
 WHITE = re.compile(r"\s+")
 
 #: Branches of lower importance are cut.
@@ -62,35 +72,96 @@ IMPORTANCE = 0.2
 LEAST_PAGES = 5
 
 
+@lru_cache(100_000)
+def _marked(names: str) -> tuple[str, ...]:
+    """The names that mark an element as not the article."""
+    return tuple(name for name in names.split() if MARKS.search(name))
+
+
+@lru_cache(100_000)
+def _aside(names: tuple[str, ...]) -> bool:
+    return any(map(ASIDES.search, names))
+
+
+class _Element(NamedTuple):
+    """An open element, with what it has from those around it."""
+
+    tag: str = ""
+    label: str = ""
+    cut: bool = False
+    article: bool = False
+    linked: bool = False
+    marks: tuple[tuple[str, ...], ...] = ()  # names of each form or marked element it lies in
+    outside: int = 0  # how many of them lie around the article
+
+
 class _Page(HTMLParser):
     """Splits a page into blocks of text, each with the path of elements it lies in."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.path: list[tuple[str, str, bool, bool]] = []  # tag, label, cut, inside an article
-        self.parts: dict[bool, list[str]] = {False: [], True: []}  # the open block's text, kept and cut
-        self.blocks: list[tuple[str, str, bool, bool]] = []  # path, text, cut, inside an article
+        self.path = [_Element()]
+        self.parts: list[tuple[str, _Element]] = []  # the open block's text
+        self.blocks: list[tuple[str, bool, list[tuple[str, _Element]]]] = []  # path, inside an article, text
+        self.articles = 0
+        self.headed: set[str] = set()  # marks with the page's heading inside
 
     def end_block(self) -> None:
-        for cut, parts in self.parts.items():
-            if parts and (text := WHITE.sub(" ", "".join(parts)).strip()):
-                labels = "/".join(label for _, label, _, _ in self.path)
-                self.blocks.append((labels, text, cut, bool(self.path and self.path[-1][3])))
-            parts.clear()
+        if any(text and not text.isspace() for text, _ in self.parts):
+            self.blocks.append(("/".join([e.label for e in self.path[1:]]), self.path[-1].article, self.parts))
+        self.parts = []
+
+    def wrappers(self) -> set[str]:
+        """Names of forms and marked elements that hold most of the page's text outside links.
+
+        Asides count only if the page's heading is in them: comments can be longer than the article.
+        """
+        sizes: Counter[tuple[tuple[str, ...], ...]] = Counter()
+        for _, _, parts in self.blocks:
+            for text, element in parts:
+                if not element.cut and not element.linked:
+                    sizes[element.marks] += len(text.strip())
+
+        for marks in list(sizes):
+            if any(_aside(names) and self.headed.isdisjoint(names) for names in marks):
+                del sizes[marks]
+        held: Counter[str] = Counter()
+        for marks, size in sizes.items():
+            for name in {name for names in marks for name in names}:
+                held[name] += size
+        return {name for name, size in held.items() if 2 * size > sizes.total()}
+
+    def split(self) -> Iterator[tuple[str, str, bool, bool]]:
+        """Path, text, whether cut by kind, and whether inside an article, of each block."""
+        wrappers = self.wrappers()
+
+        def is_cut(element: _Element) -> bool:
+            return element.cut or any(
+                wrappers.isdisjoint(names) and (self.articles != 1 or i >= element.outside or _aside(names))
+                for i, names in enumerate(element.marks)
+            )
+
+        for path, article, parts in self.blocks:
+            texts: dict[bool, list[str]] = {False: [], True: []}
+            for text, element in parts:
+                texts[is_cut(element)].append(text)
+            for cut, found in texts.items():
+                if text := WHITE.sub(" ", "".join(found)).strip():
+                    yield path, text, cut, article
 
     def close_to(self, tags: tuple[str, ...], stop: frozenset[str]) -> None:
         """End the innermost open element of ``tags``, unless one of ``stop`` is nearer."""
-        for i in range(len(self.path) - 1, -1, -1):
-            if self.path[i][0] in tags:
+        for i in range(len(self.path) - 1, 0, -1):
+            if self.path[i].tag in tags:
                 self.end_block()
                 del self.path[i:]
                 return
-            if self.path[i][0] in stop:
+            if self.path[i].tag in stop:
                 return
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
-            self.parts[False].append(" ")
+            self.handle_data(" ")
             return
         if tag in ENDS_PARAGRAPH:
             self.close_to(("p",), ENDS_PARAGRAPH - {"p"})
@@ -102,14 +173,26 @@ class _Page(HTMLParser):
             return
         named = dict(attrs)
         names = f"{named.get('class') or ''} {named.get('id') or ''}".strip()
-        _, _, cut, article = self.path[-1] if self.path else ("", "", False, False)
+        label = f"{tag}.{names}" if names else tag
+        role = (named.get("role") or "").lower()
+        _, _, cut, article, linked, marks, outside = self.path[-1]
         article = article or tag in ARTICLE
         cut = (
             cut or tag in NOT_TEXT or (tag == "header" and not article) or "hidden" in named
-            or (named.get("role") or "").lower() in ROLES or named.get("aria-hidden") == "true"
-            or bool(names and tag not in ("html", "body", "article", "main") and MARKS.search(names))
+            or role in ROLES or named.get("aria-hidden") == "true"
         )
-        self.path.append((tag, f"{tag}.{names}" if names else tag, cut, article))
+        if tag == "main":
+            marks, outside = (), 0
+        elif tag == "article":
+            outside = len(marks)
+            self.articles += not cut
+        elif tag == "form" or role == "form":
+            marks += ((label,),)
+        elif names and tag not in ("html", "body") and (found := _marked(names)):
+            marks += (found,)
+        if tag == "h1":
+            self.headed.update(name for names in marks for name in names)
+        self.path.append(_Element(tag, label, cut, article, linked or tag == "a", marks, outside))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -117,15 +200,15 @@ class _Page(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
             self.end_block()
-        for i in range(len(self.path) - 1, -1, -1):
-            if self.path[i][0] == tag:
+        for i in range(len(self.path) - 1, 0, -1):
+            if self.path[i].tag == tag:
                 del self.path[i:]
                 return
-            if self.path[i][0] in ("td", "th", "table", "article", "body") and tag not in BLOCKS:
+            if self.path[i].tag in ("td", "th", "table", "article", "body") and tag not in BLOCKS:
                 return  # a stray inline end tag doesn't end the block around it
 
     def handle_data(self, data: str) -> None:
-        self.parts[bool(self.path and self.path[-1][2])].append(data)
+        self.parts.append((data, self.path[-1]))
 
 
 def blocks(html: str | None) -> list[tuple[str, str, bool, bool]]:
@@ -134,7 +217,7 @@ def blocks(html: str | None) -> list[tuple[str, str, bool, bool]]:
     page.feed(html or "")
     page.close()
     page.end_block()
-    return page.blocks
+    return list(page.split())
 
 
 def _branches(path: str) -> Iterator[str]:

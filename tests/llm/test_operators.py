@@ -112,6 +112,22 @@ def test_main_text_of_an_article():
     assert main_text._text([PAGE], [None])[0] == "Title & more\nFirst bold text next\nSecond <p>\nOne\nTwo"
 
 
+def test_main_text_inside_forms_and_marked_wrappers():
+    story = "<h1>Title</h1><p>A story of some length, told in a few plain words.</p>"
+    around = "<div class='sidebar'>Other stories</div><div id='comments'><article class='comment'>" + "Nice! " * 50 + "</article></div>"
+    forms = ["<form id='aspnetForm' action='.'>{}</form>", "<div role='form'>{}</div>"]
+    classes = ["content has-sidebar", "no-sidebar", "sticky-footer", "elementor-widget", "comments-open"]
+    for wrapper in forms + [f"<div class='{c}'>{{}}</div>" for c in classes]:
+        for inner in (story, f"<article>{story}</article>", f"<main>{story}</main>"):
+            for page in (wrapper.format(inner + around), wrapper.format(inner) + around):
+                got = main_text._text([f"<body>{page}<form>Search</form></body>"], [None])[0]
+                assert got == "Title\nA story of some length, told in a few plain words.", page
+    parts = "".join(f"<div class='elementor-widget'><p>Part {i}</p></div>" for i in range(4))
+    assert main_text._text([parts + "<div class='widget'>Tags</div>"], [None])[0] == "Part 0\nPart 1\nPart 2\nPart 3"
+    short = "<div class='promo'><article>Short story</article></div><div>A long line about the company</div>"
+    assert main_text._text([short], [None])[0] == "Short story"
+
+
 def test_main_text_cuts_what_a_site_repeats(spark):
     page = lambda i: f"<body><div><p>Welcome to our site</p></div><section><p>Story {i} of {i * 7}</p></section></body>"
     rows = [(i, "http://A.example/x", page(i)) for i in range(20)] + [
