@@ -131,8 +131,8 @@ class _Page(HTMLParser):
                 held[name] += size
         return {name for name, size in held.items() if 2 * size > sizes.total()}
 
-    def split(self) -> Iterator[tuple[str, str, bool, bool]]:
-        """Path, text, whether cut by kind, and whether inside an article, of each block."""
+    def kept(self) -> Iterator[tuple[str, str, bool]]:
+        """Path, text and whether inside an article, of each block, without what is cut by kind."""
         wrappers = self.wrappers()
 
         def is_cut(element: _Element) -> bool:
@@ -142,12 +142,8 @@ class _Page(HTMLParser):
             )
 
         for path, article, parts in self.blocks:
-            texts: dict[bool, list[str]] = {False: [], True: []}
-            for text, element in parts:
-                texts[is_cut(element)].append(text)
-            for cut, found in texts.items():
-                if text := WHITE.sub(" ", "".join(found)).strip():
-                    yield path, text, cut, article
+            if text := WHITE.sub(" ", "".join([text for text, element in parts if not is_cut(element)])).strip():
+                yield path, text, article
 
     def close_to(self, tags: tuple[str, ...], stop: frozenset[str]) -> None:
         """End the innermost open element of ``tags``, unless one of ``stop`` is nearer."""
@@ -211,13 +207,13 @@ class _Page(HTMLParser):
         self.parts.append((data, self.path[-1]))
 
 
-def blocks(html: str | None) -> list[tuple[str, str, bool, bool]]:
-    """The page's blocks of text: path, text, whether cut by kind, whether in an article."""
+def blocks(html: str | None) -> list[tuple[str, str, bool]]:
+    """The page's blocks of text that aren't cut by kind: path, text, whether in an article."""
     page = _Page()
     page.feed(html or "")
     page.close()
     page.end_block()
-    return list(page.split())
+    return list(page.kept())
 
 
 def _branches(path: str) -> Iterator[str]:
@@ -228,23 +224,25 @@ def _branches(path: str) -> Iterator[str]:
 
 
 def _nodes(pages: pd.Series) -> pd.Series:
-    """For each branch of a page: how what lies in it is arranged, and what it says."""
+    """For each branch of a page: how what lies in it is arranged, what it says, and a hash of the page's text."""
 
-    def of(html: str | None) -> list[tuple[str, int, int, bool]]:
+    def of(html: str | None) -> list[tuple[str, int, int, int, bool]]:
         inside: dict[str, tuple[list[str], list[str], list[bool]]] = {}
-        for path, text, _, article in blocks(html):
+        found = blocks(html)
+        for path, text, article in found:
             for branch in _branches(path):
                 look, content, marks = inside.setdefault(branch, ([], [], []))
                 look.append(path)
                 content.append(text)
                 marks.append(article)
         signed = lambda parts: xxh64_intdigest("\n".join(parts)) - (1 << 63)
-        return [(path, signed(a), signed(b), any(c)) for path, (a, b, c) in inside.items()]
+        page = signed([part for path, text, _ in found for part in (path, text)])
+        return [(path, signed(a), signed(b), page, any(c)) for path, (a, b, c) in inside.items()]
 
     return pages.map(of)
 
 
-NODES = "array<struct<path string, look long, content long, article boolean>>"
+NODES = "array<struct<path string, look long, content long, page long, article boolean>>"
 
 
 def site(url: Column) -> Column:
@@ -257,10 +255,10 @@ def style_tree(pages: DataFrame, url: str = "url", html: str = "html") -> DataFr
 
     The importance is the larger of two entropies over the site's pages, of the ways a
     branch is arranged and of what it says; 1 if every page differs, 0 if all are alike.
-    Pages are counted by look and content before they are shuffled by host.
+    Copies of a page count once. What is cut by kind doesn't count, so copies may differ in it.
     """
     nodes = pages.select(site(F.col(url)).alias("host"), F.explode(F.pandas_udf(_nodes, NODES)(F.col(html))).alias("n")).select("host", "n.*")
-    alike = nodes.groupBy("host", "path", "look", "content").agg(
+    alike = nodes.distinct().groupBy("host", "path", "look", "content").agg(
         F.count(F.lit(1)).alias("n"), F.max("article").alias("article")
     )
 
@@ -289,9 +287,10 @@ def _text(pages: pd.Series, noise: pd.Series) -> pd.Series:
         found = blocks(html)
         low = frozenset(() if cut is None else cut)
         kept = [
-            (text, article) for path, text, by_kind, article in found
-            if not by_kind and (article or not low or low.isdisjoint(_branches(path)))
+            (text, article) for path, text, article in found if article or not low or low.isdisjoint(_branches(path))
         ]
+        if not kept:  # nothing else tells what the page is about
+            kept = [(text, article) for _, text, article in found]
         if any(article for _, article in kept):
             kept = [x for x in kept if x[1]]
         return "\n".join(text for text, _ in kept)

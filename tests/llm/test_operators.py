@@ -141,6 +141,18 @@ def test_main_text_cuts_what_a_site_repeats(spark):
     assert main_text.extract(pages.limit(0)).count() == 0
 
 
+def test_main_text_counts_copies_of_a_page_once(spark):
+    page = lambda i, ad: f"<body><nav>{ad}</nav><div><p>Story {i} of {i * 7}</p></div></body>"
+    rows = [(0, "http://a.example/", page(0, i)) for i in range(5)]  # nothing but copies
+    rows += [(1, "http://b.example/", page(1, i)) for i in range(100)] + [(i, "http://b.example/", page(i, i)) for i in range(2, 12)]
+    box = "<body><section>Welcome</section>{}</body>"
+    rows += [(i, "http://c.example/", box.format(f"<div>Story {i} of {i * 7}</div>")) for i in range(20, 30)]
+    rows += [(30, "http://c.example/", box.format(""))]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {(r.page_id, r.text) for r in main_text.extract(pages).collect()}
+    assert got == {(i, f"Story {i} of {i * 7}") for i in (*range(12), *range(20, 30))} | {(30, "Welcome")}
+
+
 def test_repetition_counts(documents):
     for r in documents.select("text", repetition.repetition(F.col("text")).alias("r")).collect():
         text, got = r.text or "", r.r
