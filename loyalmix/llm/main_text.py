@@ -5,8 +5,8 @@ many pages have it, the ways its children are arranged, and the texts found in i
 branch whose arrangement and texts are much the same on page after page says little about
 any one page: its importance, an entropy between 0 and 1, is low, and it is cut from the
 host's pages. Sites of a few pages show no such pattern, so elements that by their tag,
-role or class are navigation, adverts, forms or comments are cut as well, and an element
-marked as the article is never cut for being alike across pages.
+role or class are navigation, adverts, forms or comments are cut as well. If most of what
+is left lies in elements marked as the article, the rest is left out.
 
 Forms and class names can also wrap the article ("has-sidebar"). Such an element stays if
 it, with others of its name, holds most of the page's text outside links, or the only article.
@@ -61,7 +61,8 @@ MARKS = re.compile(
 )
 #: Those whose text may be longer than the article, or lie in article elements of its own.
 ASIDES = re.compile(
-    r"(?:^|[_-])(?:comments?|commentlist|cookies?|consent|disqus|gdpr|modal|popup|related|replies|respond)(?:$|[_-])",
+    r"(?:^|[_-])(?:ads?|advert\w*|adsense|comments?|commentlist|cookies?|consent|disqus|gdpr|modal|popup|related|replies"
+    r"|respond)(?:$|[_-])",
     re.IGNORECASE,
 )
 WHITE = re.compile(r"\s+")
@@ -105,6 +106,7 @@ class _Page(HTMLParser):
         self.blocks: list[tuple[str, bool, list[tuple[str, _Element]]]] = []  # path, inside an article, text
         self.articles = 0
         self.headed: set[str] = set()  # marks with the page's heading inside
+        self.titled = False  # whether an article has the heading
 
     def end_block(self) -> None:
         if any(text and not text.isspace() for text, _ in self.parts):
@@ -115,11 +117,12 @@ class _Page(HTMLParser):
         """Names of forms and marked elements that hold most of the page's text outside links.
 
         Asides count only if the page's heading is in them: comments can be longer than the article.
+        If the heading is in an article, text outside articles doesn't count.
         """
         sizes: Counter[tuple[tuple[str, ...], ...]] = Counter()
         for _, _, parts in self.blocks:
             for text, element in parts:
-                if not element.cut and not element.linked:
+                if not element.cut and not element.linked and (element.article or not self.titled):
                     sizes[element.marks] += len(text.strip())
 
         for marks in list(sizes):
@@ -188,6 +191,7 @@ class _Page(HTMLParser):
             marks += (found,)
         if tag == "h1":
             self.headed.update(name for names in marks for name in names)
+            self.titled = self.titled or (article and not cut)
         self.path.append(_Element(tag, label, cut, article, linked or tag == "a", marks, outside))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -226,23 +230,22 @@ def _branches(path: str) -> Iterator[str]:
 def _nodes(pages: pd.Series) -> pd.Series:
     """For each branch of a page: how what lies in it is arranged, what it says, and a hash of the page's text."""
 
-    def of(html: str | None) -> list[tuple[str, int, int, int, bool]]:
-        inside: dict[str, tuple[list[str], list[str], list[bool]]] = {}
+    def of(html: str | None) -> list[tuple[str, int, int, int]]:
+        inside: dict[str, tuple[list[str], list[str]]] = {}
         found = blocks(html)
-        for path, text, article in found:
+        for path, text, _ in found:
             for branch in _branches(path):
-                look, content, marks = inside.setdefault(branch, ([], [], []))
+                look, content = inside.setdefault(branch, ([], []))
                 look.append(path)
                 content.append(text)
-                marks.append(article)
         signed = lambda parts: xxh64_intdigest("\n".join(parts)) - (1 << 63)
         page = signed([part for path, text, _ in found for part in (path, text)])
-        return [(path, signed(a), signed(b), page, any(c)) for path, (a, b, c) in inside.items()]
+        return [(path, signed(a), signed(b), page) for path, (a, b) in inside.items()]
 
     return pages.map(of)
 
 
-NODES = "array<struct<path string, look long, content long, page long, article boolean>>"
+NODES = "array<struct<path string, look long, content long, page long>>"
 
 
 def site(url: Column) -> Column:
@@ -251,34 +254,28 @@ def site(url: Column) -> Column:
 
 
 def style_tree(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """One row per branch of each site: host, path, pages, importance (0 to 1), article.
+    """One row per branch of each site: host, path, pages, importance (0 to 1).
 
     The importance is the larger of two entropies over the site's pages, of the ways a
     branch is arranged and of what it says; 1 if every page differs, 0 if all are alike.
     Copies of a page count once. What is cut by kind doesn't count, so copies may differ in it.
     """
     nodes = pages.select(site(F.col(url)).alias("host"), F.explode(F.pandas_udf(_nodes, NODES)(F.col(html))).alias("n")).select("host", "n.*")
-    alike = nodes.distinct().groupBy("host", "path", "look", "content").agg(
-        F.count(F.lit(1)).alias("n"), F.max("article").alias("article")
-    )
+    alike = nodes.distinct().groupBy("host", "path", "look", "content").agg(F.count(F.lit(1)).alias("n"))
 
     def entropy_of(feature: str) -> DataFrame:
-        counts = alike.groupBy("host", "path", feature).agg(F.sum("n").alias("n"), F.max("article").alias("article"))
+        counts = alike.groupBy("host", "path", feature).agg(F.sum("n").alias("n"))
         total, weighted = F.sum("n"), F.sum(F.col("n") * F.log("n"))
         entropy = F.when(total < 2, F.lit(1.0)).otherwise(1 - weighted / (total * F.log(total)))
-        return counts.groupBy("host", "path").agg(
-            total.alias("pages"), entropy.alias("importance"), F.max("article").alias("article")
-        )
+        return counts.groupBy("host", "path").agg(total.alias("pages"), entropy.alias("importance"))
 
     both = entropy_of("look").unionByName(entropy_of("content"))
-    return both.groupBy("host", "path").agg(
-        F.max("pages").alias("pages"), F.max("importance").alias("importance"), F.max("article").alias("article")
-    )
+    return both.groupBy("host", "path").agg(F.max("pages").alias("pages"), F.max("importance").alias("importance"))
 
 
 def noise(tree: DataFrame, importance: float = IMPORTANCE, least_pages: int = LEAST_PAGES) -> DataFrame:
     """The paths to cut from each site's pages: host, noise (array of paths)."""
-    low = (F.col("importance") < importance) & (F.col("pages") >= least_pages) & ~F.col("article")
+    low = (F.col("importance") < importance) & (F.col("pages") >= least_pages)
     return tree.where(low).groupBy("host").agg(F.sort_array(F.collect_list("path")).alias("noise"))
 
 
@@ -286,14 +283,12 @@ def _text(pages: pd.Series, noise: pd.Series) -> pd.Series:
     def of(html: str | None, cut: list[str] | None) -> str:
         found = blocks(html)
         low = frozenset(() if cut is None else cut)
-        kept = [
-            (text, article) for path, text, article in found if article or not low or low.isdisjoint(_branches(path))
-        ]
-        if not kept:  # nothing else tells what the page is about
-            kept = [(text, article) for _, text, article in found]
-        if any(article for _, article in kept):
-            kept = [x for x in kept if x[1]]
-        return "\n".join(text for text, _ in kept)
+        # If nothing is left, nothing else tells what the page is about.
+        kept = [x for x in found if not low or low.isdisjoint(_branches(x[0]))] or found
+        marked = [x for x in kept if x[2]]
+        if 2 * sum(len(x[1]) for x in marked) > sum(len(x[1]) for x in kept):
+            kept = marked
+        return "\n".join(text for _, text, _ in kept)
 
     return pd.Series([of(a, b) for a, b in zip(pages, noise)], dtype=object)
 

@@ -125,7 +125,10 @@ def test_main_text_inside_forms_and_marked_wrappers():
     parts = "".join(f"<div class='elementor-widget'><p>Part {i}</p></div>" for i in range(4))
     assert main_text._text([parts + "<div class='widget'>Tags</div>"], [None])[0] == "Part 0\nPart 1\nPart 2\nPart 3"
     short = "<div class='promo'><article>Short story</article></div><div>A long line about the company</div>"
-    assert main_text._text([short], [None])[0] == "Short story"
+    assert main_text._text([short], [None])[0] == "Short story\nA long line about the company"
+    for name in ("ad", "footer"):
+        short = f"<div class='{name}'>A long line about something else</div><article><h1>Short story</h1></article>"
+        assert main_text._text([short], [None])[0] == "Short story"
 
 
 def test_main_text_cuts_what_a_site_repeats(spark):
@@ -153,6 +156,16 @@ def test_main_text_counts_copies_of_a_page_once(spark):
     assert got == {(i, f"Story {i} of {i * 7}") for i in (*range(12), *range(20, 30))} | {(30, "Welcome")}
 
 
+def test_main_text_cuts_what_repeats_inside_articles(spark):
+    box = "<main><div class='intro'>Welcome to our site</div><p>Story {} of {}</p></main>"
+    cards = "<div><p>Story {} of {}, told at length</p></div><article>Next</article>"
+    rows = [(i, f"http://{host}.example/", html.format(i, i * 7)) for host, html in (("a", box), ("b", cards)) for i in range(10)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {(r.url, r.page_id): r.text for r in main_text.extract(pages).collect()}
+    assert all(got["http://a.example/", i] == f"Story {i} of {i * 7}" for i in range(10))
+    assert all(got["http://b.example/", i] == f"Story {i} of {i * 7}, told at length" for i in range(10))
+
+
 def test_repetition_counts(documents):
     for r in documents.select("text", repetition.repetition(F.col("text")).alias("r")).collect():
         text, got = r.text or "", r.r
