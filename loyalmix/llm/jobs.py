@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loyalmix.llm import (
-    byte_bpe, fingerprints, histogram_packing, main_text, packed_output, repeated_passages, repetition, simhash,
-    token_lengths, toxicity,
+    byte_bpe, fingerprints, histogram_packing, main_text, packed_output, phrases, repeated_passages, repetition,
+    simhash, token_lengths, toxicity,
 )
 
 
@@ -108,3 +108,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return documents.select(
         "doc_id", held_out.alias("held_out"), toxicity.toxicity(F.col("text"), model).alias("score")
     ).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases that mark each language's texts, best first."""
+    return phrases.collocations(spark.read.parquet(f"{folder}/documents.parquet").select("lang", "text"))
