@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from loyalmix.llm import (
     byte_bpe, fingerprints, histogram_packing, main_text, packed_output, phrases, repeated_passages, repetition,
-    simhash, token_lengths, toxicity,
+    simhash, token_alignment, token_lengths, toxicity,
 )
 
 
@@ -113,3 +113,13 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
     """The phrases that mark each language's texts, best first."""
     return phrases.collocations(spark.read.parquet(f"{folder}/documents.parquet").select("lang", "text"))
+
+
+def token_alignment_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers align in each text, and how common its links are."""
+    aligned = token_alignment.align(_documents(spark, folder)).withColumn(
+        "groups_sha256", F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    )
+    return token_alignment.with_link_counts(aligned.drop("groups")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
