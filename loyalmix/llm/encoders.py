@@ -14,6 +14,7 @@ import sys
 from array import array
 from collections.abc import Callable
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 
@@ -41,28 +42,38 @@ class _TouchingSpaces(Exception):
     """A space stands beside other white space, so words can't be encoded alone."""
 
 
-class _Words(dict):
+def stands_alone(word: str) -> bool:
+    """Whether a word between two spaces is encoded as if there were no other text."""
+    return bool(word) and not word[0].isspace() and not word[-1].isspace()
+
+
+class Words(dict):
     """Ids of " " + word by word."""
 
     def __init__(self, encode: Callable[[str], bytes]):
         self.encode = encode
 
     def __missing__(self, word: str) -> bytes:
-        if not word or word[0].isspace() or word[-1].isspace():
+        if not stands_alone(word):
             raise _TouchingSpaces
         ids = self.encode(" " + word)
+        self.remember(word, ids)
+        return ids
+
+    def remember(self, word: str, ids: bytes) -> None:
         if len(word) <= LONGEST_CACHED:
             if len(self) >= CACHED_WORDS:
-                self.clear()
+                # The older half goes; frequent words among it come back soon.
+                for old in list(islice(self, CACHED_WORDS // 2)):
+                    del self[old]
             self[word] = ids
-        return ids
 
 
 class TextEncoder:
     """Text to ids as little-endian unsigned 32-bit integers, by an exact but slower ``encode``."""
 
     def __init__(self, encode: Callable[[str], bytes]):
-        self._encode, self._words = encode, _Words(encode)
+        self._encode, self.words = encode, Words(encode)
 
     def __call__(self, text: str | None) -> bytes:
         if not text:
@@ -70,7 +81,7 @@ class TextEncoder:
         first, *rest = text.split(" ")
         if not first[-1:].isspace():
             try:
-                return b"".join([self._encode(first) if first else b"", *map(self._words.__getitem__, rest)])
+                return b"".join([self._encode(first) if first else b"", *map(self.words.__getitem__, rest)])
             except _TouchingSpaces:
                 pass
         return self._encode(text)

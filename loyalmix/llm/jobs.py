@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loyalmix.llm import (
-    byte_bpe, fingerprints, histogram_packing, main_text, packed_output, phrases, repeated_passages, repetition,
-    simhash, token_alignment, token_lengths, toxicity,
+    byte_bpe, fingerprints, histogram_packing, main_text, packed_output, personal_data, phrases, repeated_passages,
+    repetition, simhash, token_alignment, token_lengths, toxicity,
 )
 
 
@@ -43,10 +43,10 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Token ids of each text and the bytes they decode to, as digests."""
-    rows = _documents(spark, folder).select("doc_id", byte_bpe.encode(F.col("text")).alias("ids"))
-    return rows.select(
-        "doc_id", F.floor(F.length("ids") / 4).alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decode(F.col("ids")), 256).alias("decoded_sha256"),
+    coded = _documents(spark, folder).select("doc_id", byte_bpe.encode_and_decode(F.col("text")).alias("c"))
+    return coded.select(
+        "doc_id", F.floor(F.length("c.ids") / 4).alias("n_tokens"), F.sha2("c.ids", 256).alias("ids_sha256"),
+        F.sha2("c.decoded", 256).alias("decoded_sha256"),
     )
 
 
@@ -123,3 +123,12 @@ def token_alignment_counts(spark: SparkSession, folder: str) -> DataFrame:
     return token_alignment.with_link_counts(aligned.drop("groups")).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
     )
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in each text: what the rules find, and all spans with those the model adds."""
+    documents = _documents(spark, folder)
+    found = documents.select("doc_id", personal_data.find(F.col("text"), personal_data.fit(documents)).alias("f")).select("doc_id", "f.*")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    of_kind = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(of_kind, personal_data.KINDS), F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))
