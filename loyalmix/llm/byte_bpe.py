@@ -12,7 +12,6 @@ Defined results: a null text encodes as an empty one, to no ids.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from functools import lru_cache
 from heapq import heappop, heappush
 from itertools import islice
@@ -29,9 +28,9 @@ from loyalmix.llm.encoders import SPLIT_PATTERN, TextEncoder, little_endian, ran
 WORD_BITS = 8
 LOW_BITS = (1 << WORD_BITS) - 1
 #: Pre-tokens a Python worker remembers, since merging costs more than splitting.
-CACHED_PIECES = 600_000
+CACHED_PIECES = 1_000_000
 #: Pre-tokens merged at a time: as many as the processor's cache holds.
-MERGED_PIECES = 500
+MERGED_PIECES = 1000
 #: Texts whose words are learnt together.
 TEXTS_AHEAD = 500
 #: Parts pre-tokens that are merged together. No token of two bytes or more holds it, as UTF-8 never uses it.
@@ -63,10 +62,20 @@ class Merger:
         codes = np.frombuffer(data, np.uint8).astype(np.int64)
         n = len(data)
         tokens = self.single[codes].tolist()
-        pair = np.append(self.double[codes[:-1] << 8 | codes[1:]], -1).tolist()
+        pair = np.append(self.double[codes[:-1] << 8 | codes[1:]], -1)
+        order = np.argsort(pair, kind="stable")[np.count_nonzero(pair < 0) :]
+        pair = pair.tolist()
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
         rank_of, buckets, words, top = self.ranks.get, self.buckets, self.words, 0
-        waiting = [(rank, i) for i, rank in enumerate(pair) if rank >= 0]
+        # Buckets start as slices of the positions in order of rank.
+        sorted_ranks, positions = np.array(pair)[order], order.tolist()
+        starts = np.flatnonzero(np.diff(sorted_ranks, prepend=-1)).tolist()
+        for rank, lo, hi in zip(sorted_ranks[starts].tolist(), starts, [*starts[1:], len(positions)]):
+            buckets[rank] = positions[lo:hi]
+            word = rank >> WORD_BITS
+            words[word] |= 1 << (rank & LOW_BITS)
+            top |= 1 << word
+        waiting: list[tuple[int, int]] = []
         while waiting or top:
             for new, i in waiting:
                 bucket = buckets[new]
@@ -132,15 +141,12 @@ class BytePairEncoder:
         self._pieces: dict[str, bytes] = {}
         self.encode = TextEncoder(self._encode)
 
-    def learn(self, texts: Iterable[str | None]) -> None:
-        """Encode the new words of some texts together, which is faster than one by one."""
+    def learn(self, words: set[str]) -> None:
+        """Encode the new ones of some words together, which is faster than one by one."""
         if len(self._pieces) > CACHED_PIECES:
             # The older half goes; frequent pre-tokens among it come back with their next text.
             for piece in list(islice(self._pieces, len(self._pieces) // 2)):
                 del self._pieces[piece]
-        words: set[str] = set()
-        for text in texts:
-            words.update((text or "").split(" "))
         split = {word: self._split(" " + word) for word in words.difference(self.encode.words) if stands_alone(word)}
         self._remember(list(set().union(*split.values()).difference(self._pieces)))
         for word, pieces in split.items():
@@ -165,9 +171,10 @@ class BytePairEncoder:
         """Ids of each text; new words are learnt a few texts ahead, while they are remembered."""
         found = []
         for i in range(0, len(texts), TEXTS_AHEAD):
-            some = texts.iloc[i : i + TEXTS_AHEAD].tolist()
-            self.learn(some)
-            found += map(self.encode, some)
+            some = [text or "" for text in texts.iloc[i : i + TEXTS_AHEAD]]
+            split = [text.split(" ") for text in some]
+            self.learn(set().union(*split))
+            found += map(self.encode.join, some, split)
         return pd.Series(found, texts.index, object)
 
     def decode(self, ids: bytes | None) -> bytes:

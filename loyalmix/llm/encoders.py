@@ -76,15 +76,17 @@ class TextEncoder:
         self._encode, self.words = encode, Words(encode)
 
     def __call__(self, text: str | None) -> bytes:
-        if not text:
-            return b""
-        first, *rest = text.split(" ")
+        return self.join(text, text.split(" ")) if text else b""
+
+    def join(self, text: str, words: list[str]) -> bytes:
+        """Ids of a text that has been split at its spaces."""
+        first = words[0]
         if not first[-1:].isspace():
             try:
-                return b"".join([self._encode(first) if first else b"", *map(self.words.__getitem__, rest)])
+                return b"".join([self._encode(first) if first else b"", *map(self.words.__getitem__, islice(words, 1, None))])
             except _TouchingSpaces:
                 pass
-        return self._encode(text)
+        return self._encode(text) if text else b""
 
 
 @lru_cache(maxsize=2)

@@ -1,14 +1,15 @@
 """Phrases whose words occur together more often than apart, mined from a sample and checked in full.
 
-Toivonen's method: a sample proposes frequent phrases. One pass over all texts then counts,
-exactly, the proposed phrases and their negative border: phrases that aren't proposed
-although all their parts are. If a phrase of the border turns out frequent, the sample
-missed it, and another pass counts the longer phrases that it now makes possible. The
-passes end when no border phrase is frequent; the counts are then complete, whatever the
-sample held.
+Toivonen's method: a sample proposes frequent phrases. One pass over all texts then counts
+the proposed phrases and their negative border: phrases that aren't proposed although all
+their parts are. If a phrase of the border turns out frequent, the sample missed it; another
+pass counts it by name, with the longer phrases that it now makes possible. The passes end
+when nothing was missed; the counts are then complete and exact, whatever the sample held.
 
-Which phrases are proposed travels to the tasks as a bitmap of fixed size. Phrases that
-share a bit are counted without need; none is lost by it.
+The border is large and mostly rare, so the first pass counts it by 64-bit hash. A sum below
+the threshold proves that a phrase is rare, whatever shares its hash. Which phrases are
+proposed travels to the tasks as a bitmap of fixed size. Phrases that share a bit are
+counted without need; none is lost by it. Single words always count as proposed.
 
 Defined results: a null text counts as empty; a null language is ``und``. Words are
 separated by spaces and tabs; punctuation and line ends separate pieces, which no phrase
@@ -19,6 +20,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from functools import reduce
 from itertools import count
 
 import numpy as np
@@ -36,10 +38,12 @@ LONGEST = 3
 COVERED_PERCENT = 50
 TOP_PHRASES = 2000
 #: Share of the documents that propose phrases, and how often a phrase must occur there.
-SAMPLE_SHARE = 0.05
+SAMPLE_SHARE = 0.1
 SAMPLE_COUNT = 2
 #: The bitmap has 2 ** 27 bits: 16 MB, however many phrases are proposed.
 BITMAP_LOG2 = 27
+#: Languages whose totals are sent to every task, some 10 MB; more are matched by a shuffle.
+BROADCAST_LANGS = 100_000
 #: Words that a task counts at a time.
 BLOCK_WORDS = 1 << 21
 
@@ -48,14 +52,18 @@ PIECE_END = b"\xff"
 PIECE_ENDS = bytes.maketrans(b".,;:!?\n\v\f\r", PIECE_END * 10)
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
-COUNTS = "lang string, phrase string, size int, slot long, proposed boolean, n long"
-TYPES = [pa.string(), pa.string(), pa.int32(), pa.int64(), pa.bool_(), pa.int64()]
+#: Counts of a phrase by name, or, where ``phrase`` is null, of a phrase known by hash only.
+COUNTS = "hash long, proposed boolean, lang string, phrase string, n long"
+TYPES = [pa.int64(), pa.bool_(), pa.string(), pa.string(), pa.int64()]
+
+
+COUNT_KEYS = ["hash", "proposed", "lang", "phrase"]
 
 
 def rows_of(*columns) -> pa.RecordBatch:
     """Counts as a batch of rows; the columns are those of ``COUNTS``."""
     arrays = [pa.array(values, kind) for values, kind in zip(columns, TYPES)]
-    return pa.RecordBatch.from_arrays(arrays, [name.split()[0] for name in COUNTS.split(", ")])
+    return pa.RecordBatch.from_arrays(arrays, [*COUNT_KEYS, "n"])
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -64,45 +72,50 @@ def words_of(text: str | None) -> list[bytes]:
     return [*spaced.split(), PIECE_END]
 
 
+def slots_of(hashes: np.ndarray) -> np.ndarray:
+    """The place of each phrase in a bitmap."""
+    return hashes >> np.uint64(64 - BITMAP_LOG2)
+
+
 class Bitmap:
-    """A set of phrases, known by one bit each. Without bits it holds every phrase."""
+    """A set of phrases, known by one bit each."""
 
     def __init__(self, bits: np.ndarray | None = None):
-        self.bits = bits
+        self.bits = np.zeros(1 << (BITMAP_LOG2 - 6), np.uint64) if bits is None else bits
 
-    def __call__(self, slots: np.ndarray) -> np.ndarray:
-        if self.bits is None:
-            return np.ones(len(slots), bool)
-        return (self.bits[slots >> 6] >> (slots & 63).astype(np.uint64) & np.uint64(1)).astype(bool)
+    def __call__(self, hashes: np.ndarray) -> np.ndarray:
+        slots = slots_of(hashes)
+        return (self.bits[slots >> np.uint64(6)] >> (slots & np.uint64(63)) & np.uint64(1)).astype(bool)
 
     def __or__(self, other: Bitmap) -> Bitmap:
         return Bitmap(self.bits | other.bits)
 
 
-def bitmap(slots: DataFrame) -> Bitmap:
-    """The bitmap of a column ``slot``. The driver gets the bitmap's words, not the phrases."""
-    packed = slots.groupBy(F.shiftright("slot", 6).alias("at")).agg(
+def bitmap(phrases: DataFrame) -> Bitmap:
+    """The bitmap of a column ``hash``. The driver gets the bitmap's words, not the phrases."""
+    slot = F.shiftrightunsigned("hash", 64 - BITMAP_LOG2)
+    packed = phrases.select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).alias("at")).agg(
         F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 as int))")).alias("word")
     ).toArrow()
-    bits = np.zeros(1 << (BITMAP_LOG2 - 6), np.uint64)
-    bits[packed["at"].to_numpy()] = packed["word"].to_numpy().view(np.uint64)
-    return Bitmap(bits)
+    found = Bitmap()
+    found.bits[packed["at"].to_numpy()] = packed["word"].to_numpy().view(np.uint64)
+    return found
 
 
 def count_block(
-    ids: np.ndarray, names: list[tuple[str, bytes]], known: Bitmap, fresh: Bitmap | None, longest: int
+    ids: np.ndarray, names: list[tuple[str, bytes]], known: Bitmap | None, fresh: Bitmap | None, longest: int
 ) -> Iterator[pa.RecordBatch]:
     """Count the phrases of a block of words whose parts are all in ``known``.
 
-    ``ids`` numbers the words in ``names``; 0 ends a piece. With ``fresh``, only phrases
-    with a part in it are returned: the others have been counted before.
+    ``ids`` numbers the words in ``names``; 0 ends a piece. Phrases in ``known`` are counted
+    by name, the border by hash. With ``fresh``, only phrases that are in it or have a part
+    in it are counted, all by name. Without ``known``, all phrases are counted by hash.
     """
     hashes = np.array([xxh64_intdigest(word, hash_of_lang(lang)) for lang, word in names], np.uint64)
     total = len(names)
     keys, bound, chain = ids, total, hashes[ids]
     # Of the phrase at each position: whether all its parts are known, and whether any is fresh.
-    part_known = ids > 0
-    part_fresh = np.full(len(ids), fresh is None)
+    part_known, part_fresh = ids > 0, np.zeros(len(ids), bool)
     for size in range(1, longest + 1):
         if size > 1:
             if bound * total >= 1 << 63:
@@ -110,22 +123,23 @@ def count_block(
                 bound = len(found)
             keys = keys[:-1] * total + ids[size - 1 :]
             bound *= total
-            chain = chain[:-1] * MIX ^ hashes[ids[size - 1 :]]
+            chain = (chain[:-1] ^ chain[:-1] >> np.uint64(32)) * MIX ^ hashes[ids[size - 1 :]]
             part_known = part_known[:-1] & part_known[1:]
             part_fresh = part_fresh[:-1] | part_fresh[1:]
         at = np.flatnonzero(part_known)
-        slots = (chain[at] * MIX >> np.uint64(64 - BITMAP_LOG2)).astype(np.int64)
-        proposed = known(slots)
-        wanted = np.flatnonzero(part_fresh[at])
+        mixed = (chain[at] ^ chain[at] >> np.uint64(32)) * MIX
+        proposed = np.ones(len(at), bool) if size == 1 or known is None else known(mixed)
+        if fresh is not None and size > 1:
+            part_fresh[at] |= fresh(mixed)
+        wanted = np.arange(len(at)) if fresh is None else np.flatnonzero(part_fresh[at])
         _, first, n = np.unique(keys[at[wanted]], return_index=True, return_counts=True)
         first = wanted[first]
-        starts = at[first].tolist()
-        phrases = [b" ".join([names[i][1] for i in ids[p : p + size].tolist()]).decode() for p in starts]
-        langs = [names[i][0] for i in ids[at[first]].tolist()]
-        yield rows_of(langs, phrases, np.full(len(n), size), slots[first], proposed[first], n)
+        named = np.full(len(first), known is not None) if fresh is not None else proposed[first] & (known is not None)
+        starts = [p if name else -1 for p, name in zip(at[first].tolist(), named.tolist())]
+        phrases = [None if p < 0 else b" ".join([names[i][1] for i in ids[p : p + size].tolist()]).decode() for p in starts]
+        langs = [None if p < 0 else names[i][0] for p, i in zip(starts, ids[at[first]].tolist())]
+        yield rows_of(mixed[first].view(np.int64), proposed[first], langs, phrases, n)
         part_known[at] = proposed
-        if fresh is not None:
-            part_fresh[at] |= fresh(slots)
 
 
 def hash_of_lang(lang: str) -> int:
@@ -133,13 +147,12 @@ def hash_of_lang(lang: str) -> int:
 
 
 def count_phrases(
-    documents: DataFrame, known: Bitmap = Bitmap(), fresh: Bitmap | None = None, longest: int = LONGEST
+    documents: DataFrame, known: Bitmap | None, fresh: Bitmap | None = None, longest: int = LONGEST
 ) -> DataFrame:
-    """Exact counts of all phrases whose parts are in ``known`` (and one of them in ``fresh``).
+    """Counts over all texts, as ``count_block`` makes them for a block of words.
 
-    ``documents`` has ``lang`` and ``text``. ``proposed`` tells whether the phrase itself is
-    in ``known``. A row of size 0 has each language's number of words. Every block of words
-    is counted before its phrases are shuffled.
+    ``documents`` has ``lang`` and ``text``. The row with an empty phrase has a language's
+    number of words. Every block is counted before its phrases are shuffled.
     """
 
     def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,8 +162,7 @@ def count_phrases(
                 for word, number in words.items():
                     names[number] = (lang, word)
             yield from count_block(np.concatenate(pieces), names, known, fresh, longest)
-            none = [0] * len(totals)
-            yield rows_of(list(totals), [""] * len(totals), none, none, [False] * len(totals), list(totals.values()))
+            yield rows_of([0] * len(totals), [True] * len(totals), list(totals), [""] * len(totals), list(totals.values()))
 
         def new() -> tuple:
             numbers = count(1)
@@ -173,7 +185,7 @@ def count_phrases(
             yield from flush()
 
     counted = documents.select("lang", "text").mapInArrow(blocks, COUNTS)
-    return counted.groupBy("lang", "phrase", "size", "slot", "proposed").agg(F.sum("n").alias("n"))
+    return counted.groupBy(*COUNT_KEYS).agg(F.sum("n").alias("n"))
 
 
 def frequent_phrases(
@@ -184,23 +196,21 @@ def frequent_phrases(
     ``lang``, ``phrase``, ``size``, ``n``. Rows of size 0 have the languages' numbers of words."""
     checkpoint_root(documents.sparkSession)
     rows = documents.select(F.coalesce(lang, F.lit("und")).alias("lang"), F.col(text).alias("text"))
-    seen = count_phrases(rows.sample(sample, seed=1), longest=longest).where(F.col("n") >= SAMPLE_COUNT)
-    known, fresh = bitmap(seen.where("size > 0")), None
-    passes = []
+    seen = count_phrases(rows.sample(sample, seed=1), None, longest=longest)
+    known, fresh, passes = bitmap(seen.where((F.col("n") >= SAMPLE_COUNT) & F.col("phrase").isNull())), None, []
+    size = F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))
     while True:
-        found = count_phrases(rows, known, fresh, longest).where((F.col("n") >= least) | (F.col("size") == 0))
-        found = found.checkpoint()
-        passes.append(found if fresh is None else found.where("size > 0"))
-        missed = found.where((F.col("size") > 0) & (F.col("size") < longest) & ~F.col("proposed"))
+        found = count_phrases(rows, known, fresh, longest).where((F.col("n") >= least) | (F.col("phrase") == "")).checkpoint()
+        passes.append(found.where(F.col("phrase").isNotNull()))
+        # Of phrases with a name, only those that could be part of a longer one matter here.
+        missed = found.where(~F.col("proposed") & (F.col("phrase").isNull() | (size < longest)))
         if missed.isEmpty():
             break
         fresh = bitmap(missed)
         known = known | fresh
-    every = passes[0]
-    for more in passes[1:]:
-        every = every.unionByName(more)
     # Phrases that share a bit with a missed one are counted again, with the same count.
-    return every.groupBy("lang", "phrase", "size").agg(F.max("n").alias("n"))
+    counts = reduce(DataFrame.unionByName, passes).groupBy("lang", "phrase").agg(F.max("n").alias("n"))
+    return counts.select("lang", "phrase", size.alias("size"), "n")
 
 
 def _part(start: Column | int, length: Column | int) -> Column:
@@ -259,8 +269,8 @@ def collocations(
     kept = without_covered(phrase_scores(frequent))
     placed = with_position(kept, "lang", F.desc("score"), F.desc("a"), "phrase", name="place")
     starts = placed.groupBy("lang").agg(F.min("place").alias("start"))
-    totals = frequent.where("size = 0").select("lang", "n")
-    return (
-        placed.join(starts, "lang").withColumn("rank", F.col("place") - F.col("start") + 1).where(F.col("rank") <= top)
-        .join(totals, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
-    )
+    langs = starts.join(frequent.where("size = 0").select("lang", "n"), "lang").checkpoint()
+    if langs.count() <= BROADCAST_LANGS:
+        langs = F.broadcast(langs)
+    rank = (F.col("place") - F.col("start") + 1).alias("rank")
+    return placed.join(langs, "lang").where(rank <= top).select("lang", rank, "phrase", "a", "l", "r", "n", "score")

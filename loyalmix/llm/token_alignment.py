@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loyalmix.llm.encoders import rank_path, read_ranks, text_encoder
+from loyalmix.llm.encoders import TextEncoder, little_endian, rank_path, read_ranks, text_encoder
 from loyalmix.storage import checkpoint_root
 
 PIECE_FILE = "piece_bpe_32k.model"
@@ -76,7 +76,9 @@ def piece_side(path: str) -> Side:
         bytes([int(model.id_to_piece(i)[3:-1], 16)]) if model.is_byte(i) else model.id_to_piece(i).replace("▁", " ").encode()
         for i in range(model.get_piece_size())
     ]
-    return Side(lambda texts: [np.array(ids, np.uint32) for ids in model.encode(texts, num_threads=1)], pieces)
+    # No piece holds a space after something else, so words are encoded alone and remembered.
+    encode = TextEncoder(lambda spaced: little_endian(model.encode(spaced[1:])))
+    return Side(lambda texts: [np.frombuffer(encode(" " + t), "<u4") for t in texts], pieces)
 
 
 def overlaps(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
@@ -104,8 +106,8 @@ def align_block(texts: list[str | None], first: Side, second: Side) -> list[pa.A
     ids = [side.encode([t or "" for t in texts]) for side in (first, second)]
     none = np.array([], np.uint32)
     for i, text in enumerate(texts):
-        spelt = (" " + text).encode() if text else b""
-        if not text or not all(side.spells(found[i], spelt) for side, found in zip((first, second), ids)):
+        # The first side has a token for every byte, so it spells any text.
+        if not text or not second.spells(ids[1][i], (" " + text).encode()):
             ids[0][i] = ids[1][i] = none
     a, b = tokens_of(ids[0], first), tokens_of(ids[1], second)
     pairs = overlaps(a, b)

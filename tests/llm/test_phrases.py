@@ -60,12 +60,16 @@ def test_collocations_equal_a_plain_count_whatever_the_sample_holds(spark, sampl
     assert sorted(map(tuple, got)) == _plain(rows, 5, 12)
 
 
-def test_small_blocks_and_long_words_change_nothing(spark):
+def test_a_block_counts_proposed_phrases_by_name_and_their_border_by_hash():
     ids = [1, 2, 1, 2, 0, 2, 1, 2]
     names = [("", b""), ("en", b"a"), ("en", b"b")]
-    frames = phrases.count_block(np.array(ids), names, phrases.Bitmap(), None, 3)
-    got = {r["phrase"]: r["n"] for f in frames for r in f.to_pylist()}
-    assert got == {"a": 3, "b": 4, "a b": 3, "b a": 2, "a b a": 1, "b a b": 2}
+    every = phrases.Bitmap(np.full(1 << (phrases.BITMAP_LOG2 - 6), -1).view(np.uint64))
+    for known, want in ((every, {"a": 3, "b": 4, "a b": 3, "b a": 2, "a b a": 1, "b a b": 2}), (phrases.Bitmap(), {"a": 3, "b": 4, None: 5})):
+        got = Counter()
+        for batch in phrases.count_block(np.array(ids), names, known, None, 3):
+            for row in batch.to_pylist():
+                got[row["phrase"]] += row["n"]
+        assert got == want
 
 
 def test_large_counts_are_exact(spark):
