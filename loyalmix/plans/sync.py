@@ -2,16 +2,17 @@
 
 Layout under a tables folder ``root``:
 
-* ``root/store_daily``   - Parquet partitioned by ``biz_date``, key (biz_date, shop_code)
-* ``root/overall_daily`` - Parquet partitioned by ``biz_date``, key biz_date
+* ``root/store_daily``   - Parquet partitioned by month, key (biz_date, shop_code)
+* ``root/overall_daily`` - Parquet partitioned by month, key biz_date
 * ``root/sync_log``      - append-only Parquet, one row per run
 
 A sync recomputes the store-days of a local date window from the order source and
-*upserts* them: touched date partitions are rewritten with the batch rows plus the
-stored rows the batch does not replace (an anti join), so nothing is ever deleted and
-untouched dates are never rewritten. Writes go overall_daily, then store_daily (which
-carries the high-water mark), then the log, so a run stopped part-way is repaired by
-running again.
+*upserts* them: the months it touches are rewritten with the batch rows plus the stored
+rows the batch does not replace (an anti join), so nothing is deleted and other months are
+neither read nor written. ``changed_orders_sync`` picks the store-days by when their orders
+changed instead, and also removes those that no order backs any more. Writes go
+overall_daily, then store_daily (which carries the high-water mark), then the log, so a run
+stopped part-way is repaired by running again.
 """
 
 from __future__ import annotations
@@ -23,19 +24,19 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from loyalmix import config, schemas
-from loyalmix.functions.expressions import local_midnight_utc, ntz_literal, parse_time
+from loyalmix.functions.expressions import business_date, local_midnight_utc, ntz_literal, parse_time
 from loyalmix.operators.sales import (
-    STORE_DAILY_BATCH_COLUMNS,
     enrich_store_days,
     overall_from_store_days,
     qualifying_orders,
     store_day_sums,
 )
 from loyalmix.sources.dimensions import Dimensions, checked, read_dimensions
-from loyalmix.sources.orders import read_orders, table_path
-from loyalmix.storage import folder_names
+from loyalmix.sources.orders import read_orders, restrict_orders, table_path
+from loyalmix.storage import checkpoint_root, folder_names
 
 # ---- table locations and I/O -----------------------------------------------------------------------
 
@@ -76,7 +77,7 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 def partition_values(spark: SparkSession, path: str, partition: str) -> set[str]:
     """The stored values of a table's partition column, from the names of its folders."""
-    start = f"{partition}="
+    start = f"{partition}="  # how Spark names the folders of a partitioned table
     return {name.removeprefix(start) for name in folder_names(spark, path) if name.startswith(start)}
 
 
@@ -86,7 +87,9 @@ def read_partitions(spark: SparkSession, path: str, schema, partition: str, valu
     found = [f"{path}/{partition}={v}" for v in values if str(v) in stored]
     if not found:
         return None
-    return spark.read.schema(schema).option("basePath", path).parquet(*found).select(*[f.name for f in schema.fields])
+    columns = [f.name for f in schema.fields]
+    typed = schema if partition in columns else StructType([*schema.fields, StructField(partition, StringType())])
+    return spark.read.schema(typed).option("basePath", path).parquet(*found).select(*columns)
 
 
 def read_store_daily(spark: SparkSession, tables: DailyTables) -> DataFrame | None:
@@ -101,9 +104,22 @@ def read_sync_log(spark: SparkSession, tables: DailyTables) -> DataFrame | None:
     return read_table(spark, tables.sync_log, schemas.SYNC_LOG)
 
 
-def _write_partitioned(df: DataFrame, path: str, mode: str) -> None:
-    # One task writes each date partition, so each date is one file.
-    df.repartition("biz_date").write.mode(mode).partitionBy("biz_date").parquet(path)
+MONTH = "month"
+
+
+def month_of(date: dt.date) -> str:
+    """The name of a date's partition in the daily tables."""
+    return date.strftime("%Y-%m")
+
+
+def _with_month(df: DataFrame) -> DataFrame:
+    return df.withColumn(MONTH, F.date_format("biz_date", "yyyy-MM"))
+
+
+def _write_by_month(df: DataFrame, path: str, mode: str) -> None:
+    # The rebalance gives each month one file, and more only where a month is large.
+    writer = _with_month(df).hint("rebalance", MONTH).write.mode(mode)
+    writer.option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(path)
 
 
 def init_tables(spark: SparkSession, tables: DailyTables) -> None:
@@ -115,8 +131,10 @@ def init_tables(spark: SparkSession, tables: DailyTables) -> None:
     ):
         if not table_exists(spark, path):
             empty = spark.createDataFrame([], schema)
-            writer = empty.write.mode("append")
-            (writer.partitionBy("biz_date") if partitioned else writer).parquet(path)
+            if partitioned:
+                _write_by_month(empty, path, "append")
+            else:
+                empty.write.mode("append").parquet(path)
 
 
 def upsert_partitions(
@@ -168,9 +186,35 @@ def upsert_by_date(
     batch: DataFrame,
     keys: list[str],
     touched: list[dt.date] | None = None,
+    replaced: DataFrame | None = None,
 ) -> None:
-    """Upsert into a table partitioned by ``biz_date``; only touched dates are rewritten."""
-    upsert_partitions(spark, path, schema, batch, keys, "biz_date", touched)
+    """Upsert into a daily table; only the months of the ``touched`` dates are read and written.
+
+    Stored rows whose key is in ``replaced`` give way to the batch. By default these are the
+    batch's own keys; more keys delete rows that the batch has no successor for. The batch
+    must be deterministic (derived from a checkpoint), since it may be read more than once.
+    """
+    if touched is None:
+        touched = [r[0] for r in batch.select("biz_date").distinct().collect()]
+    months = sorted({month_of(date) for date in touched})
+    if not months:
+        return
+    columns = [f.name for f in schema.fields]
+    rows = batch.select(*columns)
+    existing = read_partitions(spark, path, schema, MONTH, months)
+    if existing is not None:
+        gone = (batch if replaced is None else replaced).select(*keys)
+        rows = existing.join(gone, keys, "left_anti").select(*columns).unionByName(rows)
+    emptied = []
+    if existing is not None and replaced is not None:
+        # An overwrite leaves months alone that it has no row for, so these are emptied apart.
+        left = {r[0] for r in _with_month(rows).select(MONTH).distinct().collect()}
+        emptied = [m for m in months if m not in left]
+    _write_by_month(rows, path, "overwrite")
+    stored = partition_values(spark, path, MONTH) if emptied else set()
+    for month in emptied:
+        if month in stored:
+            spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{path}/{MONTH}={month}")
 
 
 def append_log_row(spark: SparkSession, tables: DailyTables, row: dict) -> None:
@@ -253,19 +297,23 @@ def adopt_prior_tables(spark: SparkSession, source_root: str, tables: DailyTable
     if not table_exists(spark, tables.sync_log):
         adopt_sync_log(log).coalesce(1).write.mode("append").parquet(tables.sync_log)
     if not table_exists(spark, tables.overall_daily):
-        _write_partitioned(adopt_overall_daily(overall), tables.overall_daily, "append")
+        _write_by_month(adopt_overall_daily(overall), tables.overall_daily, "append")
     if not table_exists(spark, tables.store_daily):
-        _write_partitioned(adopt_store_daily(store), tables.store_daily, "append")
+        _write_by_month(adopt_store_daily(store), tables.store_daily, "append")
 
 
 # ---- window resolution -----------------------------------------------------------------------------------
 
 
 def high_water_mark(spark: SparkSession, tables: DailyTables) -> dt.date | None:
-    """The largest stored biz_date; None for a missing or empty table. Each stored date is
-    a folder, so the names tell and no file is read."""
-    dates = partition_values(spark, tables.store_daily, "biz_date")
-    return max(map(dt.date.fromisoformat, dates), default=None)
+    """The largest stored biz_date; None for a missing or empty table. Only the newest month
+    that has rows is read."""
+    for month in sorted(partition_values(spark, tables.store_daily, MONTH), reverse=True):
+        rows = read_partitions(spark, tables.store_daily, schemas.STORE_DAILY, MONTH, [month])
+        latest = rows.agg(F.max("biz_date")).first()[0]
+        if latest is not None:
+            return latest
+    return None
 
 
 def resolve_sync_window(
@@ -478,6 +526,90 @@ def full_sync(
     return sync_window(spark, source_root, tables, date_from, date_to, now, dims=dims, orders=orders)
 
 
+# ---- syncs driven by changes -----------------------------------------------------------------------------
+
+
+def due_store_days(orders: DataFrame, stored: DataFrame | None, since: dt.date = config.SYNC_EPOCH) -> DataFrame:
+    """Store-days to compute again: ``biz_date``, ``shop_code``.
+
+    A store-day is due if one of its orders, whatever its status, changed after the stored
+    row's ``synced_at``, or if it has qualifying orders and no stored row.
+    """
+    counts = restrict_orders(orders, since).where(F.col("shop_code").isNotNull()).groupBy(
+        business_date("created_at").alias("biz_date"), "shop_code"
+    ).agg(
+        F.max("updated_at").alias("changed_at"),
+        F.bool_or(F.coalesce((F.col("status") == config.COMPLETED_STATUS), F.lit(False))).alias("completed"),
+    )
+    new = F.col("completed") & ~F.col("shop_code").isin(*config.EXCLUDED_SHOP_CODES)
+    if stored is None:
+        return counts.where(new).select("biz_date", "shop_code")
+    known = stored.select("biz_date", "shop_code", F.col("synced_at").alias("stored_at"))
+    changed = F.when(F.col("stored_at").isNull(), new).otherwise(F.col("changed_at") > F.col("stored_at"))
+    return counts.join(known, ["biz_date", "shop_code"], "left").where(changed).select("biz_date", "shop_code")
+
+
+def changed_orders_sync(
+    spark: SparkSession,
+    source_root: str,
+    tables: DailyTables,
+    now: dt.datetime,
+    dims: Dimensions | None = None,
+    orders: DataFrame | None = None,
+    since: dt.date = config.SYNC_EPOCH,
+) -> int:
+    """Bring every store-day up to date whose orders changed since it was computed.
+
+    Late, cancelled and refunded orders thus reach days that the nightly window has passed.
+    A due store-day gets its row from all its orders, or loses it if none qualifies; the
+    chain-wide rows of its date are computed again. Two scans of the orders: three columns
+    of all to find what is due, then the due dates alone. Returns the number of due
+    store-days. With ``now`` later than every change, a second run finds none.
+    """
+    dims = _checked_dims(spark, source_root, dims)
+    if orders is None:
+        orders = spark.read.schema(schemas.ORDERS).parquet(table_path(source_root, "kiosk_orders"))
+    init_tables(spark, tables)
+    checkpoint_root(spark)
+    due = due_store_days(orders, read_store_daily(spark, tables), since).checkpoint()
+    # At most one date for each day of the history.
+    dates = sorted(r[0] for r in due.select("biz_date").distinct().collect())
+    if not dates:
+        return 0
+    qualifying = qualifying_orders(orders, dates[0], dates[-1] + dt.timedelta(days=1))
+    sums = store_day_sums(qualifying.where(F.col("biz_date").isin(dates))).checkpoint()
+    stamp = ntz_literal(now).alias("synced_at")
+    overall = normalize_overall(overall_from_store_days(sums)).select("*", stamp)
+    days = spark.createDataFrame([(d,) for d in dates], "biz_date date")
+    upsert_by_date(spark, tables.overall_daily, schemas.OVERALL_DAILY, overall, ["biz_date"], dates, days)
+    rows = enrich_store_days(sums.join(due, ["biz_date", "shop_code"], "left_semi"), dims).select("*", stamp)
+    upsert_by_date(spark, tables.store_daily, schemas.STORE_DAILY, rows, ["biz_date", "shop_code"], dates, due)
+    return due.count()
+
+
+def sliced_backfill(
+    spark: SparkSession,
+    source_root: str,
+    tables: DailyTables,
+    slices: Iterable[tuple[dt.date, dt.datetime]],
+    dims: Dimensions | None = None,
+    orders: DataFrame | None = None,
+) -> list[SyncRun]:
+    """Load a long history in slices, each up to an exclusive end date and with its own run time.
+
+    The first slice starts at the epoch, each later one at the last stored date, so a
+    backfill that stopped continues where its tables are: slices that end on or before the
+    stored date are passed over. The choice of slices changes only ``synced_at``.
+    """
+    dims = _checked_dims(spark, source_root, dims)
+    runs = []
+    for end, now in slices:
+        date_from, date_to = resolve_sync_window(high_water_mark(spark, tables), end, end=end)
+        if date_from < date_to:
+            runs.append(sync_window(spark, source_root, tables, date_from, date_to, now, dims=dims, orders=orders))
+    return runs
+
+
 # ---- nights --------------------------------------------------------------------------------------------
 
 

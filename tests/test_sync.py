@@ -156,12 +156,17 @@ def test_stopped_adoption_is_completed(spark, workdir, written):
         assert sorted(map(str, read(spark, tables).collect())) == sorted(map(str, read(spark, whole).collect()))
 
 
-def test_an_upsert_reads_only_the_dates_it_touches(spark, workdir):
-    _, tables = synced(spark, workdir)
-    dates = [dt.date(2026, 6, 4), dt.date(2026, 6, 9)]
-    files = sync.read_partitions(spark, tables.store_daily, schemas.STORE_DAILY, "biz_date", dates).inputFiles()
-    assert files and all("biz_date=2026-06-04" in f for f in files)
-    assert sync.read_partitions(spark, tables.store_daily, schemas.STORE_DAILY, "biz_date", dates[1:]) is None
+def test_an_upsert_reads_and_writes_only_the_months_it_touches(spark, workdir):
+    source, tables = synced(spark, workdir, ORDERS + [order(20, "2026-05-03 02:00:00", "TWI001", "20", 5, None)])
+    sync.sync_window(spark, source, tables, dt.date(2026, 5, 1), dt.date(2026, 6, 1), NOW)
+    table = lambda: {f for f in sync.read_store_daily(spark, tables).inputFiles()}
+    before = table()
+    june = sync.read_partitions(spark, tables.store_daily, schemas.STORE_DAILY, sync.MONTH, ["2026-06", "2026-07"])
+    assert len(before) == 2 and set(june.inputFiles()) == {f for f in before if "month=2026-06" in f}
+    sync.incremental_sync(spark, source, tables, TODAY, NOW)
+    assert {f for f in before & table()} == {f for f in before if "month=2026-05" in f}
+    assert len(sync.read_overall_daily(spark, tables).inputFiles()) == 2
+    assert sync.read_partitions(spark, tables.store_daily, schemas.STORE_DAILY, sync.MONTH, ["2026-07"]) is None
 
 
 def test_every_mode_honours_the_end_date(spark, workdir):
@@ -239,3 +244,71 @@ def test_nightly_job_rejects_bad_modes_before_writing(spark, workdir):
         daily_jobs.nightly_sync_and_export(spark, root, mode="window", start=dt.date(2026, 2, 1),
                                            tables_root=f"{workdir}/t")
     assert not os.path.exists(f"{workdir}/t")
+
+
+# ---- syncs driven by changes ------------------------------------------------------------------------------
+
+
+def test_changed_orders_reach_days_the_window_has_passed(spark, workdir):
+    source, tables = synced(spark, workdir)
+    late = "2026-06-05 03:00:00"
+    changed = [o for o in ORDERS if o[0] not in (5, 6, 11)] + [
+        order(5, "2026-06-01 04:00:00", "TWI002", "90", 50, "", updated=late),  # cancelled
+        order(6, "2026-06-01 05:00:00", "TWI002", "30", 50, "  ", updated=late),  # refunded
+        order(11, "2026-06-02 02:00:00", "TWI010", "20", 0, "M5"),
+        order(16, "2026-06-02 03:00:00", "TWI001", "20", 60, None, updated=late),  # late
+    ]
+    write_source(spark, source, orders=changed)
+    before, now = store_rows(spark, tables), dt.datetime(2026, 6, 5, 17)
+    assert sync.changed_orders_sync(spark, source, tables, now, since=dt.date(2026, 6, 1)) == 3
+    after = store_rows(spark, tables)
+    assert ("2026-06-01", "TWI002") not in after
+    assert after[("2026-06-02", "TWI001")] == (D(160), D(100), 62.5, 2, now)
+    assert after[("2026-06-05", "TWI001")][4] == now  # had no row yet
+    kept = set(before) - {("2026-06-01", "TWI002"), ("2026-06-02", "TWI001")}
+    assert {k: after[k] for k in kept} == {k: before[k] for k in kept}
+    overall = {str(r.biz_date): (r.total_amount, r.order_count, r.synced_at) for r in sync.read_overall_daily(spark, tables).collect()}
+    assert overall["2026-06-01"] == (D(340), 3, now) and overall["2026-06-04"][2] == NOW
+    assert sync.changed_orders_sync(spark, source, tables, now + dt.timedelta(days=1), since=dt.date(2026, 6, 1)) == 0
+    assert store_rows(spark, tables) == after
+
+
+def test_a_month_may_lose_all_its_rows(spark, workdir):
+    only = [order(1, "2026-05-03 02:00:00", "TWI001", "20", 5, None), order(2, "2026-06-03 02:00:00", "TWI001", "20", 5, None)]
+    source = write_source(spark, f"{workdir}/source", orders=only)
+    tables = sync.DailyTables(f"{workdir}/tables")
+    sync.changed_orders_sync(spark, source, tables, NOW)
+    assert len(store_rows(spark, tables)) == 2
+    gone = [only[0], order(2, "2026-06-03 02:00:00", "TWI001", "90", 5, None, updated="2026-06-05 02:00:00")]
+    write_source(spark, source, orders=gone)
+    sync.changed_orders_sync(spark, source, tables, NOW + dt.timedelta(days=1))
+    assert list(store_rows(spark, tables)) == [("2026-05-03", "TWI001")]
+    assert sync.read_overall_daily(spark, tables).count() == 1
+    assert sync.high_water_mark(spark, tables) == dt.date(2026, 5, 3)
+
+
+def test_changes_are_not_synced_with_repeated_keys(spark, workdir):
+    source = write_source(spark, f"{workdir}/source", shop=SHOP + [("TWI002", "Twice")])
+    tables = sync.DailyTables(f"{workdir}/tables")
+    with pytest.raises(DimensionKeyError):
+        sync.changed_orders_sync(spark, source, tables, NOW)
+    assert sync.read_store_daily(spark, tables) is None
+
+
+def test_slices_change_only_the_time_of_the_run(spark, workdir):
+    source = write_source(spark, f"{workdir}/source")
+    ends = [dt.date(2026, 6, 2), dt.date(2026, 6, 3), dt.date(2026, 6, 6)]
+    slices = [(end, NOW + dt.timedelta(hours=i)) for i, end in enumerate(ends)]
+    whole, cut, stopped = (sync.DailyTables(f"{workdir}/{name}") for name in ("whole", "cut", "stopped"))
+    sync.sliced_backfill(spark, source, whole, slices[-1:])
+    runs = sync.sliced_backfill(spark, source, cut, slices)
+    assert [(r.date_from, r.date_to) for r in runs] == [
+        (dt.date(2026, 1, 1), ends[0]), (dt.date(2026, 6, 1), ends[1]), (dt.date(2026, 6, 2), ends[2]),
+    ]
+    sync.sliced_backfill(spark, source, stopped, slices[:2])
+    sync.sliced_backfill(spark, source, stopped, slices)  # continued after a stop
+    rows = store_rows(spark, cut)
+    assert {k: v[:4] for k, v in rows.items()} == {k: v[:4] for k, v in store_rows(spark, whole).items()}
+    assert {k: v[:4] for k, v in rows.items()} == {k: v[:4] for k, v in store_rows(spark, stopped).items()}
+    assert rows[("2026-06-01", "TWI001")][4] == slices[1][1] and rows[("2026-06-02", "TWI001")][4] == slices[2][1]
+    assert sync.read_sync_log(spark, cut).count() == 3
