@@ -42,6 +42,13 @@ def ntz_literal(value: dt.datetime) -> Column:
     return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
 
 
+def micros_of(ts: ColumnOrName) -> Column:
+    """Microseconds since 1970 of a naive-UTC timestamp, whatever the session time zone."""
+    c = _col(ts)
+    seconds = F.unix_date(F.to_date(c)).cast("long") * 86_400 + F.hour(c) * 3600 + F.minute(c) * 60
+    return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), c) * 1_000_000).cast("long")
+
+
 def calendar_days(start: dt.date, end: dt.date) -> int:
     """Inclusive number of calendar days between two dates, at least 1."""
     return max(1, (end - start).days + 1)

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from loyalmix import config
 from loyalmix.schemas import AMOUNT
 from loyalmix.functions.expressions import mix_band, store_type_label
-from loyalmix.operators.sales import resum_aggregates, with_ratio
+from loyalmix.operators.sales import resum_aggregates, store_range_sums, with_ratio
 from loyalmix.operators.stores import kpi_aggregates, weighted_mix
+from loyalmix.storage import checkpoint_root
 
 
 def type_daily_mix(store_days: DataFrame) -> DataFrame:
@@ -116,3 +117,31 @@ def approx_mix_quantiles(
         F.posexplode(F.arrays_zip(F.array(*[F.lit(p) for p in probs]).alias("p"), F.col("q")))
     ).select(F.col("col.p").alias("p"), F.col("col.q").alias("value"))
 
+
+
+def mix_change_drivers(orders_a: DataFrame, orders_b: DataFrame) -> DataFrame:
+    """Each store's part in the change of the chain's member share between two sets of orders.
+
+    ``effect`` is in percentage points and adds up to the whole change. ``mix_effect`` is what
+    the store's own share changed, at its mean weight; ``weight_effect`` is the rest, from
+    stores gaining or losing weight. All are NULL if either set has no sales.
+    """
+    sums = [
+        store_range_sums(orders).select("shop_code", F.col("total_amount").alias(f"total_{x}"), F.col("member_amount").alias(f"member_{x}"))
+        for x, orders in (("a", orders_a), ("b", orders_b))
+    ]
+    names = ["total_a", "member_a", "total_b", "member_b"]
+    checkpoint_root(orders_a.sparkSession)
+    stores = sums[0].join(sums[1], "shop_code", "full_outer").select(
+        "shop_code", *[F.coalesce(n, F.lit(0)).cast(AMOUNT).alias(n) for n in names]
+    ).checkpoint()
+    total_a, member_a, total_b, member_b = (float(x or 0) for x in stores.agg(*[F.sum(n) for n in names]).first())
+    if not total_a or not total_b:
+        return stores.select("*", *[F.lit(None).cast("double").alias(n) for n in ("effect", "mix_effect", "weight_effect")])
+    share = 50 * (member_a / total_a + member_b / total_b)
+    t_a, m_a, t_b, m_b = (F.col(n).cast("double") for n in names)
+    weight_a, weight_b = t_a / total_a, t_b / total_b
+    effect = 100 * (m_b / total_b - m_a / total_a) - share * (weight_b - weight_a)
+    own = F.when((t_a == 0) | (t_b == 0), F.lit(0.0)).otherwise(50 * (weight_a + weight_b) * (F.try_divide(m_b, t_b) - F.try_divide(m_a, t_a)))
+    rounded = lambda c, name: (F.round(c, 6) + 0.0).alias(name)
+    return stores.select("*", rounded(effect, "effect"), rounded(own, "mix_effect"), rounded(effect - own, "weight_effect"))

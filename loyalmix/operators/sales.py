@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loyalmix import config
@@ -204,3 +204,29 @@ def require_dates(start: dt.date | None, end: dt.date | None) -> tuple[dt.date,
     if start is None or end is None:
         raise ValueError("a range report needs both a start and an end date")
     return start, end
+
+
+# ---- how late orders arrive ----------------------------------------------------------------
+
+
+def day_completeness(qualifying: DataFrame) -> DataFrame:
+    """How complete a business day is after each number of days.
+
+    ``delay`` is the number of local days from an order's business date to its last change.
+    The shares count the orders, and their amount, with this delay or a shorter one.
+    """
+    changed = business_date("updated_at")
+    delays = qualifying.groupBy(F.greatest(F.datediff(changed, "biz_date"), F.lit(0)).alias("delay")).agg(
+        F.count(F.lit(1)).alias("order_count"), F.sum("price").cast(AMOUNT).alias("total_amount")
+    )
+    # One row per delay is left: at most one for each day of the history.
+    every = Window.orderBy("delay").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    until = Window.orderBy("delay").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    exact = lambda c: c.cast("decimal(20,0)")
+    orders, amount = F.sum("order_count"), F.sum("total_amount")
+    reached = F.when(amount.over(every).isNotNull(), F.coalesce(amount.over(until), F.lit(0)).cast(AMOUNT))
+    return delays.select(
+        "delay", "order_count", "total_amount",
+        member_ratio(exact(orders.over(until)), exact(orders.over(every))).alias("orders_percent"),
+        member_ratio(reached, amount.over(every).cast(AMOUNT)).alias("amount_percent"),
+    )

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loyalmix import config, schemas
-from loyalmix.operators import reconcile
+from loyalmix.operators import geo, reconcile, stores
+from loyalmix.operators.ordering import with_position
 from loyalmix.plans import publish, sync
 from loyalmix.plans.reports import (
     ADOPTED_STORE_DAILY_SQL,
@@ -41,6 +42,10 @@ REPLAY_LAST = dt.date(2026, 7, 1)
 REPLAY_STOPPED = tuple(dt.date(2026, 4, 5) + dt.timedelta(days=i) for i in range(5))
 
 
+# A first load goes month by month.
+BACKFILL_ENDS = tuple(dt.date(2026, month, 1) for month in range(2, 8))
+
+
 def seeded_tables(spark: SparkSession, root: str, tables_root: str | None = None) -> sync.DailyTables:
     """The daily tables to run on: ``tables_root`` as it is when it already holds a
     store-day table, otherwise a folder (new by default) seeded with the adopted
@@ -278,6 +283,85 @@ def nightly_sync_and_export(
     return publish.write_export(store, overall, path or scratch_dir(spark, "export"), now)
 
 
+def nightly_dashboard(
+    spark: SparkSession, root: str, today: dt.date = TODAY, now: dt.datetime = NOW,
+    mode: str = "incremental", start: dt.date | None = None, end: dt.date | None = None,
+    view_from: dt.date | None = None, view_to: dt.date | None = None, filters: stores.StoreFilters = stores.StoreFilters(),
+    tables_root: str | None = None, path: str | None = None,
+) -> DataFrame:
+    """The whole nightly chain: sync, publish, then build the dashboard from that publication.
+
+    Nothing but the new publication is read for the dashboard, so days that this sync changed
+    show with their new values. The selected stores of ``[view_from, view_to]`` (by default
+    the week up to ``today``) are written to ``path/dashboard/stores`` and returned; beside
+    them lie ``kpis``, ``store_list``, ``heat_points`` and ``markers`` of the same selection.
+    """
+    path = path or scratch_dir(spark, "export")
+    nightly_sync_and_export(spark, root, today, now, mode, start, end, tables_root, path)
+    week = stores.recent_week_range(today)
+    view_from, view_to = view_from or week[0], view_to or week[1]
+    records = publish.read_export(spark, path)[0]
+    selection = stores.filter_stores(stores.offline_store_view(records, view_from, view_to), filters)
+    selection.write.parquet(f"{path}/dashboard/stores")
+    selection = spark.read.schema(selection.schema).parquet(f"{path}/dashboard/stores")
+    for name, rows in (
+        ("kpis", stores.kpi_summary(selection)),
+        ("store_list", with_position(stores.store_cards(selection, view_from, view_to), *stores.natural_order())),
+        ("heat_points", geo.heat_points(selection)),
+        ("markers", geo.marker_features(selection)),
+    ):
+        rows.write.parquet(f"{path}/dashboard/{name}")
+    return selection
+
+
+# ---- syncs driven by changes, and their publication ------------------------------------------------------
+
+
+def changed_orders_sync(
+    spark: SparkSession, root: str, now: dt.datetime = NOW, tables_root: str | None = None
+) -> DataFrame:
+    """store_daily after bringing every store-day up to date whose orders changed since it was computed."""
+    dims = checked_dimensions(spark, root)
+    tables = seeded_tables(spark, root, tables_root)
+    sync.changed_orders_sync(spark, root, tables, now, dims)
+    return sync.read_store_daily(spark, tables)
+
+
+def publish_changes(
+    spark: SparkSession, root: str, now: dt.datetime = NOW, tables_root: str | None = None, path: str | None = None
+) -> DataFrame:
+    """Sync changed orders, then publish only the records that were added, changed or removed.
+
+    Readers apply ``path/store_daily`` and ``path/overall_daily`` to what they have;
+    ``path/meta`` summarises the new state. Returns the store records as written.
+    """
+    dims = checked_dimensions(spark, root)
+    tables = seeded_tables(spark, root, tables_root)
+    path = path or scratch_dir(spark, "changes")
+    records = lambda: (
+        stores.compact_store_rows(sync.read_store_daily(spark, tables)),
+        stores.compact_overall_rows(sync.read_overall_daily(spark, tables)),
+    )
+    # The sync rewrites the tables, so their old state is kept first.
+    before = [df.checkpoint() for df in records()]
+    sync.changed_orders_sync(spark, root, tables, now, dims)
+    return publish.write_changes(before, records(), path, now)
+
+
+def sliced_backfill(
+    spark: SparkSession, root: str, ends: tuple[dt.date, ...] = BACKFILL_ENDS, first_run: dt.datetime = NOW,
+    tables_root: str | None = None,
+) -> DataFrame:
+    """store_daily after a first load in slices up to each of ``ends``, an hour apart.
+
+    Starts from empty tables, or continues where those in ``tables_root`` stopped.
+    """
+    tables = sync.DailyTables(tables_root or scratch_dir(spark, "daily-tables"))
+    slices = [(end, first_run + dt.timedelta(hours=i)) for i, end in enumerate(ends)]
+    sync.sliced_backfill(spark, root, tables, slices)
+    return sync.read_store_daily(spark, tables)
+
+
 EXPORT_SNAPSHOT_SQL = f"""
 SELECT min(d) AS min_date, max(d) AS max_date, '{{exported_at}}' AS exported_at,
        count(DISTINCT sc) AS store_count, count(DISTINCT d) AS day_count
@@ -292,3 +376,15 @@ SELECT min(CAST(biz_date AS VARCHAR)) AS min_date, max(CAST(biz_date AS VARCHAR)
 FROM ({INCREMENTAL_SYNC_SQL}) s WHERE shop_code IS NOT NULL AND shop_code <> ''
 """
 
+# A store-day is due if an order changed after the stored row was computed, or if it has none.
+CHANGED_ORDERS_SYNC_SQL = f"""
+WITH a AS ({ADOPTED_STORE_DAILY_SQL}),
+o AS (SELECT CAST(created_at + INTERVAL 8 HOUR AS DATE) AS biz_date, shop_code, max(updated_at) AS changed_at
+      FROM kiosk_orders WHERE shop_code IS NOT NULL AND created_at >= TIMESTAMP '2025-12-31 16:00:00' GROUP BY ALL),
+due AS (SELECT o.biz_date, o.shop_code FROM o LEFT JOIN a ON a.biz_date = o.biz_date AND a.shop_code = o.shop_code
+        WHERE a.biz_date IS NULL OR o.changed_at > a.synced_at),
+w AS ({STORE_DAILY_WINDOW_SQL})
+SELECT w.*, TIMESTAMP '{{now}}' AS synced_at FROM w SEMI JOIN due ON due.biz_date = w.biz_date AND due.shop_code = w.shop_code
+UNION ALL
+SELECT a.* FROM a ANTI JOIN due ON due.biz_date = a.biz_date AND due.shop_code = a.shop_code
+"""

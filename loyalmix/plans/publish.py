@@ -15,6 +15,7 @@ part file, so reading the parts in name order gives position order.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,3 +69,32 @@ def read_export(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame, D
         spark.read.schema(schemas.EXPORT_OVERALL).json(f"{path}/overall_daily"),
         spark.read.schema(schemas.EXPORT_META).json(f"{path}/meta"),
     )
+
+
+# ---- change feed -----------------------------------------------------------------------------------------
+
+
+def record_changes(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
+    """The records that turn ``old`` into ``new``, with ``change``: added, changed or removed.
+
+    A removed record has only its key. Records that are equal in every column have no row.
+    """
+    values = [c for c in new.columns if c not in keys]
+    side = lambda df, name: df.select(*keys, F.struct(*values).alias(name))
+    change = (
+        F.when(F.col("before").isNull(), "added").when(F.col("after").isNull(), "removed")
+        .when(~F.col("before").eqNullSafe(F.col("after")), "changed")
+    )
+    both = side(old, "before").join(side(new, "after"), keys, "full_outer").withColumn("change", change)
+    return both.where(F.col("change").isNotNull()).select(*keys, "change", *[F.col(f"after.{c}").alias(c) for c in values])
+
+
+def write_changes(
+    before: Sequence[DataFrame], after: Sequence[DataFrame], path: str, now: dt.datetime
+) -> DataFrame:
+    """Write how store and overall records changed, and the new summary; return the store changes as written."""
+    store = record_changes(before[0], after[0], ["d", "sc"])
+    _write_json(store, f"{path}/store_daily")
+    _write_json(record_changes(before[1], after[1], ["d"]), f"{path}/overall_daily")
+    _write_json(export_meta(after[0], now).coalesce(1), f"{path}/meta")
+    return store.sparkSession.read.schema(store.schema).json(f"{path}/store_daily")

@@ -1,8 +1,8 @@
 """Report jobs over the order source and the store dimensions.
 
 Each job takes a Spark session and the folder holding the source tables
-(``kiosk_orders``, ``shop``, ``shop_config``, ``shops_area`` as ``<name>.parquet``) and
-returns a DataFrame. Date parameters default to the reporting period in ``config``.
+(``kiosk_orders``, ``shop``, ``shop_config``, ``shops_area`` as ``<name>.parquet``), or a
+``Source`` with orders and dimensions from elsewhere, and returns a DataFrame. Date parameters default to the reporting period in ``config``.
 
 Beside each job is its reference SQL (DuckDB dialect, over views named like the
 tables), used by the test-suite to check the Spark plan on real data. Placeholders in
@@ -20,9 +20,9 @@ from loyalmix import config
 from loyalmix.functions.expressions import local_midnight_utc
 from loyalmix.operators import mixes, reconcile, sales, stores
 from loyalmix.operators.ordering import with_position
-from loyalmix.sources.dimensions import checked, read_dimensions, store_types
+from loyalmix.sources.dimensions import checked, store_types
 from loyalmix.sources.dimensions import dimension_key_audit as _audit
-from loyalmix.sources.orders import read_orders, table_path
+from loyalmix.sources.source import dimensions_of, orders_of
 
 START = config.REPORT_START
 END = config.REPORT_END
@@ -30,11 +30,11 @@ WINDOW_END = config.REPORT_END + dt.timedelta(days=1)
 
 
 def _orders(spark: SparkSession, root: str, start: dt.date, end: dt.date) -> DataFrame:
-    return read_orders(spark, table_path(root, "kiosk_orders"), start, end)
+    return orders_of(spark, root, start, end)
 
 
 def _dims(spark: SparkSession, root: str):
-    return checked(read_dimensions(spark, root))
+    return checked(dimensions_of(spark, root))
 
 
 def render_sql(sql: str, **params) -> str:
@@ -361,7 +361,7 @@ def type_daily_mix(
 ) -> DataFrame:
     """Member mix per business date and store-type label."""
     days = _store_day_sums(spark, root, start, end)
-    return mixes.type_daily_mix(days.join(store_types(read_dimensions(spark, root)), "shop_code", "left"))
+    return mixes.type_daily_mix(days.join(store_types(dimensions_of(spark, root)), "shop_code", "left"))
 
 
 def area_range_mix(
@@ -386,7 +386,7 @@ def store_rolling_mix(
 
 def dimension_key_audit(spark: SparkSession, root: str) -> DataFrame:
     """Store codes held more than once by a store dimension table."""
-    return _audit(read_dimensions(spark, root))
+    return _audit(dimensions_of(spark, root))
 
 
 def store_overall_reconcile(
