@@ -1,15 +1,15 @@
 """Phrases whose words occur together more often than apart, mined from a sample and checked in full.
 
-Toivonen's method: a sample proposes frequent phrases. One pass over all texts then counts
-the proposed phrases and their negative border: phrases that aren't proposed although all
-their parts are. If a phrase of the border turns out frequent, the sample missed it; another
+Toivonen's method: after a count of all single words, a sample proposes frequent phrases of
+frequent words. One pass over all texts then counts the proposed phrases and their negative
+border: phrases that aren't proposed although all their parts are. If a phrase of the border turns out frequent, the sample missed it; another
 pass counts it by name, with the longer phrases that it now makes possible. The passes end
 when nothing was missed; the counts are then complete and exact, whatever the sample held.
 
 The border is large and mostly rare, so the first pass counts it by 64-bit hash. A sum below
 the threshold proves that a phrase is rare, whatever shares its hash. Which phrases are
 proposed travels to the tasks as a bitmap of fixed size. Phrases that share a bit are
-counted without need; none is lost by it. Single words always count as proposed.
+counted without need; none is lost by it.
 
 Defined results: a null text counts as empty; a null language is ``und``. Words are
 separated by spaces and tabs; punctuation and line ends separate pieces, which no phrase
@@ -45,7 +45,7 @@ BITMAP_LOG2 = 27
 #: Languages whose totals are sent to every task, some 10 MB; more are matched by a shuffle.
 BROADCAST_LANGS = 100_000
 #: Words that a task counts at a time.
-BLOCK_WORDS = 1 << 21
+BLOCK_WORDS = 1 << 20
 
 #: A byte that UTF-8 never uses stands for the end of a piece.
 PIECE_END = b"\xff"
@@ -61,8 +61,9 @@ COUNT_KEYS = ["hash", "proposed", "lang", "phrase"]
 
 
 def rows_of(*columns) -> pa.RecordBatch:
-    """Counts as a batch of rows; the columns are those of ``COUNTS``."""
-    arrays = [pa.array(values, kind) for values, kind in zip(columns, TYPES)]
+    """Counts as a batch of rows; the columns are those of ``COUNTS``, or None for nulls."""
+    n = len(columns[-1])
+    arrays = [pa.nulls(n, kind) if values is None else pa.array(values, kind) for values, kind in zip(columns, TYPES)]
     return pa.RecordBatch.from_arrays(arrays, [*COUNT_KEYS, "n"])
 
 
@@ -103,13 +104,14 @@ def bitmap(phrases: DataFrame) -> Bitmap:
 
 
 def count_block(
-    ids: np.ndarray, names: list[tuple[str, bytes]], known: Bitmap | None, fresh: Bitmap | None, longest: int
+    ids: np.ndarray, names: list[tuple[str, bytes]], known: Bitmap | None, fresh: Bitmap | None, longest: int, sampling: bool = False
 ) -> Iterator[pa.RecordBatch]:
     """Count the phrases of a block of words whose parts are all in ``known``.
 
     ``ids`` numbers the words in ``names``; 0 ends a piece. Phrases in ``known`` are counted
     by name, the border by hash. With ``fresh``, only phrases that are in it or have a part
-    in it are counted, all by name. Without ``known``, all phrases are counted by hash.
+    in it are counted, all by name. When ``sampling``, all phrases of known words are counted,
+    by hash. Single words are only counted if ``longest`` is 1.
     """
     hashes = np.array([xxh64_intdigest(word, hash_of_lang(lang)) for lang, word in names], np.uint64)
     total = len(names)
@@ -128,18 +130,22 @@ def count_block(
             part_fresh = part_fresh[:-1] | part_fresh[1:]
         at = np.flatnonzero(part_known)
         mixed = (chain[at] ^ chain[at] >> np.uint64(32)) * MIX
-        proposed = np.ones(len(at), bool) if size == 1 or known is None else known(mixed)
+        proposed = np.ones(len(at), bool) if known is None or sampling and size > 1 else known(mixed)
         if fresh is not None and size > 1:
             part_fresh[at] |= fresh(mixed)
+        part_known[at] = proposed
+        if size == 1 < longest:
+            continue
         wanted = np.arange(len(at)) if fresh is None else np.flatnonzero(part_fresh[at])
         _, first, n = np.unique(keys[at[wanted]], return_index=True, return_counts=True)
         first = wanted[first]
-        named = np.full(len(first), known is not None) if fresh is not None else proposed[first] & (known is not None)
-        starts = [p if name else -1 for p, name in zip(at[first].tolist(), named.tolist())]
-        phrases = [None if p < 0 else b" ".join([names[i][1] for i in ids[p : p + size].tolist()]).decode() for p in starts]
-        langs = [None if p < 0 else names[i][0] for p, i in zip(starts, ids[at[first]].tolist())]
+        named = np.zeros(len(first), bool) if sampling else proposed[first] if fresh is None else np.ones(len(first), bool)
+        border = first[~named]
+        yield rows_of(mixed[border].view(np.int64), np.zeros(len(border), bool), None, None, n[~named])
+        first, n = first[named], n[named]
+        phrases = [b" ".join([names[i][1] for i in ids[p : p + size].tolist()]).decode() for p in at[first].tolist()]
+        langs = [names[i][0] for i in ids[at[first]].tolist()]
         yield rows_of(mixed[first].view(np.int64), proposed[first], langs, phrases, n)
-        part_known[at] = proposed
 
 
 def hash_of_lang(lang: str) -> int:
@@ -147,7 +153,7 @@ def hash_of_lang(lang: str) -> int:
 
 
 def count_phrases(
-    documents: DataFrame, known: Bitmap | None, fresh: Bitmap | None = None, longest: int = LONGEST
+    documents: DataFrame, known: Bitmap | None, fresh: Bitmap | None = None, longest: int = LONGEST, sampling: bool = False
 ) -> DataFrame:
     """Counts over all texts, as ``count_block`` makes them for a block of words.
 
@@ -161,7 +167,7 @@ def count_phrases(
             for lang, words in vocabulary.items():
                 for word, number in words.items():
                     names[number] = (lang, word)
-            yield from count_block(np.concatenate(pieces), names, known, fresh, longest)
+            yield from count_block(np.concatenate(pieces), names, known, fresh, longest, sampling)
             yield rows_of([0] * len(totals), [True] * len(totals), list(totals), [""] * len(totals), list(totals.values()))
 
         def new() -> tuple:
@@ -196,12 +202,16 @@ def frequent_phrases(
     ``lang``, ``phrase``, ``size``, ``n``. Rows of size 0 have the languages' numbers of words."""
     checkpoint_root(documents.sparkSession)
     rows = documents.select(F.coalesce(lang, F.lit("und")).alias("lang"), F.col(text).alias("text"))
-    seen = count_phrases(rows.sample(sample, seed=1), None, longest=longest)
-    known, fresh, passes = bitmap(seen.where((F.col("n") >= SAMPLE_COUNT) & F.col("phrase").isNull())), None, []
+    named = F.col("phrase").isNotNull() & (F.col("phrase") != "")
+    words = count_phrases(rows, None, longest=1).where((F.col("n") >= least) | (F.col("phrase") == "")).checkpoint()
+    known = bitmap(words.where(named))
+    seen = count_phrases(rows.sample(sample, seed=1), known, longest=longest, sampling=True)
+    known = known | bitmap(seen.where(F.col("phrase").isNull() & (F.col("n") >= SAMPLE_COUNT)))
+    fresh, passes = None, [words]
     size = F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))
-    while True:
-        found = count_phrases(rows, known, fresh, longest).where((F.col("n") >= least) | (F.col("phrase") == "")).checkpoint()
-        passes.append(found.where(F.col("phrase").isNotNull()))
+    while longest > 1:
+        found = count_phrases(rows, known, fresh, longest).where((F.col("n") >= least) & (F.col("phrase").isNull() | named)).checkpoint()
+        passes.append(found.where(named))
         # Of phrases with a name, only those that could be part of a longer one matter here.
         missed = found.where(~F.col("proposed") & (F.col("phrase").isNull() | (size < longest)))
         if missed.isEmpty():

@@ -64,7 +64,11 @@ def test_a_block_counts_proposed_phrases_by_name_and_their_border_by_hash():
     ids = [1, 2, 1, 2, 0, 2, 1, 2]
     names = [("", b""), ("en", b"a"), ("en", b"b")]
     every = phrases.Bitmap(np.full(1 << (phrases.BITMAP_LOG2 - 6), -1).view(np.uint64))
-    for known, want in ((every, {"a": 3, "b": 4, "a b": 3, "b a": 2, "a b a": 1, "b a b": 2}), (phrases.Bitmap(), {"a": 3, "b": 4, None: 5})):
+    words = phrases.Bitmap()
+    for batch in phrases.count_block(np.array(ids), names, None, None, 1):
+        for slot in phrases.slots_of(np.array(batch["hash"]).view(np.uint64)).tolist():
+            words.bits[slot >> 6] |= np.uint64(1 << (slot & 63))
+    for known, want in ((every, {"a b": 3, "b a": 2, "a b a": 1, "b a b": 2}), (words, {None: 5})):
         got = Counter()
         for batch in phrases.count_block(np.array(ids), names, known, None, 3):
             for row in batch.to_pylist():
