@@ -46,6 +46,8 @@ BITMAP_LOG2 = 27
 BROADCAST_LANGS = 100_000
 #: Words that a task counts at a time.
 BLOCK_WORDS = 1 << 20
+#: Counts that a task hands to Spark at a time.
+SENT_ROWS = 10_000
 
 #: A byte that UTF-8 never uses stands for the end of a piece.
 PIECE_END = b"\xff"
@@ -115,7 +117,7 @@ def count_block(
     """
     hashes = np.array([xxh64_intdigest(word, hash_of_lang(lang)) for lang, word in names], np.uint64)
     total = len(names)
-    keys, bound, chain = ids, total, hashes[ids]
+    keys, bound, chain = ids.astype(np.int64), total, hashes[ids]
     # Of the phrase at each position: whether all its parts are known, and whether any is fresh.
     part_known, part_fresh = ids > 0, np.zeros(len(ids), bool)
     for size in range(1, longest + 1):
@@ -167,7 +169,11 @@ def count_phrases(
             for lang, words in vocabulary.items():
                 for word, number in words.items():
                     names[number] = (lang, word)
-            yield from count_block(np.concatenate(pieces), names, known, fresh, longest, sampling)
+            ids = np.concatenate(pieces)
+            pieces.clear()
+            for counts in count_block(ids, names, known, fresh, longest, sampling):
+                # Spark holds a whole batch outside its heap, so batches are small.
+                yield from (counts.slice(i, SENT_ROWS) for i in range(0, len(counts), SENT_ROWS))
             yield rows_of([0] * len(totals), [True] * len(totals), list(totals), [""] * len(totals), list(totals.values()))
 
         def new() -> tuple:
@@ -177,9 +183,9 @@ def count_phrases(
         numbers, vocabulary, pieces, totals = new()
         held = 0
         for batch in batches:
-            for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
+            for lang, text in zip(batch["lang"].to_pylist(), (value.as_py() for value in batch["text"])):
                 words = words_of(text)
-                ids = np.fromiter(map(vocabulary[lang].__getitem__, words), np.int64, len(words))
+                ids = np.fromiter(map(vocabulary[lang].__getitem__, words), np.int32, len(words))
                 pieces.append(ids)
                 totals[lang] += int(np.count_nonzero(ids))
                 held += len(ids)
