@@ -138,13 +138,13 @@ def count_block(
         part_known[at] = proposed
         if size == 1 < longest:
             continue
-        wanted = np.arange(len(at)) if fresh is None else np.flatnonzero(part_fresh[at])
-        _, first, n = np.unique(keys[at[wanted]], return_index=True, return_counts=True)
-        first = wanted[first]
-        named = np.zeros(len(first), bool) if sampling else proposed[first] if fresh is None else np.ones(len(first), bool)
-        border = first[~named]
-        yield rows_of(mixed[border].view(np.int64), np.zeros(len(border), bool), None, None, n[~named])
-        first, n = first[named], n[named]
+        wanted = np.ones(len(at), bool) if fresh is None else part_fresh[at]
+        named = np.zeros(len(at), bool) if sampling else proposed if fresh is None else wanted
+        border, n = np.unique(mixed[wanted & ~named], return_counts=True)
+        yield rows_of(border.view(np.int64), np.zeros(len(n), bool), None, None, n)
+        by_name = np.flatnonzero(wanted & named)
+        _, first, n = np.unique(keys[at[by_name]], return_index=True, return_counts=True)
+        first = by_name[first]
         phrases = [b" ".join([names[i][1] for i in ids[p : p + size].tolist()]).decode() for p in at[first].tolist()]
         langs = [names[i][0] for i in ids[at[first]].tolist()]
         yield rows_of(mixed[first].view(np.int64), proposed[first], langs, phrases, n)
@@ -197,7 +197,8 @@ def count_phrases(
             yield from flush()
 
     counted = documents.select("lang", "text").mapInArrow(blocks, COUNTS)
-    return counted.groupBy(*COUNT_KEYS).agg(F.sum("n").alias("n"))
+    # The blocks are counted already; summing them again before the shuffle would gain little.
+    return counted.repartition("hash").groupBy(*COUNT_KEYS).agg(F.sum("n").alias("n"))
 
 
 def frequent_phrases(
