@@ -92,12 +92,30 @@ def read_partitions(spark: SparkSession, path: str, schema, partition: str, valu
     return spark.read.schema(typed).option("basePath", path).parquet(*found).select(*columns)
 
 
-def read_store_daily(spark: SparkSession, tables: DailyTables) -> DataFrame | None:
-    return read_table(spark, tables.store_daily, schemas.STORE_DAILY)
+def _read_daily(spark: SparkSession, path: str, schema, start: dt.date | None, end: dt.date | None) -> DataFrame | None:
+    """A daily table, or its rows from ``start`` to ``end``, both inclusive; other months aren't read."""
+    if start is None and end is None:
+        return read_table(spark, path, schema)
+    rows = read_table(spark, path, StructType([*schema.fields, StructField(MONTH, StringType())]))
+    if rows is None:
+        return None
+    for bound, after in ((start, True), (end, False)):
+        if bound is not None:
+            date, month, limit = F.col("biz_date"), F.col(MONTH), F.lit(month_of(bound))
+            rows = rows.where((month >= limit) & (date >= F.lit(bound)) if after else (month <= limit) & (date <= F.lit(bound)))
+    return rows.drop(MONTH)
+
+
+def read_store_daily(
+    spark: SparkSession, tables: DailyTables, start: dt.date | None = None, end: dt.date | None = None
+) -> DataFrame | None:
+    return _read_daily(spark, tables.store_daily, schemas.STORE_DAILY, start, end)
 
 
-def read_overall_daily(spark: SparkSession, tables: DailyTables) -> DataFrame | None:
-    return read_table(spark, tables.overall_daily, schemas.OVERALL_DAILY)
+def read_overall_daily(
+    spark: SparkSession, tables: DailyTables, start: dt.date | None = None, end: dt.date | None = None
+) -> DataFrame | None:
+    return _read_daily(spark, tables.overall_daily, schemas.OVERALL_DAILY, start, end)
 
 
 def read_sync_log(spark: SparkSession, tables: DailyTables) -> DataFrame | None:

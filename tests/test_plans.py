@@ -16,12 +16,16 @@ def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_daily_table_reads_prune_date_partitions(spark, workdir):
+def test_daily_table_reads_prune_months(spark, workdir):
     tables = daily_jobs.seeded_tables(spark, sf_dir("sf0.001"), f"{workdir}/t")
-    store = sync.read_store_daily(spark, tables).where(F.col("biz_date") == F.lit(dt.date(2026, 2, 1)))
+    start, end = dt.date(2026, 1, 30), dt.date(2026, 2, 1)
+    store = sync.read_store_daily(spark, tables, start, end)
     text = plan_text(store)
-    assert "PartitionFilters: [isnotnull(biz_date" in text
-    assert "(biz_date" in text and "= 2026-02-01)]" in text
+    filters = text.split("PartitionFilters: [")[1].split("]")[0]
+    assert "(month" in filters and ">= 2026-01)" in filters and "<= 2026-02)" in filters
+    assert "GreaterThanOrEqual(biz_date,2026-01-30)" in text
+    whole = sync.read_store_daily(spark, tables).where(F.col("biz_date").between(F.lit(start), F.lit(end)))
+    assert store.columns == whole.columns and store.exceptAll(whole).isEmpty() and store.count() == whole.count()
 
 
 def test_rank_is_not_a_single_partition_window(spark):
