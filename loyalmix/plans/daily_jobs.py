@@ -208,30 +208,48 @@ SELECT * FROM b UNION ALL SELECT a.* FROM a WHERE a.biz_date NOT IN (SELECT biz_
 # ---- nightly replay --------------------------------------------------------------------------------------
 
 
+def _run_nights(spark, root, first, last, stopped, tables_root) -> sync.DailyTables:
+    dims = checked_dimensions(spark, root)
+    tables = seeded_tables(spark, root, tables_root)
+    sync.run_nights(spark, root, tables, sync.nightly_schedule(first, last, stopped), dims=dims)
+    return tables
+
+
 def daily_sync_replay(
     spark: SparkSession, root: str,
     first: dt.date = REPLAY_FIRST, last: dt.date = REPLAY_LAST,
     stopped: tuple[dt.date, ...] = REPLAY_STOPPED, tables_root: str | None = None,
 ) -> DataFrame:
     """store_daily after a nightly incremental run for each date, except those when the job
-    was stopped, against the source as it had arrived by then."""
-    dims = checked_dimensions(spark, root)
+    was stopped, against the source as it had arrived by then. Every night is a full sync run,
+    so a long span takes minutes."""
+    return sync.read_store_daily(spark, _run_nights(spark, root, first, last, stopped, tables_root))
+
+
+def daily_sync_replay_log(
+    spark: SparkSession, root: str,
+    first: dt.date = REPLAY_FIRST, last: dt.date = REPLAY_LAST,
+    stopped: tuple[dt.date, ...] = REPLAY_STOPPED, tables_root: str | None = None,
+) -> DataFrame:
+    """What each night of the same replay covered and fetched; earlier runs in the log are left out."""
     tables = seeded_tables(spark, root, tables_root)
-    sync.run_nights(spark, root, tables, sync.nightly_schedule(first, last, stopped), dims=dims)
-    return sync.read_store_daily(spark, tables)
+    before = sync.read_sync_log(spark, tables).agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+    _run_nights(spark, root, first, last, stopped, tables.root)
+    log = sync.read_sync_log(spark, tables).where(F.col("id") > before)
+    return log.select("id", "date_from", "date_to", "store_rows", "overall_rows")
 
 
 def replay_drift(
     spark: SparkSession, root: str,
     first: dt.date = REPLAY_FIRST, last: dt.date = REPLAY_LAST,
-    stopped: tuple[dt.date, ...] = REPLAY_STOPPED,
+    stopped: tuple[dt.date, ...] = REPLAY_STOPPED, tables_root: str | None = None,
 ) -> DataFrame:
     """Store-days where the nightly replay differs from a recompute over the complete
-    source, from the previous system's last date on."""
+    source, from the previous system's last date on: what late orders cost."""
     since = first - dt.timedelta(days=1)
-    replayed = daily_sync_replay(spark, root, first, last, stopped).where(F.col("biz_date") >= F.lit(since))
+    tables = _run_nights(spark, root, first, last, stopped, tables_root)
     recomputed = store_daily_window(spark, root, since, last + dt.timedelta(days=1))
-    return reconcile.replay_drift(replayed, recomputed)
+    return reconcile.replay_drift(sync.read_store_daily(spark, tables, since), recomputed)
 
 
 # ---- publication -----------------------------------------------------------------------------------------

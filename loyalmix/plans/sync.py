@@ -238,10 +238,12 @@ def upsert_by_date(
 def append_log_row(spark: SparkSession, tables: DailyTables, row: dict) -> None:
     """Append one run record with the next id (1 for an empty log); earlier rows stay."""
     log = read_sync_log(spark, tables)
-    last = log.agg(F.max("id")).first()[0] if log is not None else None
-    record = dict(row, id=(last or 0) + 1)
-    spark.createDataFrame([tuple(record[c] for c in schemas.SYNC_LOG_COLUMNS)], schemas.SYNC_LOG) \
-        .write.mode("append").parquet(tables.sync_log)
+    if log is None:
+        log = spark.createDataFrame([], schemas.SYNC_LOG)
+    values = {c: ntz_literal(v) if isinstance(v, dt.datetime) else F.lit(v) for c, v in row.items()}
+    record = log.agg((F.coalesce(F.max("id"), F.lit(0)) + 1).alias("id")).withColumns(values)
+    typed = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.SYNC_LOG.fields]
+    record.select(*typed).write.mode("append").parquet(tables.sync_log)
 
 
 # ---- adopting the previous system's tables ------------------------------------------------------------
