@@ -66,6 +66,7 @@ ASIDES = re.compile(
     re.IGNORECASE,
 )
 WHITE = re.compile(r"\s+")
+NUMBER = re.compile(r"[0-9]")
 
 #: Branches of lower importance are cut.
 IMPORTANCE = 0.2
@@ -79,6 +80,17 @@ def _marked(names: str) -> tuple[str, ...]:
     return tuple(name for name in names.split() if MARKS.search(name))
 
 
+@lru_cache(100_000)
+def _place(tag: str, names: str) -> str:
+    """What an element is called in the style tree.
+
+    Names with a number ("post-3") are often another on every page, which would hide that the
+    pages are alike. They don't count.
+    """
+    steady = " ".join([name for name in names.split() if not NUMBER.search(name)])
+    return f"{tag}.{steady}" if steady else tag
+
+
 @lru_cache(100_000)
 def _aside(names: tuple[str, ...]) -> bool:
     return any(map(ASIDES.search, names))
@@ -192,7 +204,7 @@ class _Page(HTMLParser):
         if tag == "h1":
             self.headed.update(name for names in marks for name in names)
             self.titled = self.titled or (article and not cut)
-        self.path.append(_Element(tag, label, cut, article, linked or tag == "a", marks, outside))
+        self.path.append(_Element(tag, _place(tag, names), cut, article, linked or tag == "a", marks, outside))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)

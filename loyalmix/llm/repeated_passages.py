@@ -170,10 +170,13 @@ def without(text: str | None, starts: np.ndarray | None, window: int) -> tuple[s
 
 
 def remove_repeated(
-    documents: DataFrame, key: str = "doc_id", text: str = "text", window: int = WINDOW_WORDS, shortest: int | None = None
+    documents: DataFrame, key: str = "doc_id", text: str = "text", window: int = WINDOW_WORDS, shortest: int | None = None,
+    counts: bool = True,
 ) -> DataFrame:
     """The documents with what is left of ``text``, and their ``n_words`` and ``n_removed``.
 
+    These two replace columns of the same name. Without ``counts`` all columns stay as they are, but for the text.
+
     The texts are shuffled once, by a hash of key and text, and that shuffle is used again
     for every length.
     """
@@ -185,11 +188,12 @@ def remove_repeated(
             [without(t, s, window) for t, s in zip(texts, starts)], columns=["text", "n_words", "n_removed"]
         )
 
+    names = ("n_words", "n_removed") if counts else ()
     return (
         keyed.join(starts, KEY, "left")
         .withColumn("cut__", F.pandas_udf(cut, "text string, n_words long, n_removed long")(text, "starts__"))
         .select(
-            *[F.col("cut__.text").alias(c) if c == text else F.col(c) for c in documents.columns if c not in ("n_words", "n_removed")],
-            "cut__.n_words", "cut__.n_removed",
+            *[F.col("cut__.text").alias(c) if c == text else F.col(c) for c in documents.columns if c not in names],
+            *[f"cut__.{name}" for name in names],
         )
     )

@@ -144,6 +144,13 @@ def test_main_text_cuts_what_a_site_repeats(spark):
     assert main_text.extract(pages.limit(0)).count() == 0
 
 
+def test_main_text_sees_what_repeats_beside_names_of_each_page(spark):
+    page = "<body><div class='post-{0} entry' id='post-{0}'><p class='lead'>Welcome to our site</p><p>Story {0} of {1}</p></div></body>"
+    rows = [(i, "http://a.example/", page.format(i, i * 7)) for i in range(20)]
+    got = main_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {(r.page_id, r.text) for r in got} == {(i, f"Story {i} of {i * 7}") for i in range(20)}
+
+
 def test_main_text_counts_copies_of_a_page_once(spark):
     page = lambda i, ad: f"<body><nav>{ad}</nav><div><p>Story {i} of {i * 7}</p></div></body>"
     rows = [(0, "http://a.example/", page(0, i)) for i in range(5)]  # nothing but copies
@@ -182,6 +189,38 @@ def test_repetition_counts(documents):
         assert not (failed and got.kept)
 
 
+def test_repetition_shares_equal_a_plain_count():
+    rnd = random.Random(3)
+    texts = [t for _, t in corpus()] + [" ".join(rnd.choices(["a", "bé", "ccc", "dddd"], k=n)) for n in range(3, 90)]
+    for text in texts:
+        got, words = repetition.measure(text), WORD.findall(text or "")
+        chars = max(1, sum(map(len, words)))
+        lines = [x for x in (text or "").split("\n") if WORD.search(x)]
+        again = sum(sum(map(len, WORD.findall(x))) for i, x in enumerate(lines) if x in lines[:i])
+        common, repeated = [], []
+        for n in range(2, 11):
+            windows = defaultdict(list)
+            for i in range(len(words) - n + 1):
+                windows[tuple(words[i : i + n])].append(i)
+            if n < 5:
+                common.append(max((len(at) * sum(map(len, gram)) for gram, at in windows.items() if len(at) > 2), default=0) / chars)
+            else:
+                inside = {j for at in windows.values() for i in at[1:] for j in range(i, i + n)}
+                repeated.append(sum(len(words[j]) for j in inside) / chars)
+        assert (got.line_share, got.common_shares, got.ngram_shares) == (again / chars, common, repeated)
+        limits = zip([again / chars, *common, *repeated], [0.2, 0.2, 0.18, 0.16, 0.15, 0.14, 0.13, 0.12, 0.11, 0.1])
+        assert got.kept == (not got.base_failed and all(share <= limit for share, limit in limits))
+
+
+def test_a_text_of_one_short_phrase_is_rejected():
+    rnd = random.Random(2)
+    words = [f"w{rnd.randrange(10**6)}" for _ in range(60)]
+    assert repetition.measure(" ".join(words)).kept
+    refrain = " ".join(f"{w} again and again" if i % 4 == 0 else w for i, w in enumerate(words))  # no five words repeat
+    got = repetition.measure(refrain)
+    assert not got.base_failed and not got.kept
+
+
 def test_repeated_lines_are_rejected():
     rnd = random.Random(1)
     text = lambda: " ".join(f"w{rnd.randrange(10**6)}" for _ in range(4))
