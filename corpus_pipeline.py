@@ -2,7 +2,10 @@
 
 Each stage takes (spark, documents, folder) and returns a DataFrame, which is written as
 Parquet and read again as the next stage's documents. All but the last return the columns
-of ``documents``.
+of ``documents``, whatever these are.
+
+Defined results: the first stage rejects null and empty texts, as it does all of fewer than
+ten words. A text that the fourth stage leaves empty is packed as its end token alone.
 """
 
 from __future__ import annotations
@@ -32,7 +35,7 @@ def keep_one_of_near_copies(spark: SparkSession, documents: DataFrame, folder: s
 
 def remove_repeated_passages(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Take passages that occur more than once out of the texts."""
-    rest = repeated_passages.remove_repeated(documents)
+    rest = repeated_passages.remove_repeated(documents, counts=False)
     return rest.withColumn("n_chars", F.length("text").cast("long")).select(*documents.columns)
 
 
