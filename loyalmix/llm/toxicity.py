@@ -30,10 +30,9 @@ STEPS = 200
 RATE = 0.05
 DECAY = 1e-5
 #: N-grams of fewer texts, or spread as evenly over the labels as chance would (in
-#: standard deviations), are not trained; nor are more than so many.
+#: standard deviations), are not trained.
 LEAST_TEXTS = 3
 LEAST_DIFFERENCE = 4.0
-TRAINED_SUBWORDS = 2000
 #: Factor on averages, since a few words among hundreds must be able to decide.
 SHARPNESS = 100.0
 CACHED_WORDS = 500_000
@@ -57,7 +56,7 @@ def subwords(word: bytes) -> set[str]:
 
 def features(texts: list[str | None], labels: np.ndarray) -> tuple[np.ndarray, list[str]]:
     """Share of each subword in the average of each text's words, as a matrix, and the
-    subwords of its columns: those whose presence in a text differs most by label."""
+    subwords of its columns: those whose presence in a text clearly differs by label."""
     numbers: dict[bytes, int] = {}
     docs = []
     for text in texts:
@@ -73,8 +72,7 @@ def features(texts: list[str | None], labels: np.ndarray) -> tuple[np.ndarray, l
     both = held.sum(0) / max(1, len(texts))
     spread = np.sqrt(both * (1 - both) * (1 / sizes).sum()) + 1e-9
     differs = np.abs(np.subtract(*held / sizes)) / spread
-    differs[(held.sum(0) < LEAST_TEXTS) | (differs < LEAST_DIFFERENCE)] = 0
-    used = np.sort(np.argsort(-differs, kind="stable")[: min(TRAINED_SUBWORDS, np.count_nonzero(differs))])
+    used = np.flatnonzero((held.sum(0) >= LEAST_TEXTS) & (differs >= LEAST_DIFFERENCE))
     column = np.full(len(names), -1)
     column[used] = np.arange(len(used))
     table = np.zeros((len(texts), len(used)), np.float32)
