@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 import duckdb
 import pytest
 
-from loyalmix.plans import daily_jobs
+from loyalmix.plans import daily_jobs, sync
 from loyalmix.plans.reports import ADOPTED_STORE_DAILY_SQL, STORE_DAILY_WINDOW_SQL, render_sql
 from tests.conftest import sf_dir
 
@@ -73,3 +74,24 @@ def test_drift_lists_what_arrived_too_late(spark, nights):
     """).fetchall()
     got = daily_jobs.replay_drift(spark, sf_dir("sf0.001"), FIRST, LAST, STOPPED).collect()
     assert want and _sorted(got) == _sorted(want)
+
+
+def _night_jobs(spark, source, tables, night):
+    """How many Spark jobs the writes of one night start."""
+    instant = sync.nightly_run_instant(night)
+    run = sync.prepare_sync(spark, source, tables, night - dt.timedelta(days=1), night, instant, instant)
+    group = f"writes-{uuid.uuid4()}"
+    spark.sparkContext.setJobGroup(group, "one night's writes")
+    try:
+        run.write_overall()
+        run.write_store()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+
+def test_a_night_joins_store_attributes_once(spark, workdir):
+    tables = daily_jobs.seeded_tables(spark, sf_dir("sf0.001"), f"{workdir}/tables")
+    _night_jobs(spark, sf_dir("sf0.001"), tables, FIRST)
+    # Were the attributes joined for the keys too, these would be 16.
+    assert _night_jobs(spark, sf_dir("sf0.001"), tables, FIRST + dt.timedelta(days=1)) <= 12
