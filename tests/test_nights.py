@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import threading
 import uuid
 
 import duckdb
@@ -95,3 +96,34 @@ def test_a_night_joins_store_attributes_once(spark, workdir):
     _night_jobs(spark, sf_dir("sf0.001"), tables, FIRST)
     # Were the attributes joined for the keys too, these would be 16.
     assert _night_jobs(spark, sf_dir("sf0.001"), tables, FIRST + dt.timedelta(days=1)) <= 12
+
+
+def test_the_next_night_is_computed_while_one_is_written(spark, workdir, monkeypatch):
+    tables = daily_jobs.seeded_tables(spark, sf_dir("sf0.001"), f"{workdir}/tables")
+    second, prepare, log = threading.Event(), sync.prepare_sync, sync.SyncRun.append_log
+    begun, waited = [], []
+
+    def noted(*args, **kwargs):
+        begun.append(args[3:5])
+        if len(begun) == 2:
+            second.set()
+        return prepare(*args, **kwargs)
+
+    def logged(run):
+        waited.append(second.wait(30))
+        log(run)
+
+    monkeypatch.setattr(sync, "prepare_sync", noted)
+    monkeypatch.setattr(sync.SyncRun, "append_log", logged)
+    runs = sync.run_nights(spark, sf_dir("sf0.001"), tables, [FIRST, LAST])
+    assert waited == [True, True]
+    assert begun == [(r.date_from, r.date_to) for r in runs]  # none was computed twice
+
+
+def test_a_batch_of_another_window_is_not_written(spark, workdir):
+    source = sf_dir("sf0.001")
+    tables = daily_jobs.seeded_tables(spark, source, f"{workdir}/tables")
+    instant = sync.nightly_run_instant(FIRST)
+    other = sync.prepare_sync(spark, source, tables, LAST, LAST + dt.timedelta(days=1), instant)
+    run = sync.incremental_sync(spark, source, tables, FIRST, instant, arrived_by=instant, prepared=other)
+    assert run is not other and run.date_to == FIRST + dt.timedelta(days=1)
