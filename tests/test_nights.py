@@ -127,3 +127,12 @@ def test_a_batch_of_another_window_is_not_written(spark, workdir):
     other = sync.prepare_sync(spark, source, tables, LAST, LAST + dt.timedelta(days=1), instant)
     run = sync.incremental_sync(spark, source, tables, FIRST, instant, arrived_by=instant, prepared=other)
     assert run is not other and run.date_to == FIRST + dt.timedelta(days=1)
+
+
+def test_nights_read_the_source_once(spark, workdir, monkeypatch):
+    tables = daily_jobs.seeded_tables(spark, sf_dir("sf0.001"), f"{workdir}/tables")
+    reads, read = [], sync.read_orders
+    monkeypatch.setattr(sync, "read_orders", lambda *args: reads.append(args[2:]) or read(*args))
+    nights = [LAST - dt.timedelta(days=1), LAST]
+    sync.run_nights(spark, sf_dir("sf0.001"), tables, nights)
+    assert len(reads) == 1
