@@ -6,11 +6,14 @@ border: phrases that aren't proposed although all their parts are. If a phrase o
 pass counts it by name, with the longer phrases that it now makes possible. The passes end
 when nothing was missed; the counts are then complete and exact, whatever the sample held.
 
-The border is large and mostly rare, so the first pass counts it by 64-bit hash. A sum below
+The border is large and mostly rare, so the first pass counts it by hash. A sum below
 the threshold proves that a phrase is rare, whatever shares its hash. Which phrases are
 proposed travels to the tasks as a bitmap of fixed size. Phrases that share a bit are
 counted without need; none is lost by it.
 
+Most phrases of a block of texts occur there once, so a shuffle has nearly as many counts as
+the texts have words. They travel packed, many to a row, and are unpacked where they are summed.
+
 Defined results: a null text counts as empty; a null language is ``und``. Words are
 separated by spaces and tabs; punctuation and line ends separate pieces, which no phrase
 crosses. Only letters A-Z are put in lower case.
@@ -25,6 +28,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -46,8 +50,12 @@ BITMAP_LOG2 = 27
 BROADCAST_LANGS = 100_000
 #: Words that a task counts at a time.
 BLOCK_WORDS = 1 << 20
-#: Counts that a task hands to Spark at a time.
-SENT_ROWS = 10_000
+#: Counts are packed by the first bits of their hash, and the next 32 bits are kept for each. Phrases
+#: with a name are fewer and have fewer different ones, so they need fewer slices than the border.
+BORDER_BITS = 12
+NAMED_BITS = 8
+#: Packed rows that a task hands to Spark at a time.
+SENT_ROWS = 1_000
 
 #: A byte that UTF-8 never uses stands for the end of a piece.
 PIECE_END = b"\xff"
@@ -55,18 +63,16 @@ PIECE_ENDS = bytes.maketrans(b".,;:!?\n\v\f\r", PIECE_END * 10)
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 #: Counts of a phrase by name, or, where ``phrase`` is null, of a phrase known by hash only.
-COUNTS = "hash long, proposed boolean, lang string, phrase string, n long"
-TYPES = [pa.int64(), pa.bool_(), pa.string(), pa.string(), pa.int64()]
-
-
-COUNT_KEYS = ["hash", "proposed", "lang", "phrase"]
+COUNTS = pa.schema({"hash": pa.int64(), "proposed": pa.bool_(), "lang": pa.string(), "phrase": pa.string(), "n": pa.int64()})
+#: Counts of one slice of the hashes; ``phrases`` has one a line, or is null where they are known by hash only.
+PACKED = "slice int, proposed boolean, lang string, slots array<int>, counts array<int>, phrases string"
 
 
 def rows_of(*columns) -> pa.RecordBatch:
     """Counts as a batch of rows; the columns are those of ``COUNTS``, or None for nulls."""
     n = len(columns[-1])
-    arrays = [pa.nulls(n, kind) if values is None else pa.array(values, kind) for values, kind in zip(columns, TYPES)]
-    return pa.RecordBatch.from_arrays(arrays, [*COUNT_KEYS, "n"])
+    arrays = [pa.nulls(n, kind) if values is None else pa.array(values, kind) for values, kind in zip(columns, COUNTS.types)]
+    return pa.RecordBatch.from_arrays(arrays, schema=COUNTS)
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -150,6 +156,40 @@ def count_block(
         yield rows_of(mixed[first].view(np.int64), proposed[first], langs, phrases, n)
 
 
+def packed(counts: pa.Table) -> pa.Table:
+    """The counts of a block as rows of ``PACKED``. No phrase has a line end, so one can stand between two."""
+    hashes = counts["hash"].to_numpy().view(np.uint64)
+    bits = np.where(counts["phrase"].is_null().to_numpy(), BORDER_BITS, NAMED_BITS).astype(np.uint64)
+    sliced = pa.table({
+        "slice": (hashes >> np.uint64(64) - bits).astype(np.int32), "proposed": counts["proposed"], "lang": counts["lang"],
+        "slot": (hashes >> np.uint64(32) - bits).astype(np.uint32).view(np.int32), "n": counts["n"].cast(pa.int32()),
+        "phrase": counts["phrase"],
+    })
+    rows = sliced.group_by(["slice", "proposed", "lang"], use_threads=False).aggregate([(c, "list") for c in ("slot", "n", "phrase")])
+    return pa.table({
+        "slice": rows["slice"], "proposed": rows["proposed"], "lang": rows["lang"], "slots": rows["slot_list"],
+        "counts": rows["n_list"], "phrases": pc.binary_join(rows["phrase_list"], "\n"),
+    })
+
+
+def summed(counts: DataFrame) -> DataFrame:
+    """Sums of the counts in rows of ``PACKED``, as rows of ``COUNTS``.
+
+    The number of partitions is given, since Spark would merge them by their packed size.
+    """
+    partitions = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    phrases = F.coalesce(F.split("phrases", "\n"), F.array().cast("array<string>"))
+    unpacked = counts.repartition(partitions, "slice").select(
+        "slice", "proposed", "lang", F.inline(F.arrays_zip("slots", "counts", phrases)).alias("slot", "n", "phrase")
+    )
+    hashed = lambda bits: F.shiftleft(F.col("slice").cast("long"), 64 - bits).bitwiseOR(
+        F.shiftleft(F.col("slot").cast("long").bitwiseAND((1 << 32) - 1), 32 - bits)
+    )
+    key = F.when(F.col("phrase").isNull(), hashed(BORDER_BITS)).otherwise(hashed(NAMED_BITS))
+    sums = unpacked.groupBy("slice", "slot", "proposed", "lang", "phrase").agg(F.sum("n").alias("n"))
+    return sums.select(key.alias("hash"), "proposed", "lang", "phrase", "n")
+
+
 def hash_of_lang(lang: str) -> int:
     return xxh64_intdigest(lang.encode())
 
@@ -171,10 +211,10 @@ def count_phrases(
                     names[number] = (lang, word)
             ids = np.concatenate(pieces)
             pieces.clear()
-            for counts in count_block(ids, names, known, fresh, longest, sampling):
-                # Spark holds a whole batch outside its heap, so batches are small.
-                yield from (counts.slice(i, SENT_ROWS) for i in range(0, len(counts), SENT_ROWS))
-            yield rows_of([0] * len(totals), [True] * len(totals), list(totals), [""] * len(totals), list(totals.values()))
+            sizes = rows_of([0] * len(totals), [True] * len(totals), list(totals), [""] * len(totals), list(totals.values()))
+            counts = pa.Table.from_batches([*count_block(ids, names, known, fresh, longest, sampling), sizes])
+            # Spark holds a whole batch outside its heap, so batches are small.
+            yield from packed(counts).to_batches(SENT_ROWS)
 
         def new() -> tuple:
             numbers = count(1)
@@ -196,9 +236,8 @@ def count_phrases(
         if pieces:
             yield from flush()
 
-    counted = documents.select("lang", "text").mapInArrow(blocks, COUNTS)
     # The blocks are counted already; summing them again before the shuffle would gain little.
-    return counted.repartition("hash").groupBy(*COUNT_KEYS).agg(F.sum("n").alias("n"))
+    return summed(documents.select("lang", "text").mapInArrow(blocks, PACKED))
 
 
 def frequent_phrases(

@@ -76,6 +76,30 @@ def test_a_block_counts_proposed_phrases_by_name_and_their_border_by_hash():
         assert got == want
 
 
+def _shuffled_bytes(plan) -> int:
+    """What the shuffles of an executed plan wrote."""
+    below = [plan.children().apply(i) for i in range(plan.children().size())]
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        below.append(plan.executedPlan())
+    elif plan.nodeName().endswith("QueryStage"):
+        below.append(plan.plan())
+    written = plan.metrics().get("shuffleBytesWritten")
+    own = written.get().value() if plan.nodeName() == "Exchange" and written.isDefined() else 0
+    return own + sum(map(_shuffled_bytes, below))
+
+
+def test_a_rare_phrase_takes_few_bytes_of_a_shuffle(spark):
+    rnd = random.Random(5)
+    texts = [" ".join(f"w{rnd.randrange(3000)}" for _ in range(1000)) for _ in range(300)]
+    documents = spark.createDataFrame([(t, "en") for t in texts], SCHEMA).coalesce(1)
+    words = phrases.bitmap(phrases.count_phrases(documents, None, longest=1).where("phrase != ''"))
+    # A few pairs share a bit with a word and are counted by name.
+    pairs = phrases.count_phrases(documents, words, longest=2).where("phrase is null or phrase != ''").agg(F.count("*"), F.sum("n"))
+    found, occurrences = pairs.collect()[0]
+    assert (found, occurrences) == (len({p for t in texts for p in zip(t.split(), t.split()[1:])}), 300 * 999)
+    assert 0 < _shuffled_bytes(pairs._jdf.queryExecution().executedPlan()) < 8 * found
+
+
 def test_large_counts_are_exact(spark):
     big = 3_000_000_019
     rows = [("en", "a", 1, big + 2), ("en", "b", 1, big + 5), ("en", "a b", 2, big)]
